@@ -23,3 +23,11 @@ Sub-packages:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "sinks", "streaming", "jobs"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python UDFs and pandas functions defined here are shipped to executors by
+# value, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
