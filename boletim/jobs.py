@@ -10,9 +10,17 @@ except jobs whose result is what they wrote, which run their writes first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boletim.plans import indicators, reports
+from boletim.plans import aggregates, indicators, loads, publish, quality, reports, series
+from boletim.sinks.messages import MessageSink, publish_messages, read_messages
+from boletim.sinks.tables import catalog_audit as list_saved_tables
+from boletim.sinks.tables import storage_audit as audit_storage
 from boletim.sources.tables import read_table
+from boletim.storage import fresh_database, run_dir
+
+# Database of the publish job, as the original dashboard job named it.
+PUBLISH_DATABASE = "covidbr"
 
 
 def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,3 +105,265 @@ def panel_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_k_incidence_places(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_k_incidence_places(_panel(spark, source_dir))
+
+
+def _read(name: str):
+    def reader(spark: SparkSession, source_dir: str) -> DataFrame:
+        return read_table(spark, source_dir, name)
+    return reader
+
+
+_lines = _read("painel_linhas")
+_messages = _read("painel_mensagens")
+_municipios = _read("municipios")
+_estados = _read("estados")
+
+
+# ------------------------------------------------------------ current panel and series
+
+def panel_current_revision(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.panel_current_revision(_panel(spark, source_dir))
+
+
+def peak_day_per_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.peak_day_per_place(_panel(spark, source_dir))
+
+
+def first_report_per_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.first_report_per_place(_panel(spark, source_dir))
+
+
+def panel_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.panel_gap_fill(_panel(spark, source_dir))
+
+
+def moving_average_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.moving_average_7d(_panel(spark, source_dir))
+
+
+def cumulative_decrease_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.cumulative_decrease_report(_panel(spark, source_dir))
+
+
+def cumulative_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.cumulative_consistency(_panel(spark, source_dir))
+
+
+def cumulative_monotone_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.cumulative_monotone_repair(_panel(spark, source_dir))
+
+
+def new_cases_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.new_cases_forecast(_panel(spark, source_dir))
+
+
+def reporting_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.reporting_anomaly_detection(_panel(spark, source_dir))
+
+
+# ------------------------------------------------------------ totals
+
+def state_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.state_daily_totals(_panel(spark, source_dir))
+
+
+def region_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.region_daily_totals(_panel(spark, source_dir), _estados(spark, source_dir))
+
+
+def epi_week_state_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.epi_week_state_totals(_panel(spark, source_dir))
+
+
+def week_over_week_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.week_over_week_growth(_panel(spark, source_dir))
+
+
+def health_region_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.health_region_summary(_panel(spark, source_dir))
+
+
+def metro_interior_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.metro_interior_comparison(_panel(spark, source_dir))
+
+
+def state_ranking_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.state_ranking_latest(_panel(spark, source_dir))
+
+
+def top_places_per_state_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.top_places_per_state_latest(_panel(spark, source_dir))
+
+
+def state_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.state_reconciliation(_panel(spark, source_dir))
+
+
+def national_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.national_reconciliation(_panel(spark, source_dir))
+
+
+def register_population_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.register_population_check(_municipios(spark, source_dir), _estados(spark, source_dir))
+
+
+def approx_distinct_places_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.approx_distinct_places_per_state(_panel(spark, source_dir))
+
+
+def approx_daily_reporting_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.approx_daily_reporting_places(_panel(spark, source_dir))
+
+
+def approx_incidence_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.approx_incidence_percentiles(_panel(spark, source_dir), _estados(spark, source_dir))
+
+
+# ------------------------------------------------------------ quality and profiles
+
+def panel_exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.panel_exact_dedup(_panel(spark, source_dir))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_profile(_panel(spark, source_dir))
+
+
+def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_profile(_panel(spark, source_dir))
+
+
+def late_report_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_report_profile(_panel(spark, source_dir))
+
+
+def register_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.register_conformance(_panel(spark, source_dir), _municipios(spark, source_dir))
+
+
+def csv_file_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.csv_file_header_check(_lines(spark, source_dir))
+
+
+def csv_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.csv_line_quarantine(_lines(spark, source_dir))
+
+
+def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.csv_schema_inference(_lines(spark, source_dir))
+
+
+def message_partition_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.message_partition_audit(_messages(spark, source_dir))
+
+
+# ------------------------------------------------------------ stores, sinks and publishing
+# These run their writes into a fresh folder of the shared checkpoint location
+# and a fresh database, then return what they read back.
+
+def panel_partitioned_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "panel-store")
+    db = fresh_database("painel_store")
+    return publish.store_panel(_panel(spark, source_dir), f"{db}.municipio", f"{root}/municipio")
+
+
+def panel_csv_table_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "panel-csv-store")
+    db = fresh_database("painel_csv")
+    return publish.store_panel(_panel(spark, source_dir), f"{db}.municipio", f"{root}/municipio", format="csv")
+
+
+def storage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "storage-audit")
+    db = fresh_database("painel_audit")
+    publish.store_panel(_panel(spark, source_dir), f"{db}.municipio", f"{root}/municipio")
+    return audit_storage(spark.table(f"{db}.municipio"), ["municipio"])
+
+
+def partition_read(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    panel = _panel(spark, source_dir)
+    root = run_dir(spark, "partition-read")
+    db = fresh_database("painel_read")
+    publish.store_panel(panel, f"{db}.municipio", f"{root}/municipio")
+    if name is None:
+        first = (panel.filter(F.col("codmun").isNotNull()).orderBy("codmun", "municipio")
+                 .select("municipio").limit(1).collect())
+        name = first[0].municipio if first else None
+    table = spark.table(f"{db}.municipio")
+    return reports.partition_read(table, name)
+
+
+def _publish_targets(spark: SparkSession, overwrite: bool) -> publish.PublishTargets:
+    root = run_dir(spark, "publish")
+    return publish.PublishTargets(
+        database=PUBLISH_DATABASE, panel_path=f"{root}/municipio", parquet_root=f"{root}/parquet",
+        messages=MessageSink.files(f"{root}/messages"), overwrite=overwrite)
+
+
+def indicator_publish_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark, overwrite=True))
+
+
+def catalog_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark, overwrite=True))
+    return list_saved_tables(spark, PUBLISH_DATABASE)
+
+
+def recovery_tables_save(spark: SparkSession, source_dir: str) -> DataFrame:
+    db = fresh_database("painel_recovery")
+    headline = indicators.headline_indicators(_panel(spark, source_dir), list(publish.RECOVERY_TABLES))
+    publish.save_recovery_tables(headline, db)
+    return publish.read_recovery_tables(spark, db)
+
+
+def case_indicators_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "case-parquet")
+    headline = indicators.headline_indicators(_panel(spark, source_dir), publish.CASE_FOLDERS)
+    publish.save_case_folders(headline, root)
+    return publish.read_case_folders(spark, root)
+
+
+def death_indicator_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    sink = MessageSink.files(run_dir(spark, "death-messages"))
+    headline = indicators.headline_indicators(_panel(spark, source_dir), list(publish.DEATH_TOPICS))
+    publish_messages(publish.death_messages(headline), sink)
+    return read_messages(spark, sink)
+
+
+def search_index_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish.search_index_export(_panel(spark, source_dir), run_dir(spark, "search-index"))
+
+
+# ------------------------------------------------------------ loads
+
+def csv_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "extract-ingest")
+    db = fresh_database("painel_ingest")
+    result = loads.csv_extract_ingest(_lines(spark, source_dir), f"{db}.municipio", f"{root}/municipio",
+                                      f"{db}.quarentena", f"{root}/quarentena")
+    return result.rows
+
+
+def panel_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "panel-quarantine")
+    db = fresh_database("painel_valid")
+    return loads.panel_quarantine(_panel(spark, source_dir), _municipios(spark, source_dir),
+                                  f"{db}.municipio", f"{root}/municipio", f"{db}.quarentena",
+                                  f"{root}/quarentena")
+
+
+def panel_correction_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "correction-upsert")
+    db = fresh_database("painel_upsert")
+    return loads.panel_correction_upsert(_panel(spark, source_dir), f"{db}.painel_atual", f"{root}/painel_atual")
+
+
+def extract_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = run_dir(spark, "incremental-load")
+    db = fresh_database("painel_incremental")
+    target = loads.IncrementalTarget(f"{db}.painel_atual", f"{root}/painel_atual",
+                                     f"{db}.arquivos_carregados", f"{root}/arquivos_carregados")
+    panel = _panel(spark, source_dir)
+    loads.extract_incremental_load(panel, target, max_batches=1)   # a run that stops early
+    loads.extract_incremental_load(panel, target)                  # the restart finishes the rest
+    return loads.read_current(spark, target.table)

@@ -50,7 +50,12 @@ def with_place(df: DataFrame) -> DataFrame:
 
 
 def with_report_date(df: DataFrame, column: str = "data") -> DataFrame:
-    """Replace the raw report-date text with its calendar day (NULL when unreadable)."""
+    """Replace the raw report-date text with its calendar day (NULL when unreadable).
+
+    A column that is already a date (a stored panel) is kept as it is.
+    """
+    if df.schema[column].dataType.simpleString() == "date":
+        return df
     return df.withColumn(column, report_date(F.col(column)))
 
 
@@ -63,15 +68,17 @@ def place_window() -> Window:
     return Window.partitionBy(*PLACE_KEYS)
 
 
-def current_panel(painel: DataFrame) -> DataFrame:
+def current_panel(painel: DataFrame, prefer: list[Column] | None = None) -> DataFrame:
     """One row per place and report date: the revision with the latest ``publicado_em``.
 
-    Rows with an unreadable date are left out.  The result carries ``grain``
-    and ``state_key`` and is hash-partitioned by place.
+    Rows with an unreadable date are left out.  ``prefer`` orders rows
+    published at the same instant before the built-in tie-break (a merge uses
+    it to keep stored rows).  The result carries ``grain`` and ``state_key``
+    and is hash-partitioned by place.
     """
     dated = with_place(with_report_date(painel)).filter(F.col("data").isNotNull())
     w = place_window().orderBy(F.col("data").asc(), F.col("publicado_em").desc_nulls_last(),
-                               *tie_break(painel))
+                               *(prefer or []), *tie_break(painel))
     previous_day = F.lag("data").over(w)
     return (dated.withColumn("_prev_day", previous_day)
             .filter(F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("data")))

@@ -18,8 +18,8 @@ def regional_summary(panel: DataFrame) -> DataFrame:
     they are not regional totals.  National rows form their own ``Nacional``
     group and NULL regions another.  Ordered by region, NULL first.
     """
-    dated = panel.select("regiao", "casosAcumulado", "obitosAcumulado",
-                         report_date("data").alias("day"))
+    dated = with_report_date(panel).select("regiao", "casosAcumulado", "obitosAcumulado",
+                                           F.col("data").alias("day"))
     summary = group_max(dated, ["regiao"], {
         "Casos": "casosAcumulado", "Obitos": "obitosAcumulado", "_day": "day"})
     return sort_by(summary.select(
@@ -84,3 +84,13 @@ def top_k_incidence_places(panel: DataFrame, k: int = 10) -> DataFrame:
              F.col("publicado_em").asc_nulls_first()]
     top = first_distinct(rows, order, k, position="rank")
     return top.select("rank", "codmun", "municipio", "estado", "data", "incidencia")
+
+
+PARTITION_READ_COLUMNS = ["regiao", "estado", "municipio", "codmun", "data", "casosAcumulado", "casosNovos",
+                          "obitosAcumulado", "obitosNovos", "populacaoTCU2019", "arquivo", "publicado_em"]
+
+
+def partition_read(table: DataFrame, name: str | None) -> DataFrame:
+    """Rows of a table partitioned by municipio for one exact name; only that partition is read."""
+    rows = table.filter(F.col("municipio") == F.lit(name)) if name is not None else table.limit(0)
+    return rows.select(*PARTITION_READ_COLUMNS)
