@@ -367,3 +367,54 @@ def extract_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     loads.extract_incremental_load(panel, target, max_batches=1)   # a run that stops early
     loads.extract_incremental_load(panel, target)                  # the restart finishes the rest
     return loads.read_current(spark, target.table)
+
+
+# ------------------------------------------------------------ update stream
+# The staged topic file is read as a stream; each job runs to the end of the
+# available input, then returns the table it maintains.
+
+MESSAGE_FILE = "painel_mensagens.parquet"
+
+
+def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from boletim.sources.messages import read_message_stream
+    return read_message_stream(spark, source_dir, file_glob=MESSAGE_FILE)
+
+
+def message_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from boletim.streaming import ingest
+    targets = ingest.StreamTargets(fresh_database("painel_stream"), run_dir(spark, "message-ingest"))
+    ingest.run_ingest(_stream(spark, source_dir), targets)
+    return ingest.read_ingested(spark, targets)
+
+
+def message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    from boletim.streaming import ingest
+    root = run_dir(spark, "message-quarantine")
+    ingest.run_quarantine_stream(_stream(spark, source_dir), f"{root}/quarentena", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/quarentena").select(
+        "partition", "offset", "timestamp", "key", "value", "reason")
+
+
+def stream_latest_per_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    from boletim.streaming import views
+    root = run_dir(spark, "latest-per-place")
+    table = f"{fresh_database('painel_latest')}.ultimo_por_municipio"
+    views.run_latest_per_place(_stream(spark, source_dir), table, f"{root}/ultimo", f"{root}/_checkpoint")
+    return views.read_latest_per_place(spark, table)
+
+
+def stream_state_daily_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from boletim.streaming import views
+    root = run_dir(spark, "state-windows")
+    targets = views.WindowTargets(fresh_database("painel_windows"), root)
+    views.run_state_daily_windows(_stream(spark, source_dir), targets, f"{root}/_checkpoint")
+    return views.read_state_daily_windows(spark, targets)
+
+
+def stream_death_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    from boletim.streaming import ingest, views
+    targets = views.DeathTargets(ingest.StreamTargets(fresh_database("painel_deaths"),
+                                                      run_dir(spark, "death-indicators")))
+    views.run_death_indicators(_stream(spark, source_dir), targets)
+    return views.read_death_indicators(spark, targets)
