@@ -188,3 +188,95 @@ def approx_incidence_percentiles(panel: DataFrame, estados: DataFrame, accuracy:
     agg = rows.groupBy(F.col("_regiao").alias("regiao")).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("regiao", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _aggregates_sql() -> dict[str, str]:
+    from boletim.plans.sql_text import double_ratio_sql, with_current
+    week = "(data - (dayofweek(data))::INTEGER)"  # dayofweek: Sunday = 0
+    out = {}
+    out["state_daily_totals"] = with_current("""
+SELECT estado, data, sum(casosNovos)::BIGINT AS casos_novos, sum(obitosNovos)::BIGINT AS obitos_novos,
+       sum(casosAcumulado)::BIGINT AS casos_acumulados, sum(obitosAcumulado)::BIGINT AS obitos_acumulados,
+       count(*)::BIGINT AS places
+FROM cur WHERE codmun IS NOT NULL GROUP BY estado, data""")
+    out["region_daily_totals"] = with_current("""
+SELECT e.regiao, c.data, sum(c.casosNovos)::BIGINT AS casos_novos, sum(c.obitosNovos)::BIGINT AS obitos_novos,
+       count(*)::BIGINT AS places
+FROM cur c LEFT JOIN estados e ON c.estado = e.estado
+WHERE c.codmun IS NOT NULL GROUP BY e.regiao, c.data""")
+    out["epi_week_state_totals"] = with_current(f"""
+SELECT estado, {week} AS week_start, sum(casosNovos)::BIGINT AS casos_novos,
+       sum(obitosNovos)::BIGINT AS obitos_novos, count(*)::BIGINT AS reports
+FROM cur WHERE codmun IS NOT NULL GROUP BY ALL""")
+    out["week_over_week_growth"] = with_current(f"""
+, wk AS (SELECT estado, {week} AS week_start, sum(casosNovos)::BIGINT AS casos
+         FROM cur WHERE codmun IS NOT NULL GROUP BY ALL)
+SELECT a.estado, a.week_start, a.casos, b.casos AS casos_prev,
+       CASE WHEN a.casos IS NOT NULL AND b.casos IS NOT NULL AND b.casos <> 0
+            THEN a.casos::DOUBLE / b.casos::DOUBLE - 1.0 END AS growth
+FROM wk a LEFT JOIN wk b ON a.estado IS NOT DISTINCT FROM b.estado AND b.week_start + 7 = a.week_start""")
+    out["health_region_summary"] = with_current(f"""
+SELECT codRegiaoSaude, count(*)::BIGINT AS places, sum(casosAcumulado)::BIGINT AS casos,
+       sum(obitosAcumulado)::BIGINT AS obitos, sum(populacaoTCU2019)::BIGINT AS populacao,
+       {double_ratio_sql('sum(casosAcumulado)', 'sum(populacaoTCU2019)', 100_000)} AS incidencia
+FROM latest WHERE codmun IS NOT NULL GROUP BY codRegiaoSaude""")
+    out["metro_interior_comparison"] = with_current(f"""
+SELECT estado, interior_metropolitana, count(*)::BIGINT AS places, sum(casosAcumulado)::BIGINT AS casos,
+       sum(obitosAcumulado)::BIGINT AS obitos, sum(populacaoTCU2019)::BIGINT AS populacao,
+       {double_ratio_sql('sum(casosAcumulado)', 'sum(populacaoTCU2019)', 100_000)} AS incidencia,
+       {double_ratio_sql('sum(obitosAcumulado)', 'sum(casosAcumulado)', 100)} AS letalidade
+FROM latest WHERE codmun IS NOT NULL GROUP BY estado, interior_metropolitana""")
+    out["state_ranking_latest"] = with_current(f"""
+, st AS (SELECT * FROM cur WHERE codmun IS NULL AND estado IS NOT NULL)
+SELECT row_number() OVER (ORDER BY mortalidade DESC NULLS LAST, estado ASC)::INTEGER AS rank, *
+FROM (SELECT estado, data, casosAcumulado, obitosAcumulado,
+             {double_ratio_sql('obitosAcumulado', 'populacaoTCU2019', 100_000)} AS mortalidade
+      FROM st WHERE data = (SELECT max(data) FROM st))""")
+    out["top_places_per_state_latest"] = with_current(f"""
+SELECT estado, rank, codmun, municipio, data, incidencia FROM (
+  SELECT estado, row_number() OVER (PARTITION BY estado ORDER BY incidencia DESC, codmun ASC)::INTEGER AS rank,
+         codmun, nfc_normalize(trim(municipio)) AS municipio, data, incidencia
+  FROM (SELECT *, {double_ratio_sql('casosAcumulado', 'populacaoTCU2019', 100_000)} AS incidencia
+        FROM latest WHERE codmun IS NOT NULL)
+  WHERE incidencia IS NOT NULL)
+WHERE rank <= 5""")
+    out["state_reconciliation"] = with_current("""
+, st AS (SELECT estado, data, casosNovos AS state_new, obitosNovos AS state_deaths
+         FROM cur WHERE codmun IS NULL AND estado IS NOT NULL),
+mu AS (SELECT estado, data, sum(casosNovos)::BIGINT AS municipal_new, sum(obitosNovos)::BIGINT AS municipal_deaths
+       FROM cur WHERE codmun IS NOT NULL GROUP BY estado, data)
+SELECT st.estado, st.data, state_new, municipal_new, state_new - municipal_new AS diff,
+       state_deaths, municipal_deaths, state_deaths - municipal_deaths AS diff_deaths
+FROM st LEFT JOIN mu ON st.estado = mu.estado AND st.data = mu.data""")
+    out["national_reconciliation"] = with_current("""
+, na AS (SELECT data, casosAcumulado AS national_cases FROM cur
+         WHERE codmun IS NULL AND estado IS NULL AND trim(regiao) = 'Nacional'),
+st AS (SELECT data, sum(casosAcumulado)::BIGINT AS state_cases, count(*)::BIGINT AS states
+       FROM cur WHERE codmun IS NULL AND estado IS NOT NULL GROUP BY data)
+SELECT na.data, national_cases, state_cases, coalesce(states, 0)::BIGINT AS states,
+       national_cases - state_cases AS diff
+FROM na LEFT JOIN st ON na.data = st.data""")
+    out["register_population_check"] = """
+SELECT e.estado, e.populacaoTCU2019 AS state_pop, coalesce(m.places, 0)::BIGINT AS places, m.municipal_pop,
+       coalesce(m.unknown, 0)::BIGINT AS unknown, e.populacaoTCU2019 - m.municipal_pop AS diff
+FROM estados e LEFT JOIN (
+  SELECT estado, count(*) AS places, sum(populacaoTCU2019)::BIGINT AS municipal_pop,
+         count(*) FILTER (WHERE populacaoTCU2019 IS NULL) AS unknown
+  FROM municipios GROUP BY estado) m ON e.estado = m.estado"""
+    return out
+
+
+REFERENCE_SQL = _aggregates_sql()
+STATE_DAILY_TOTALS_SQL = REFERENCE_SQL["state_daily_totals"]
+REGION_DAILY_TOTALS_SQL = REFERENCE_SQL["region_daily_totals"]
+EPI_WEEK_STATE_TOTALS_SQL = REFERENCE_SQL["epi_week_state_totals"]
+WEEK_OVER_WEEK_GROWTH_SQL = REFERENCE_SQL["week_over_week_growth"]
+HEALTH_REGION_SUMMARY_SQL = REFERENCE_SQL["health_region_summary"]
+METRO_INTERIOR_COMPARISON_SQL = REFERENCE_SQL["metro_interior_comparison"]
+STATE_RANKING_LATEST_SQL = REFERENCE_SQL["state_ranking_latest"]
+TOP_PLACES_PER_STATE_LATEST_SQL = REFERENCE_SQL["top_places_per_state_latest"]
+STATE_RECONCILIATION_SQL = REFERENCE_SQL["state_reconciliation"]
+NATIONAL_RECONCILIATION_SQL = REFERENCE_SQL["national_reconciliation"]
+REGISTER_POPULATION_CHECK_SQL = REFERENCE_SQL["register_population_check"]

@@ -167,3 +167,77 @@ def national_daily_dashboard(panel: DataFrame) -> DataFrame:
     national = current_panel(panel).filter(is_national())
     return national.select(*snapshot_columns([F.col("data")]))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _value_sql(ind: Indicator, precision: int | None = None) -> str:
+    from boletim.plans.sql_text import rate_sql
+    if ind.denominator is None:
+        return f"{ind.source}::BIGINT"
+    return rate_sql(ind.source, ind.denominator, ind.per, precision or ind.precision)
+
+
+def _peak_sql(names: list[str]) -> str:
+    cols = ", ".join(f"max({_value_sql(BY_NAME[n])}) AS {n}" for n in names)
+    return f"SELECT {cols} FROM painel HAVING count(*) > 0"
+
+
+RECOVERED_CASES_SQL = _peak_sql(["Casos_Recuperados"])
+UNDER_FOLLOW_UP_SQL = _peak_sql(["Em_Acompanhamento"])
+CUMULATIVE_CASES_SQL = _peak_sql(["Casos_Acumulados"])
+NEW_CASES_SQL = _peak_sql(["Casos_Novos"])
+INCIDENCE_SQL = _peak_sql(["Incidencia"])
+CUMULATIVE_DEATHS_SQL = _peak_sql(["Obitos_Acumulados"])
+NEW_DEATHS_SQL = _peak_sql(["Obitos_Novos"])
+LETHALITY_SQL = _peak_sql(["Letalidade"])
+MORTALITY_SQL = _peak_sql(["Mortalidade"])
+HEADLINE_INDICATORS_SQL = _peak_sql([i.name for i in INDICATORS])
+
+
+def _snapshot_sql_cols() -> str:
+    return ", ".join(f"{_value_sql(i, 18)} AS {i.name}" for i in INDICATORS)
+
+
+def _latest_snapshot_sql() -> str:
+    from boletim.plans.sql_text import GRAIN_SQL, TIE_BREAK_SQL, report_date_sql
+    return f"""
+WITH sel AS (
+  SELECT * REPLACE ({report_date_sql()} AS data), {GRAIN_SQL} AS grain,
+         CASE WHEN codmun IS NULL THEN estado END AS state_key
+  FROM painel WHERE trim(regiao) = 'Nacional'
+), dated AS (SELECT * FROM sel WHERE data IS NOT NULL),
+on_last AS (SELECT * FROM dated WHERE data = (SELECT max(data) FROM dated)),
+win AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY grain, codmun, state_key
+                                 ORDER BY publicado_em DESC NULLS LAST, {TIE_BREAK_SQL}) rn
+    FROM on_last) WHERE rn = 1)
+SELECT regiao, estado, codmun, municipio, data, {_snapshot_sql_cols()} FROM win"""
+
+
+LATEST_SNAPSHOT_SQL = _latest_snapshot_sql()
+
+
+def _by_place_sql() -> str:
+    from boletim.plans.sql_text import with_current
+    return with_current(f"""
+SELECT grain, codmun, estado, nfc_normalize(trim(municipio)) AS municipio, data,
+       casosAcumulado, casosNovos, obitosAcumulado, obitosNovos, Recuperadosnovos, emAcompanhamentoNovos,
+       {_value_sql(BY_NAME['Incidencia'], 18)} AS incidencia,
+       {_value_sql(BY_NAME['Letalidade'], 18)} AS letalidade,
+       {_value_sql(BY_NAME['Mortalidade'], 18)} AS mortalidade
+FROM latest""")
+
+
+LATEST_SNAPSHOT_BY_PLACE_SQL = _by_place_sql()
+
+
+def _national_daily_sql() -> str:
+    from boletim.plans.sql_text import with_current
+    return with_current(f"""
+SELECT data, {_snapshot_sql_cols()} FROM cur
+WHERE codmun IS NULL AND estado IS NULL AND trim(regiao) = 'Nacional'""")
+
+
+NATIONAL_DAILY_DASHBOARD_SQL = _national_daily_sql()

@@ -118,3 +118,48 @@ def search_index_export(panel: DataFrame, path: str, index: str = "regional_summ
     return export_search_index(regional_summary(panel), index, ["Regiao"], path, mode)
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _publish_sql() -> dict[str, str]:
+    from boletim.plans.indicators import BY_NAME, _value_sql
+    from boletim.plans.reports import REGIONAL_SUMMARY_SQL
+
+    def peak(name: str) -> str:
+        return f"(SELECT max({_value_sql(BY_NAME[name])}) FROM painel)"
+
+    nonempty = "(SELECT count(*) FROM painel) > 0"
+    out = {}
+    out["indicator_publish_run"] = REGIONAL_SUMMARY_SQL
+    out["catalog_audit"] = f"""
+SELECT 'covidbr' AS database, 'acompanhamento' AS "table", 'MANAGED' AS type,
+       (CASE WHEN {nonempty} THEN 1 ELSE 0 END)::BIGINT AS rows
+UNION ALL SELECT 'covidbr', 'municipio', 'EXTERNAL', (SELECT count(*) FROM painel)::BIGINT
+UNION ALL SELECT 'covidbr', 'recuperados', 'MANAGED', (CASE WHEN {nonempty} THEN 1 ELSE 0 END)::BIGINT"""
+    out["recovery_tables_save"] = " UNION ALL ".join(
+        f"SELECT '{table.lower()}' AS \"table\", '{name}' AS indicator, {peak(name)}::BIGINT AS value "
+        f"WHERE {nonempty}" for name, table in RECOVERY_TABLES.items())
+    out["case_indicators_parquet"] = " UNION ALL ".join(
+        f"SELECT '{name}' AS folder, {peak(name)}::VARCHAR AS value WHERE {nonempty}" for name in CASE_FOLDERS)
+    out["death_indicator_messages"] = " UNION ALL ".join(
+        f"SELECT '{topic}' AS topic, NULL::BLOB AS key, CASE WHEN {peak(name)} IS NULL THEN '{{}}' "
+        f"ELSE '{{\"{name}\":' || {peak(name)}::VARCHAR || '}}' END AS value WHERE {nonempty}"
+        for name, topic in DEATH_TOPICS.items())
+    out["search_index_export"] = f"""
+SELECT coalesce(Regiao, 'null') AS doc_id,
+       '{{"index":{{"_index":"regional_summary","_id":' || to_json(coalesce(Regiao, 'null')) || '}}}}' AS action,
+       regexp_replace(regexp_replace(to_json(json_object(
+         'Regiao', Regiao, 'Casos', Casos, 'Obitos', Obitos, 'Atualizacao', Atualizacao))::VARCHAR,
+         '"[A-Za-z_]+":null,', '', 'g'), ',?"[A-Za-z_]+":null', '', 'g') AS document
+FROM ({REGIONAL_SUMMARY_SQL})"""
+    return out
+
+
+REFERENCE_SQL = _publish_sql()
+INDICATOR_PUBLISH_RUN_SQL = REFERENCE_SQL["indicator_publish_run"]
+CATALOG_AUDIT_SQL = REFERENCE_SQL["catalog_audit"]
+RECOVERY_TABLES_SAVE_SQL = REFERENCE_SQL["recovery_tables_save"]
+CASE_INDICATORS_PARQUET_SQL = REFERENCE_SQL["case_indicators_parquet"]
+DEATH_INDICATOR_MESSAGES_SQL = REFERENCE_SQL["death_indicator_messages"]
+SEARCH_INDEX_EXPORT_SQL = REFERENCE_SQL["search_index_export"]

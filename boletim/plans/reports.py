@@ -9,6 +9,7 @@ from boletim.functions.dates import report_date
 from boletim.operators.relational import first_distinct, group_max, sort_by
 from boletim.operators.revisions import grain, municipal, with_report_date
 from boletim.plans.indicators import BY_NAME
+from boletim.schema import PANEL_COLUMNS
 
 
 def regional_summary(panel: DataFrame) -> DataFrame:
@@ -94,3 +95,76 @@ def partition_read(table: DataFrame, name: str | None) -> DataFrame:
     """Rows of a table partitioned by municipio for one exact name; only that partition is read."""
     rows = table.filter(F.col("municipio") == F.lit(name)) if name is not None else table.limit(0)
     return rows.select(*PARTITION_READ_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _reports_sql() -> dict[str, str]:
+    from boletim.plans.sql_text import GRAIN_SQL, rate_sql, report_date_sql
+    d = report_date_sql()
+    out = {}
+    out["regional_summary"] = f"""
+SELECT regiao AS Regiao, max(casosAcumulado)::BIGINT AS Casos, max(obitosAcumulado)::BIGINT AS Obitos,
+       strftime(max({d}), '%Y-%m-%d') AS Atualizacao
+FROM painel GROUP BY regiao ORDER BY regiao NULLS FIRST"""
+    out["state_group_max"] = f"""
+SELECT estado, {GRAIN_SQL} AS grain, max(casosAcumulado) AS max_casosAcumulado,
+       max(casosNovos) AS max_casosNovos, max(obitosAcumulado) AS max_obitosAcumulado,
+       max(obitosNovos) AS max_obitosNovos, max(populacaoTCU2019) AS max_populacao, max({d}) AS max_data
+FROM painel GROUP BY ALL"""
+    out["date_normalization"] = f"""
+SELECT data AS raw, {d} AS day, strftime({d}, '%Y-%m-%d') AS text, count(*)::BIGINT AS rows
+FROM painel GROUP BY data"""
+    out["per_row_rates"] = f"""
+SELECT arquivo, publicado_em, codmun, estado, regiao,
+       {rate_sql('casosAcumulado', 'populacaoTCU2019', 100_000, 5)} AS incidencia,
+       {rate_sql('obitosAcumulado', 'casosAcumulado', 100, 5)} AS letalidade,
+       {rate_sql('obitosAcumulado', 'populacaoTCU2019', 100_000, 4)} AS mortalidade
+FROM painel"""
+    out["panel_sorted"] = f"""
+SELECT regiao, estado, municipio, codmun, {d} AS data, casosAcumulado, obitosAcumulado, arquivo, publicado_em
+FROM painel
+ORDER BY regiao NULLS FIRST, municipio NULLS FIRST, data NULLS FIRST, codmun NULLS FIRST,
+         arquivo NULLS FIRST, publicado_em NULLS FIRST"""
+    keys = ", ".join(f"{c} ASC NULLS FIRST" for c in PREVIEW_ORDER + PANEL_COLUMNS)
+    out["panel_preview"] = f"""
+SELECT row_number() OVER (ORDER BY {keys})::INTEGER AS position,
+       {', '.join(PREVIEW_ORDER)}, estado, municipio
+FROM (SELECT DISTINCT * FROM painel)
+QUALIFY position <= 10"""
+    all_cols = ", ".join(f"{c} ASC NULLS FIRST" for c in PANEL_COLUMNS + ["incidencia"])
+    out["top_k_incidence_places"] = f"""
+WITH rows AS (
+  SELECT DISTINCT * REPLACE ({d} AS data) FROM painel WHERE codmun IS NOT NULL
+), rated AS (
+  SELECT *, {rate_sql('casosAcumulado', 'populacaoTCU2019', 100_000, 18)} AS incidencia FROM rows
+)
+SELECT row_number() OVER (ORDER BY incidencia DESC, codmun ASC, data ASC NULLS LAST,
+                          publicado_em ASC NULLS FIRST, {all_cols})::INTEGER AS rank,
+       codmun, municipio, estado, data, incidencia
+FROM rated WHERE incidencia IS NOT NULL
+QUALIFY rank <= 10"""
+    stored = f"* REPLACE ({d} AS data, nullif(municipio, '') AS municipio)"
+    out["panel_partitioned_store"] = f"SELECT {stored} FROM painel"
+    out["panel_csv_table_store"] = out["panel_partitioned_store"]
+    out["partition_read"] = f"""
+WITH first AS (
+  SELECT municipio AS name FROM painel WHERE codmun IS NOT NULL
+  ORDER BY codmun, municipio NULLS FIRST LIMIT 1)
+SELECT regiao, estado, municipio, codmun, {d} AS data, casosAcumulado, casosNovos, obitosAcumulado,
+       obitosNovos, populacaoTCU2019, arquivo, publicado_em
+FROM painel WHERE municipio = (SELECT name FROM first)"""
+    return out
+
+
+REFERENCE_SQL = _reports_sql()
+REGIONAL_SUMMARY_SQL = REFERENCE_SQL["regional_summary"]
+STATE_GROUP_MAX_SQL = REFERENCE_SQL["state_group_max"]
+DATE_NORMALIZATION_SQL = REFERENCE_SQL["date_normalization"]
+PER_ROW_RATES_SQL = REFERENCE_SQL["per_row_rates"]
+PANEL_SORTED_SQL = REFERENCE_SQL["panel_sorted"]
+PANEL_PREVIEW_SQL = REFERENCE_SQL["panel_preview"]
+TOP_K_INCIDENCE_PLACES_SQL = REFERENCE_SQL["top_k_incidence_places"]
+PANEL_PARTITIONED_STORE_SQL = REFERENCE_SQL["panel_partitioned_store"]
+PANEL_CSV_TABLE_STORE_SQL = REFERENCE_SQL["panel_csv_table_store"]
+PARTITION_READ_SQL = REFERENCE_SQL["partition_read"]

@@ -247,3 +247,70 @@ def reporting_anomaly_detection(panel: DataFrame, baseline_days: int = 28, z: fl
                           "baseline_mean", "baseline_std", "baseline_n", "run_length")
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _series_sql() -> dict[str, str]:
+    from boletim.plans.sql_text import with_current
+    cols = ", ".join(CURRENT_COLUMNS)
+    out = {}
+    out["panel_current_revision"] = with_current(f"SELECT {cols} FROM cur")
+    out["peak_day_per_place"] = with_current("""
+SELECT codmun, arg_min(data, struct_pack(neg := -casosNovos, d := data))
+         FILTER (WHERE casosNovos IS NOT NULL) AS peak_day,
+       max(casosNovos) AS peak_new, count(*)::BIGINT AS reports
+FROM cur WHERE codmun IS NOT NULL GROUP BY codmun HAVING max(casosNovos) IS NOT NULL""")
+    out["first_report_per_place"] = with_current("""
+SELECT codmun, min(data) AS first_report, min(data) FILTER (WHERE casosAcumulado > 0) AS first_case,
+       min(data) FILTER (WHERE obitosAcumulado > 0) AS first_death
+FROM cur WHERE codmun IS NOT NULL GROUP BY codmun""")
+    out["panel_gap_fill"] = with_current("""
+, m AS (
+  SELECT *, lead(data) OVER (PARTITION BY codmun ORDER BY data) AS nxt FROM cur WHERE codmun IS NOT NULL
+), days AS (
+  SELECT codmun, casosAcumulado, obitosAcumulado, casosNovos, obitosNovos, data AS reported,
+         unnest(generate_series(data, coalesce(nxt - INTERVAL 1 DAY, data), INTERVAL 1 DAY))::DATE AS day
+  FROM m
+)
+SELECT codmun, day AS data, casosAcumulado, obitosAcumulado,
+       CASE WHEN day = reported THEN casosNovos ELSE 0 END::BIGINT AS casosNovos,
+       CASE WHEN day = reported THEN obitosNovos ELSE 0 END::BIGINT AS obitosNovos,
+       day <> reported AS filled
+FROM days""")
+    out["moving_average_7d"] = with_current("""
+SELECT codmun, data,
+       avg(casosNovos) OVER w AS media_casos_7d, avg(obitosNovos) OVER w AS media_obitos_7d,
+       count(casosNovos) OVER w::INTEGER AS n_casos
+FROM cur WHERE codmun IS NOT NULL
+WINDOW w AS (PARTITION BY codmun ORDER BY data RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)""")
+    out["cumulative_decrease_report"] = with_current("""
+SELECT codmun, data, prev_data, casos_prev, casos, obitos_prev, obitos FROM (
+  SELECT codmun, data, lag(data) OVER w AS prev_data, lag(casosAcumulado) OVER w AS casos_prev,
+         casosAcumulado AS casos, lag(obitosAcumulado) OVER w AS obitos_prev, obitosAcumulado AS obitos
+  FROM cur WHERE codmun IS NOT NULL WINDOW w AS (PARTITION BY codmun ORDER BY data))
+WHERE prev_data IS NOT NULL AND (coalesce(casos < casos_prev, false) OR coalesce(obitos < obitos_prev, false))""")
+    out["cumulative_consistency"] = with_current("""
+SELECT * FROM (
+  SELECT codmun, data, measure, expected, actual, actual - expected AS diff FROM (
+    SELECT codmun, data, 'casos' AS measure,
+           CASE WHEN lag(data) OVER w IS NULL THEN casosNovos ELSE lag(casosAcumulado) OVER w + casosNovos END
+             AS expected, casosAcumulado AS actual
+    FROM cur WHERE codmun IS NOT NULL WINDOW w AS (PARTITION BY codmun ORDER BY data)
+    UNION ALL
+    SELECT codmun, data, 'obitos',
+           CASE WHEN lag(data) OVER w IS NULL THEN obitosNovos ELSE lag(obitosAcumulado) OVER w + obitosNovos END,
+           obitosAcumulado
+    FROM cur WHERE codmun IS NOT NULL WINDOW w AS (PARTITION BY codmun ORDER BY data)))
+WHERE expected IS NOT NULL AND actual IS NOT NULL AND expected <> actual""")
+    return out
+
+
+REFERENCE_SQL = _series_sql()
+PANEL_CURRENT_REVISION_SQL = REFERENCE_SQL["panel_current_revision"]
+PEAK_DAY_PER_PLACE_SQL = REFERENCE_SQL["peak_day_per_place"]
+FIRST_REPORT_PER_PLACE_SQL = REFERENCE_SQL["first_report_per_place"]
+PANEL_GAP_FILL_SQL = REFERENCE_SQL["panel_gap_fill"]
+MOVING_AVERAGE_7D_SQL = REFERENCE_SQL["moving_average_7d"]
+CUMULATIVE_DECREASE_REPORT_SQL = REFERENCE_SQL["cumulative_decrease_report"]
+CUMULATIVE_CONSISTENCY_SQL = REFERENCE_SQL["cumulative_consistency"]
