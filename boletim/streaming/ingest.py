@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from boletim.sources import messages as msgs
 from boletim.storage import run_dir
 
-WINNER_ORDER = [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
+def winner_order() -> list[Column]:
+    """Latest producer timestamp first, then the greater partition, then the greater offset."""
+    return [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
+
 UPDATE_COLUMNS = ["codmun", "regiao", "estado", "municipio", "populacaoTCU2019", "casosAcumulado",
                   "casosNovos", "obitosAcumulado", "obitosNovos", "timestamp", "partition", "offset", "data"]
 RESULT_COLUMNS = ["codmun", "data", "regiao", "estado", "municipio", "populacaoTCU2019", "casosAcumulado",
@@ -27,7 +30,7 @@ RESULT_COLUMNS = ["codmun", "data", "regiao", "estado", "municipio", "populacaoT
 
 def pick_winners(updates: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
     """One row per key: the first in ``order`` (default: latest timestamp, partition, offset)."""
-    w = Window.partitionBy(*keys).orderBy(*(order or WINNER_ORDER))
+    w = Window.partitionBy(*keys).orderBy(*(order or winner_order()))
     return updates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -55,15 +58,15 @@ def merge_partitioned(batch: DataFrame, table: str, path: str, keys: list[str],
     overwritten by the same job.
     """
     spark = batch.sparkSession
-    order = order or WINNER_ORDER
+    order = order or winner_order()
     incoming = pick_winners(batch, keys, order).select(*columns)
     if not spark.catalog.tableExists(table):
         if "." in table:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
         incoming.write.mode("errorifexists").partitionBy(partition).parquet(staging)
-        (spark.read.parquet(staging).select(*columns).write.partitionBy(partition)
-         .option("path", path).saveAsTable(table))
-        return spark.read.parquet(staging).select(partition).distinct()
+        first = spark.read.schema(incoming.schema).parquet(staging).select(*columns)
+        first.write.partitionBy(partition).option("path", path).saveAsTable(table)
+        return first.select(partition).distinct()
     stored = spark.table(table).select(*columns)
     touched = incoming.select(partition).distinct()
     both = (stored.join(touched, partition, "left_semi").withColumn("_src", F.lit(0))
@@ -72,7 +75,7 @@ def merge_partitioned(batch: DataFrame, table: str, path: str, keys: list[str],
     changed = merged.filter(F.col("_src") == 1).select(partition).distinct()
     rewrite = merged.join(changed, partition, "left_semi").select(*columns)
     rewrite.write.mode("errorifexists").partitionBy(partition).parquet(staging)
-    staged = spark.read.parquet(staging).select(*columns)
+    staged = spark.read.schema(rewrite.schema).parquet(staging).select(*columns)
     if not staged.isEmpty():
         overwrite_partitions(staged, table)
     return staged.select(partition).distinct()

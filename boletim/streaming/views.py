@@ -36,8 +36,9 @@ LATEST_FIELDS = ["data", "timestamp", "partition", "offset", "casosAcumulado", "
                  "obitosAcumulado", "obitosNovos"]
 LATEST_COLUMNS = ["codmun", "data", "casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos",
                   "timestamp", "partition", "offset", "bucket"]
-LATEST_ORDER = [F.col("data").desc(), F.col("timestamp").desc(), F.col("partition").desc(),
-                F.col("offset").desc()]
+def latest_order() -> list[Column]:
+    """Greatest report day first, then the winning message of that day."""
+    return [F.col("data").desc(), F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
 
 
 def latest_state(stream: DataFrame, buckets: int = 64) -> DataFrame:
@@ -56,7 +57,7 @@ def run_latest_per_place(stream: DataFrame, table: str, path: str, checkpoint: s
     def merge(batch: DataFrame, batch_id: int) -> None:
         staging = run_dir(batch.sparkSession, f"latest-{batch_id}")
         merge_partitioned(batch.select(*LATEST_COLUMNS), table, path, ["codmun"], LATEST_COLUMNS, staging,
-                          partition="bucket", order=LATEST_ORDER)
+                          partition="bucket", order=latest_order())
     query = (latest_state(stream).writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -121,7 +122,7 @@ def state_window_batch(targets: WindowTargets):
         totals = _daily_totals(touched)
         staged = run_dir(spark, f"totals-{batch_id}")
         totals.write.partitionBy("data").parquet(staged)
-        staged_totals = spark.read.parquet(staged).select(*WINDOW_COLUMNS)
+        staged_totals = spark.read.schema(totals.schema).parquet(staged).select(*WINDOW_COLUMNS)
         if not spark.catalog.tableExists(targets.totals):
             staged_totals.write.partitionBy("data").option("path", f"{targets.root}/totais").saveAsTable(
                 targets.totals)
@@ -203,13 +204,16 @@ def death_indicator_hook(targets: DeathTargets):
         spark = updates.sparkSession
         winners = spark.table(targets.stream.panel_table).join(changed, "data", "left_semi")
         staged = run_dir(spark, f"deaths-{batch_id}")
-        _day_maxima(winners).write.partitionBy("data").parquet(staged)
-        maxima = spark.read.parquet(staged).select(*DAY_MAX_COLUMNS)
+        _day_maxima(winners).write.partitionBy("data").parquet(staged)  # one row per touched day
+        day_maxima = _day_maxima(winners)
+        maxima = spark.read.schema(day_maxima.schema).parquet(staged).select(*DAY_MAX_COLUMNS)
         if not spark.catalog.tableExists(targets.day_max):
             maxima.write.partitionBy("data").option("path", f"{targets.stream.root}/maximos").saveAsTable(
                 targets.day_max)
         elif not maxima.isEmpty():
             overwrite_partitions(maxima, targets.day_max)
+        if not spark.catalog.tableExists(targets.day_max):
+            return
         current = indicator_messages(spark.table(targets.day_max))
         if _exists(spark, targets.published):
             last = spark.read.parquet(targets.published)
@@ -220,7 +224,7 @@ def death_indicator_hook(targets: DeathTargets):
             changed_msgs = current
         staged_msgs = run_dir(spark, f"death-messages-{batch_id}")
         changed_msgs.write.parquet(staged_msgs)
-        out = spark.read.parquet(staged_msgs)
+        out = spark.read.schema(changed_msgs.schema).parquet(staged_msgs)
         publish_messages(out.select("topic", F.lit(None).cast("binary").alias("key"), "value"),
                          MessageSink.files(f"{targets.outbox}/batch={batch_id}"), mode="overwrite")
         out.write.mode("overwrite").parquet(f"{targets.published}/batch={batch_id}")
