@@ -6,11 +6,11 @@ else ``estado`` when set, else the national series.  Extracts overlap and
 correction files revise earlier reports, so the *current panel* keeps, per
 place and report date, the row with the latest ``publicado_em``.
 
-The current panel is one window partitioned by place and ordered by date.
-A place holds at most one current report per day, so each window partition
-is bounded by the date span no matter how large the panel grows, and every
-per-place series step (latest report, gaps, moving averages, corrections)
-reuses the same partitioning without another shuffle.
+The current panel keeps the first row per place and day, which Spark plans
+with a partial per-task limit, so repeated rows collapse before any shuffle.
+A place then holds at most one current report per day, so the per-place
+series windows downstream (latest report, gaps, moving averages,
+corrections) are bounded by the date span however large the panel grows.
 """
 
 from __future__ import annotations
@@ -73,16 +73,17 @@ def current_panel(painel: DataFrame, prefer: list[Column] | None = None) -> Data
 
     Rows with an unreadable date are left out.  ``prefer`` orders rows
     published at the same instant before the built-in tie-break (a merge uses
-    it to keep stored rows).  The result carries ``grain`` and ``state_key``
-    and is hash-partitioned by place.
+    it to keep stored rows).  The result carries ``grain`` and ``state_key``.
+
+    ``row_number() = 1`` per place and day is planned with a partial group
+    limit before the shuffle, so repeats of one place-day collapse in every
+    task first: even a group of copies holding a large share of the panel
+    sends one row per task across the network.
     """
     dated = with_place(with_report_date(painel)).filter(F.col("data").isNotNull())
-    w = place_window().orderBy(F.col("data").asc(), F.col("publicado_em").desc_nulls_last(),
-                               *(prefer or []), *tie_break(painel))
-    previous_day = F.lag("data").over(w)
-    return (dated.withColumn("_prev_day", previous_day)
-            .filter(F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("data")))
-            .drop("_prev_day"))
+    w = Window.partitionBy(*PLACE_KEYS, "data").orderBy(
+        F.col("publicado_em").desc_nulls_last(), *(prefer or []), *tie_break(painel))
+    return dated.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_per_place(current: DataFrame) -> DataFrame:

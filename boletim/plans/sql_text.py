@@ -58,3 +58,54 @@ latest AS (
 def with_current(body: str) -> str:
     """A statement over the current panel CTEs; a body starting with ``,`` adds more CTEs."""
     return f"WITH {CURRENT_PANEL_CTE}\n{body}"
+
+
+def _integer_ok_sql(field: str) -> str:
+    kind = f"json_type(obj, '$.{field}')"
+    text = f"(obj->>'{field}')"
+    return (f"({kind} IS NULL OR {kind} = 'NULL' OR {kind} IN ('UBIGINT', 'BIGINT') "
+            f"OR ({kind} = 'VARCHAR' AND regexp_full_match({text}, '-?[0-9]+') "
+            f"AND try_cast({text} AS BIGINT) IS NOT NULL))")
+
+
+_MESSAGE_INTEGERS = ["codmun", "populacaoTCU2019", "casosAcumulado", "casosNovos", "obitosAcumulado",
+                     "obitosNovos"]
+
+# ``msg`` (every message with its reason), ``upd`` (usable typed updates) and
+# ``win`` (the winning update per municipality and day) over painel_mensagens.
+MESSAGE_CTE = f"""
+decoded AS (
+  SELECT *, try(decode("value")) AS txt FROM painel_mensagens
+),
+parsed AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+                 THEN txt::JSON END AS obj
+  FROM decoded
+),
+msg AS (
+  SELECT *, CASE
+    WHEN txt IS NULL THEN 'bad_encoding'
+    WHEN obj IS NULL THEN 'bad_json'
+    WHEN (obj->>'codmun') IS NULL OR (obj->>'data') IS NULL THEN 'missing_field'
+    WHEN NOT (regexp_full_match(obj->>'data', '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+              AND try_strptime(obj->>'data', '%Y-%m-%d') IS NOT NULL
+              AND {' AND '.join(_integer_ok_sql(f) for f in _MESSAGE_INTEGERS)}) THEN 'bad_value'
+  END AS reason
+  FROM parsed
+),
+upd AS (
+  SELECT obj->>'regiao' AS regiao, obj->>'estado' AS estado, obj->>'municipio' AS municipio,
+         {', '.join(f"(obj->>'{f}')::BIGINT AS {f}" for f in _MESSAGE_INTEGERS)},
+         strptime(obj->>'data', '%Y-%m-%d')::DATE AS data, "timestamp", "partition", "offset"
+  FROM msg WHERE reason IS NULL
+),
+win AS (
+  SELECT * FROM upd
+  QUALIFY row_number() OVER (PARTITION BY codmun, data
+                             ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)"""
+
+
+def with_messages(body: str) -> str:
+    """A statement over the message CTEs; a body starting with ``,`` adds more CTEs."""
+    return f"WITH {MESSAGE_CTE}\n{body}"

@@ -158,3 +158,21 @@ def run_quarantine_stream(stream: DataFrame, path: str, checkpoint: str) -> None
     query = (failing.writeStream.format("parquet").option("path", path)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+# ---------------------------------------------------------------- reference SQL
+# Whatever the batching and restarts, the final tables equal these statements.
+
+def _ingest_sql() -> dict[str, str]:
+    from boletim.plans.sql_text import with_messages
+    return {
+        "message_stream_ingest": with_messages(
+            "SELECT " + ", ".join(f'"{c}"' for c in RESULT_COLUMNS) + " FROM win"),
+        "message_quarantine": with_messages(
+            'SELECT "partition", "offset", "timestamp", "key", "value", reason FROM msg WHERE reason IS NOT NULL'),
+    }
+
+
+REFERENCE_SQL = _ingest_sql()
+MESSAGE_STREAM_INGEST_SQL = REFERENCE_SQL["message_stream_ingest"]
+MESSAGE_QUARANTINE_SQL = REFERENCE_SQL["message_quarantine"]

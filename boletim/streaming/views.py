@@ -237,3 +237,36 @@ def run_death_indicators(stream: DataFrame, targets: DeathTargets) -> None:
 
 def read_death_indicators(spark: SparkSession, targets: DeathTargets) -> DataFrame:
     return indicator_messages(spark.table(targets.day_max))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The final tables of the three views, stated over the whole topic at once.
+
+def _views_sql() -> dict[str, str]:
+    from boletim.plans.indicators import BY_NAME, _value_sql
+    from boletim.plans.sql_text import with_messages
+    out = {}
+    out["stream_latest_per_place"] = with_messages("""
+SELECT codmun, data, casosAcumulado, casosNovos, obitosAcumulado, obitosNovos, "timestamp" FROM win
+QUALIFY row_number() OVER (PARTITION BY codmun ORDER BY data DESC) = 1""")
+    out["stream_state_daily_windows"] = with_messages("""
+, ontime AS (
+  SELECT * FROM upd WHERE "timestamp" <= (data::TIMESTAMP AT TIME ZONE 'UTC') + INTERVAL 15 DAY
+  QUALIFY row_number() OVER (PARTITION BY codmun, data
+                             ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1)
+SELECT estado, data, sum(casosNovos)::BIGINT AS casos_novos, sum(obitosNovos)::BIGINT AS obitos_novos,
+       count(*)::BIGINT AS places
+FROM ontime GROUP BY estado, data""")
+    parts = []
+    for name, topic in DEATH_TOPICS.items():
+        value = f"(SELECT max({_value_sql(BY_NAME[name])}) FROM win)"
+        parts.append(f"SELECT '{topic}' AS topic, CASE WHEN {value} IS NULL THEN '{{}}' "
+                     f"ELSE '{{\"{name}\":' || {value}::VARCHAR || '}}' END AS value")
+    out["stream_death_indicators"] = with_messages("\n" + "\nUNION ALL ".join(parts))
+    return out
+
+
+REFERENCE_SQL = _views_sql()
+STREAM_LATEST_PER_PLACE_SQL = REFERENCE_SQL["stream_latest_per_place"]
+STREAM_STATE_DAILY_WINDOWS_SQL = REFERENCE_SQL["stream_state_daily_windows"]
+STREAM_DEATH_INDICATORS_SQL = REFERENCE_SQL["stream_death_indicators"]

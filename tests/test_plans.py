@@ -22,9 +22,14 @@ def test_regional_summary_aggregates_partially(spark):
     assert "partial_max" in text
 
 
-def test_series_shuffle_once_by_place(spark):
+def test_current_panel_collapses_repeats_before_the_shuffle(spark):
+    text = jobs.panel_current_revision(spark, source())._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_series_shuffle_by_place_day_then_place(spark):
     text = plan(jobs.moving_average_7d(spark, source()))
-    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Exchange hashpartitioning") == 2
     assert "hashpartitioning(grain" in text
 
 
