@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boletim.functions.rates import bounded_decimal, exact_rate
+from boletim.functions.rates import scaled_ratio
 from boletim.functions.text import nfc_trim
 from boletim.operators.relational import peak
 from boletim.operators.revisions import (
@@ -41,7 +41,7 @@ class Indicator:
         if self.denominator is None:
             return F.col(self.source).cast("bigint")
         p = precision if precision is not None else self.precision
-        return bounded_decimal(exact_rate(self.source, self.denominator, self.per), p, 1)
+        return scaled_ratio(self.source, self.denominator, self.per, p, 1)
 
 
 INDICATORS = [

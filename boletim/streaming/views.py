@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.functions.rates import bounded_decimal, exact_rate
+from boletim.functions.rates import scaled_ratio
 from boletim.plans.publish import DEATH_TOPICS
 from boletim.sinks.messages import MessageSink, publish_messages
 from boletim.sources import messages as msgs
@@ -167,8 +167,8 @@ DAY_MAX_COLUMNS = ["Obitos_Acumulados", "Obitos_Novos", "Letalidade", "Mortalida
 
 
 def _day_maxima(winners: DataFrame) -> DataFrame:
-    let = bounded_decimal(exact_rate("obitosAcumulado", "casosAcumulado", 100), 5)
-    mort = bounded_decimal(exact_rate("obitosAcumulado", "populacaoTCU2019", 100_000), 4)
+    let = scaled_ratio("obitosAcumulado", "casosAcumulado", 100, 5)
+    mort = scaled_ratio("obitosAcumulado", "populacaoTCU2019", 100_000, 4)
     return winners.groupBy("data").agg(
         F.max("obitosAcumulado").alias("Obitos_Acumulados"), F.max("obitosNovos").alias("Obitos_Novos"),
         F.max(let).alias("Letalidade"), F.max(mort).alias("Mortalidade")).select(*DAY_MAX_COLUMNS)

@@ -121,3 +121,17 @@ def test_second_write_fails_without_overwrite(spark, scratch_dir):
     assert spark.table(f"{db}.t").count() == 1
 
 
+
+
+@pytest.mark.parametrize("precision", [4, 5, 18])
+def test_fast_and_wide_rate_paths_agree(spark, precision):
+    import random
+    from boletim.functions.rates import scaled_ratio
+    rng = random.Random(precision)
+    rows = [(rng.randint(-10 ** 7, 10 ** 9), rng.choice([0, 1, 3, 7, 400, rng.randint(-10 ** 6, 10 ** 8)]))
+            for _ in range(3000)]
+    rows += [(4 * 10 ** 18, 3), (-(9 * 10 ** 18), 7), (10 ** 12, 10 ** 18 + 1), (1, 400), (-1, 400), (999995, 100)]
+    df = spark.createDataFrame(rows, "n bigint, d bigint")
+    got = df.select(scaled_ratio("n", "d", 100_000, precision).alias("f"),
+                    bounded_decimal(exact_rate("n", "d", 100_000), precision, 1).alias("w"))
+    assert got.filter(~F.col("f").eqNullSafe(F.col("w"))).count() == 0
