@@ -293,19 +293,21 @@ def partition_read(spark: SparkSession, source_dir: str, name: str | None = None
     return reports.partition_read(table, name)
 
 
-def _publish_targets(spark: SparkSession, overwrite: bool) -> publish.PublishTargets:
+def _publish_targets(spark: SparkSession) -> publish.PublishTargets:
+    """Fresh output folders; the catalog tables are replaced only if this process made them."""
     root = run_dir(spark, "publish")
+    own = publish.created_here(spark, publish.publish_tables(PUBLISH_DATABASE))
     return publish.PublishTargets(
         database=PUBLISH_DATABASE, panel_path=f"{root}/municipio", parquet_root=f"{root}/parquet",
-        messages=MessageSink.files(f"{root}/messages"), overwrite=overwrite)
+        messages=MessageSink.files(f"{root}/messages"), overwrite=own)
 
 
 def indicator_publish_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark, overwrite=True))
+    return publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark))
 
 
 def catalog_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark, overwrite=True))
+    publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark))
     return list_saved_tables(spark, PUBLISH_DATABASE)
 
 

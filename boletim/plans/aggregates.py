@@ -190,7 +190,7 @@ def approx_incidence_percentiles(panel: DataFrame, estados: DataFrame, accuracy:
                       F.col("_q")[2].alias("p99"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 def _aggregates_sql() -> dict[str, str]:
     from boletim.plans.sql_text import double_ratio_sql, with_current
@@ -268,15 +268,15 @@ FROM estados e LEFT JOIN (
     return out
 
 
-REFERENCE_SQL = _aggregates_sql()
-STATE_DAILY_TOTALS_SQL = REFERENCE_SQL["state_daily_totals"]
-REGION_DAILY_TOTALS_SQL = REFERENCE_SQL["region_daily_totals"]
-EPI_WEEK_STATE_TOTALS_SQL = REFERENCE_SQL["epi_week_state_totals"]
-WEEK_OVER_WEEK_GROWTH_SQL = REFERENCE_SQL["week_over_week_growth"]
-HEALTH_REGION_SUMMARY_SQL = REFERENCE_SQL["health_region_summary"]
-METRO_INTERIOR_COMPARISON_SQL = REFERENCE_SQL["metro_interior_comparison"]
-STATE_RANKING_LATEST_SQL = REFERENCE_SQL["state_ranking_latest"]
-TOP_PLACES_PER_STATE_LATEST_SQL = REFERENCE_SQL["top_places_per_state_latest"]
-STATE_RECONCILIATION_SQL = REFERENCE_SQL["state_reconciliation"]
-NATIONAL_RECONCILIATION_SQL = REFERENCE_SQL["national_reconciliation"]
-REGISTER_POPULATION_CHECK_SQL = REFERENCE_SQL["register_population_check"]
+SQL_STATEMENTS = _aggregates_sql()
+STATE_DAILY_TOTALS_SQL = SQL_STATEMENTS["state_daily_totals"]
+REGION_DAILY_TOTALS_SQL = SQL_STATEMENTS["region_daily_totals"]
+EPI_WEEK_STATE_TOTALS_SQL = SQL_STATEMENTS["epi_week_state_totals"]
+WEEK_OVER_WEEK_GROWTH_SQL = SQL_STATEMENTS["week_over_week_growth"]
+HEALTH_REGION_SUMMARY_SQL = SQL_STATEMENTS["health_region_summary"]
+METRO_INTERIOR_COMPARISON_SQL = SQL_STATEMENTS["metro_interior_comparison"]
+STATE_RANKING_LATEST_SQL = SQL_STATEMENTS["state_ranking_latest"]
+TOP_PLACES_PER_STATE_LATEST_SQL = SQL_STATEMENTS["top_places_per_state_latest"]
+STATE_RECONCILIATION_SQL = SQL_STATEMENTS["state_reconciliation"]
+NATIONAL_RECONCILIATION_SQL = SQL_STATEMENTS["national_reconciliation"]
+REGISTER_POPULATION_CHECK_SQL = SQL_STATEMENTS["register_population_check"]

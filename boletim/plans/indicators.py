@@ -169,7 +169,7 @@ def national_daily_dashboard(panel: DataFrame) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 def _value_sql(ind: Indicator, precision: int | None = None) -> str:
     from boletim.plans.sql_text import rate_sql

@@ -95,6 +95,21 @@ class PublishTargets:
     extra: dict[str, str] = field(default_factory=dict)
 
 
+# Tables this process created, so a rerun replaces only its own outputs.
+_CREATED_TABLES: set[str] = set()
+
+
+def created_here(spark: SparkSession, tables: list[str]) -> bool:
+    """True when every existing table among ``tables`` was created by this process."""
+    existing = [t for t in tables if spark.catalog.tableExists(t)]
+    return all(t.lower() in _CREATED_TABLES for t in existing)
+
+
+def publish_tables(database: str) -> list[str]:
+    """Catalog tables a publish run writes in ``database``."""
+    return [f"{database}.municipio"] + [f"{database}.{t}" for t in RECOVERY_TABLES.values()]
+
+
 def run_pipeline(panel: DataFrame, targets: PublishTargets) -> DataFrame:
     """Store the panel, publish the three indicator groups and return the regional summary.
 
@@ -109,6 +124,7 @@ def run_pipeline(panel: DataFrame, targets: PublishTargets) -> DataFrame:
     save_recovery_tables(headline, targets.database, mode)
     save_case_folders(headline, targets.parquet_root, mode)
     publish_messages(death_messages(headline), targets.messages, mode)
+    _CREATED_TABLES.update(t.lower() for t in publish_tables(targets.database))
     return regional_summary(stored)
 
 
@@ -120,7 +136,7 @@ def search_index_export(panel: DataFrame, path: str, index: str = "regional_summ
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 def _publish_sql() -> dict[str, str]:
     from boletim.plans.indicators import BY_NAME, _value_sql
@@ -156,10 +172,10 @@ FROM ({REGIONAL_SUMMARY_SQL})"""
     return out
 
 
-REFERENCE_SQL = _publish_sql()
-INDICATOR_PUBLISH_RUN_SQL = REFERENCE_SQL["indicator_publish_run"]
-CATALOG_AUDIT_SQL = REFERENCE_SQL["catalog_audit"]
-RECOVERY_TABLES_SAVE_SQL = REFERENCE_SQL["recovery_tables_save"]
-CASE_INDICATORS_PARQUET_SQL = REFERENCE_SQL["case_indicators_parquet"]
-DEATH_INDICATOR_MESSAGES_SQL = REFERENCE_SQL["death_indicator_messages"]
-SEARCH_INDEX_EXPORT_SQL = REFERENCE_SQL["search_index_export"]
+SQL_STATEMENTS = _publish_sql()
+INDICATOR_PUBLISH_RUN_SQL = SQL_STATEMENTS["indicator_publish_run"]
+CATALOG_AUDIT_SQL = SQL_STATEMENTS["catalog_audit"]
+RECOVERY_TABLES_SAVE_SQL = SQL_STATEMENTS["recovery_tables_save"]
+CASE_INDICATORS_PARQUET_SQL = SQL_STATEMENTS["case_indicators_parquet"]
+DEATH_INDICATOR_MESSAGES_SQL = SQL_STATEMENTS["death_indicator_messages"]
+SEARCH_INDEX_EXPORT_SQL = SQL_STATEMENTS["search_index_export"]

@@ -97,7 +97,7 @@ def partition_read(table: DataFrame, name: str | None) -> DataFrame:
     return rows.select(*PARTITION_READ_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 def _reports_sql() -> dict[str, str]:
     from boletim.plans.sql_text import GRAIN_SQL, rate_sql, report_date_sql
@@ -157,14 +157,14 @@ FROM painel WHERE municipio = (SELECT name FROM first)"""
     return out
 
 
-REFERENCE_SQL = _reports_sql()
-REGIONAL_SUMMARY_SQL = REFERENCE_SQL["regional_summary"]
-STATE_GROUP_MAX_SQL = REFERENCE_SQL["state_group_max"]
-DATE_NORMALIZATION_SQL = REFERENCE_SQL["date_normalization"]
-PER_ROW_RATES_SQL = REFERENCE_SQL["per_row_rates"]
-PANEL_SORTED_SQL = REFERENCE_SQL["panel_sorted"]
-PANEL_PREVIEW_SQL = REFERENCE_SQL["panel_preview"]
-TOP_K_INCIDENCE_PLACES_SQL = REFERENCE_SQL["top_k_incidence_places"]
-PANEL_PARTITIONED_STORE_SQL = REFERENCE_SQL["panel_partitioned_store"]
-PANEL_CSV_TABLE_STORE_SQL = REFERENCE_SQL["panel_csv_table_store"]
-PARTITION_READ_SQL = REFERENCE_SQL["partition_read"]
+SQL_STATEMENTS = _reports_sql()
+REGIONAL_SUMMARY_SQL = SQL_STATEMENTS["regional_summary"]
+STATE_GROUP_MAX_SQL = SQL_STATEMENTS["state_group_max"]
+DATE_NORMALIZATION_SQL = SQL_STATEMENTS["date_normalization"]
+PER_ROW_RATES_SQL = SQL_STATEMENTS["per_row_rates"]
+PANEL_SORTED_SQL = SQL_STATEMENTS["panel_sorted"]
+PANEL_PREVIEW_SQL = SQL_STATEMENTS["panel_preview"]
+TOP_K_INCIDENCE_PLACES_SQL = SQL_STATEMENTS["top_k_incidence_places"]
+PANEL_PARTITIONED_STORE_SQL = SQL_STATEMENTS["panel_partitioned_store"]
+PANEL_CSV_TABLE_STORE_SQL = SQL_STATEMENTS["panel_csv_table_store"]
+PARTITION_READ_SQL = SQL_STATEMENTS["partition_read"]

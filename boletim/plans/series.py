@@ -249,7 +249,7 @@ def reporting_anomaly_detection(panel: DataFrame, baseline_days: int = 28, z: fl
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 def _series_sql() -> dict[str, str]:
     from boletim.plans.sql_text import with_current
@@ -306,11 +306,11 @@ WHERE expected IS NOT NULL AND actual IS NOT NULL AND expected <> actual""")
     return out
 
 
-REFERENCE_SQL = _series_sql()
-PANEL_CURRENT_REVISION_SQL = REFERENCE_SQL["panel_current_revision"]
-PEAK_DAY_PER_PLACE_SQL = REFERENCE_SQL["peak_day_per_place"]
-FIRST_REPORT_PER_PLACE_SQL = REFERENCE_SQL["first_report_per_place"]
-PANEL_GAP_FILL_SQL = REFERENCE_SQL["panel_gap_fill"]
-MOVING_AVERAGE_7D_SQL = REFERENCE_SQL["moving_average_7d"]
-CUMULATIVE_DECREASE_REPORT_SQL = REFERENCE_SQL["cumulative_decrease_report"]
-CUMULATIVE_CONSISTENCY_SQL = REFERENCE_SQL["cumulative_consistency"]
+SQL_STATEMENTS = _series_sql()
+PANEL_CURRENT_REVISION_SQL = SQL_STATEMENTS["panel_current_revision"]
+PEAK_DAY_PER_PLACE_SQL = SQL_STATEMENTS["peak_day_per_place"]
+FIRST_REPORT_PER_PLACE_SQL = SQL_STATEMENTS["first_report_per_place"]
+PANEL_GAP_FILL_SQL = SQL_STATEMENTS["panel_gap_fill"]
+MOVING_AVERAGE_7D_SQL = SQL_STATEMENTS["moving_average_7d"]
+CUMULATIVE_DECREASE_REPORT_SQL = SQL_STATEMENTS["cumulative_decrease_report"]
+CUMULATIVE_CONSISTENCY_SQL = SQL_STATEMENTS["cumulative_consistency"]

@@ -1,4 +1,4 @@
-"""SQL text shared by the reference statements that state, in plain SQL over
+"""SQL text shared by the plain-SQL statements that state, in plain SQL over
 the staged tables, what several queries return.  Tests run these statements
 in an independent SQL engine (DuckDB) and compare them with the Spark jobs.
 """

@@ -40,3 +40,11 @@ def publish_messages(messages: DataFrame, sink: MessageSink, mode: str = "errori
 def read_messages(spark: SparkSession, sink: MessageSink) -> DataFrame:
     """Messages stored by a file sink, as ``topic, key, value``."""
     return spark.read.parquet(sink.path).select("topic", "key", "value")
+
+
+def publish_kafka(df: DataFrame, topic: str, servers: str) -> None:
+    """Send each row of ``df`` as one keyless JSON message to ``topic`` on a Kafka cluster."""
+    from pyspark.sql import functions as F
+    from boletim.functions.json import json_row
+    frame = json_row(df).select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), "value")
+    publish_messages(frame, MessageSink.kafka(servers))

@@ -160,7 +160,7 @@ def run_quarantine_stream(stream: DataFrame, path: str, checkpoint: str) -> None
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 # Whatever the batching and restarts, the final tables equal these statements.
 
 def _ingest_sql() -> dict[str, str]:
@@ -173,6 +173,6 @@ def _ingest_sql() -> dict[str, str]:
     }
 
 
-REFERENCE_SQL = _ingest_sql()
-MESSAGE_STREAM_INGEST_SQL = REFERENCE_SQL["message_stream_ingest"]
-MESSAGE_QUARANTINE_SQL = REFERENCE_SQL["message_quarantine"]
+SQL_STATEMENTS = _ingest_sql()
+MESSAGE_STREAM_INGEST_SQL = SQL_STATEMENTS["message_stream_ingest"]
+MESSAGE_QUARANTINE_SQL = SQL_STATEMENTS["message_quarantine"]

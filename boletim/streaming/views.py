@@ -239,7 +239,7 @@ def read_death_indicators(spark: SparkSession, targets: DeathTargets) -> DataFra
     return indicator_messages(spark.table(targets.day_max))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 # The final tables of the three views, stated over the whole topic at once.
 
 def _views_sql() -> dict[str, str]:
@@ -266,7 +266,7 @@ FROM ontime GROUP BY estado, data""")
     return out
 
 
-REFERENCE_SQL = _views_sql()
-STREAM_LATEST_PER_PLACE_SQL = REFERENCE_SQL["stream_latest_per_place"]
-STREAM_STATE_DAILY_WINDOWS_SQL = REFERENCE_SQL["stream_state_daily_windows"]
-STREAM_DEATH_INDICATORS_SQL = REFERENCE_SQL["stream_death_indicators"]
+SQL_STATEMENTS = _views_sql()
+STREAM_LATEST_PER_PLACE_SQL = SQL_STATEMENTS["stream_latest_per_place"]
+STREAM_STATE_DAILY_WINDOWS_SQL = SQL_STATEMENTS["stream_state_daily_windows"]
+STREAM_DEATH_INDICATORS_SQL = SQL_STATEMENTS["stream_death_indicators"]
