@@ -79,6 +79,14 @@ def national_daily_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.national_daily_dashboard(_panel(spark, source_dir))
 
 
+def state_daily_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return indicators.state_daily_dashboard(_panel(spark, source_dir))
+
+
+def reporting_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aggregates.reporting_completeness(_panel(spark, source_dir), _municipios(spark, source_dir))
+
+
 def regional_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.regional_summary(_panel(spark, source_dir))
 

@@ -30,6 +30,26 @@ def state_daily_totals(panel: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("places"))
 
 
+def reporting_completeness(panel: DataFrame, municipios: DataFrame) -> DataFrame:
+    """Per state and date, how many register municipalities sent a current report.
+
+    ``registered`` counts the state's municipalities in the register;
+    ``reporting`` counts distinct register municipalities of that state with
+    a current report on the date; ``share`` is their ratio.  Both sides are
+    aggregated per state before they meet, so the join is between small
+    frames.
+    """
+    register = municipios.select("codmun", F.col("estado").alias("reg_estado"))
+    registered = register.groupBy("reg_estado").agg(F.count(F.lit(1)).alias("registered"))
+    reports = (municipal(current_panel(panel)).select("codmun", "data")
+               .join(register, "codmun", "inner")
+               .groupBy(F.col("reg_estado").alias("estado"), "data")
+               .agg(F.count(F.lit(1)).alias("reporting")))   # one current row per place and day
+    joined = reports.join(registered, F.col("estado") == F.col("reg_estado"), "inner")
+    return joined.select("estado", "data", "reporting", "registered",
+                         (F.col("reporting") / F.col("registered")).alias("share"))
+
+
 def region_daily_totals(panel: DataFrame, estados: DataFrame) -> DataFrame:
     """Per region and date, new cases and deaths of current municipal reports.
 
@@ -265,6 +285,13 @@ FROM estados e LEFT JOIN (
   SELECT estado, count(*) AS places, sum(populacaoTCU2019)::BIGINT AS municipal_pop,
          count(*) FILTER (WHERE populacaoTCU2019 IS NULL) AS unknown
   FROM municipios GROUP BY estado) m ON e.estado = m.estado"""
+    out["reporting_completeness"] = with_current("""
+, reg AS (SELECT estado, count(*) AS registered FROM municipios GROUP BY estado),
+rep AS (SELECT m.estado, c.data, count(DISTINCT c.codmun) AS reporting
+        FROM cur c JOIN municipios m ON c.codmun = m.codmun WHERE c.codmun IS NOT NULL GROUP BY m.estado, c.data)
+SELECT rep.estado, rep.data, rep.reporting::BIGINT AS reporting, reg.registered::BIGINT AS registered,
+       rep.reporting::DOUBLE / reg.registered::DOUBLE AS share
+FROM rep JOIN reg ON rep.estado = reg.estado""")
     return out
 
 
@@ -280,3 +307,4 @@ TOP_PLACES_PER_STATE_LATEST_SQL = SQL_STATEMENTS["top_places_per_state_latest"]
 STATE_RECONCILIATION_SQL = SQL_STATEMENTS["state_reconciliation"]
 NATIONAL_RECONCILIATION_SQL = SQL_STATEMENTS["national_reconciliation"]
 REGISTER_POPULATION_CHECK_SQL = SQL_STATEMENTS["register_population_check"]
+REPORTING_COMPLETENESS_SQL = SQL_STATEMENTS["reporting_completeness"]

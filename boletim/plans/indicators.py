@@ -162,6 +162,12 @@ def latest_snapshot_by_place(panel: DataFrame) -> DataFrame:
     )
 
 
+def state_daily_dashboard(panel: DataFrame) -> DataFrame:
+    """The nine indicators of every current state row, per state and reported date."""
+    states = current_panel(panel).filter(F.col("grain") == "estado")
+    return states.select(*snapshot_columns([F.col("estado"), F.col("data")]))
+
+
 def national_daily_dashboard(panel: DataFrame) -> DataFrame:
     """The nine indicators of the current national row on every reported date."""
     national = current_panel(panel).filter(is_national())
@@ -241,3 +247,12 @@ WHERE codmun IS NULL AND estado IS NULL AND trim(regiao) = 'Nacional'""")
 
 
 NATIONAL_DAILY_DASHBOARD_SQL = _national_daily_sql()
+
+
+def _state_daily_sql() -> str:
+    from boletim.plans.sql_text import with_current
+    return with_current(f"""
+SELECT estado, data, {_snapshot_sql_cols()} FROM cur WHERE codmun IS NULL AND estado IS NOT NULL""")
+
+
+STATE_DAILY_DASHBOARD_SQL = _state_daily_sql()

@@ -109,3 +109,44 @@ win AS (
 def with_messages(body: str) -> str:
     """A statement over the message CTEs; a body starting with ``,`` adds more CTEs."""
     return f"WITH {MESSAGE_CTE}\n{body}"
+
+
+_EXTRACT_HEADER = ("regiao;estado;municipio;coduf;codmun;codRegiaoSaude;nomeRegiaoSaude;data;semanaEpi;"
+                   "populacaoTCU2019;casosAcumulado;casosNovos;obitosAcumulado;obitosNovos;Recuperadosnovos;"
+                   "emAcompanhamentoNovos;interior_metropolitana")
+
+# A ';' separates fields unless an odd number of double quotes follows it on the line.
+_SPLIT_SQL = """CASE WHEN contains(line, '"') THEN
+      list_transform(string_split(array_to_string(list_transform(string_split(line, '"'),
+          lambda s, i: CASE WHEN (len(string_split(line, '"')) - i) % 2 = 1 THEN replace(s, ';', chr(1)) ELSE s END),
+        '"'), ';'), lambda f: replace(f, chr(1), ';'))
+    ELSE string_split(line, ';') END"""
+
+_FIELD_SQL = """list_transform(raw_fields, lambda f: nullif(
+      CASE WHEN starts_with(trim(f), '"') AND ends_with(trim(f), '"') AND length(trim(f)) >= 2
+           THEN replace(substr(trim(f), 2, length(trim(f)) - 2), '""', '"') ELSE trim(f) END, ''))"""
+
+# ``xlines`` (every data line with its fields and its file's header verdict).
+EXTRACT_LINES_CTE = f"""
+cleaned AS (
+  SELECT arquivo, linha, texto,
+         regexp_replace(regexp_replace(texto, '^\\x{{FEFF}}', ''), '\\r$', '') AS line
+  FROM painel_linhas
+),
+heads AS (SELECT arquivo, line = '{_EXTRACT_HEADER}' AS header_ok FROM cleaned WHERE linha = 1),
+split AS (
+  SELECT c.*, coalesce(h.header_ok, false) AS header_ok, {_SPLIT_SQL} AS raw_fields
+  FROM cleaned c LEFT JOIN heads h ON c.arquivo = h.arquivo
+  WHERE c.linha > 1 AND c.line <> ''
+),
+xlines AS (SELECT *, {_FIELD_SQL} AS fields FROM split)"""
+
+
+def integer_ok_sql(value: str, kind: str) -> str:
+    return (f"({value} IS NULL OR (regexp_full_match({value}, '[+-]?[0-9]+') "
+            f"AND try_cast({value} AS {kind}) IS NOT NULL))")
+
+
+def with_extract_lines(body: str) -> str:
+    """A statement over the raw-line CTEs; a body starting with ``,`` adds more CTEs."""
+    return f"WITH {EXTRACT_LINES_CTE}\n{body}"
