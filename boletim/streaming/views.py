@@ -36,6 +36,8 @@ LATEST_FIELDS = ["data", "timestamp", "partition", "offset", "casosAcumulado", "
                  "obitosAcumulado", "obitosNovos"]
 LATEST_COLUMNS = ["codmun", "data", "casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos",
                   "timestamp", "partition", "offset", "bucket"]
+
+
 def latest_order() -> list[Column]:
     """Greatest report day first, then the winning message of that day."""
     return [F.col("data").desc(), F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
@@ -54,6 +56,7 @@ def latest_state(stream: DataFrame, buckets: int = 64) -> DataFrame:
 
 
 def run_latest_per_place(stream: DataFrame, table: str, path: str, checkpoint: str) -> None:
+    """Keep ``table`` (at ``path``) equal to each municipality's latest report, to the end of the input."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         staging = run_dir(batch.sparkSession, f"latest-{batch_id}")
         merge_partitioned(batch.select(*LATEST_COLUMNS), table, path, ["codmun"], LATEST_COLUMNS, staging,
@@ -64,6 +67,7 @@ def run_latest_per_place(stream: DataFrame, table: str, path: str, checkpoint: s
 
 
 def read_latest_per_place(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained table: one row per municipality."""
     return spark.table(table).select("codmun", "data", "casosAcumulado", "casosNovos", "obitosAcumulado",
                                      "obitosNovos", "timestamp")
 
@@ -113,6 +117,7 @@ def _daily_totals(winners: DataFrame) -> DataFrame:
 
 
 def state_window_batch(targets: WindowTargets):
+    """The ``foreachBatch`` body of the daily state windows."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = on_time(msgs.valid_updates(msgs.classify_messages(batch)))
@@ -152,12 +157,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_state_daily_windows(stream: DataFrame, targets: WindowTargets, checkpoint: str) -> None:
+    """Maintain the daily state windows to the end of the available input."""
     query = (stream.writeStream.foreachBatch(state_window_batch(targets))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_state_daily_windows(spark: SparkSession, targets: WindowTargets) -> DataFrame:
+    """Every window so far; the ones already final are also in ``targets.final``."""
     return spark.table(targets.totals).select("estado", "data", "casos_novos", "obitos_novos", "places")
 
 
@@ -200,6 +207,7 @@ class DeathTargets:
 
 
 def death_indicator_hook(targets: DeathTargets):
+    """Per batch: refresh touched days' maxima and publish the indicators that changed."""
     def after(updates: DataFrame, changed: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         winners = spark.table(targets.stream.panel_table).join(changed, "data", "left_semi")
@@ -232,10 +240,12 @@ def death_indicator_hook(targets: DeathTargets):
 
 
 def run_death_indicators(stream: DataFrame, targets: DeathTargets) -> None:
+    """Ingest the stream and keep the death-group indicators current."""
     run_ingest(stream, targets.stream, name="death-indicators", after=death_indicator_hook(targets))
 
 
 def read_death_indicators(spark: SparkSession, targets: DeathTargets) -> DataFrame:
+    """The current value of each death-group indicator as its message."""
     return indicator_messages(spark.table(targets.day_max))
 
 

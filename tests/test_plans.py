@@ -49,3 +49,18 @@ def test_partition_read_prunes_partitions(spark):
     text = plan(df)
     assert "PartitionFilters: [isnotnull(municipio" in text
     assert df.count() > 0
+
+
+def test_merge_reads_only_touched_days(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from boletim.operators.revisions import current_panel
+    from boletim.plans import loads
+    from boletim.sources.tables import read_table
+    from boletim.storage import fresh_database
+    panel = read_table(spark, source(), "painel")
+    table = f"{fresh_database('plan')}.atual"
+    loads.upsert_current(panel.filter(~F.col("arquivo").startswith("painel_retificacao_")), table,
+                         f"{scratch_dir}/atual")
+    incoming = current_panel(panel.filter(F.col("arquivo").startswith("painel_retificacao_")))
+    touched = spark.table(table).join(incoming.select("data").distinct(), "data", "left_semi")
+    assert "dynamicpruning" in plan(touched)

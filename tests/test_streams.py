@@ -127,6 +127,12 @@ def test_state_windows_match_batch(spark, split_topic, tmp_path):
     assert len(got) == len(want)
     assert got["places"].sum() == want["places"].sum()
     assert got["casos_novos"].sum() == want["casos_novos"].sum()
+    final = spark.read.parquet(targets.final).toPandas()
+    assert not final.duplicated(["estado", "data"]).any()
+    horizon = ts.max()
+    days = pd.to_datetime(final["data"]).dt.tz_localize("UTC")
+    assert (days + pd.Timedelta(days=15) < horizon).all()
+    assert len(final) > 0
 
 
 def test_death_indicators_match_batch(spark, split_topic, tmp_path):
