@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boletim.sources import messages as msgs
-from boletim.storage import run_dir
+from boletim.storage import shared_dir
 
 def winner_order() -> list[Column]:
     """Latest producer timestamp first, then the greater partition, then the greater offset."""
@@ -47,15 +47,15 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
 
 
 def merge_partitioned(batch: DataFrame, table: str, path: str, keys: list[str], columns: list[str],
-                      staging: str, partition: str = "data", order: list[Column] | None = None) -> DataFrame:
+                      partition: str = "data", order: list[Column] | None = None) -> DataFrame:
     """Merge the best row per key into a partitioned table; return the partitions that changed.
 
     ``columns`` lists the stored columns with ``partition`` last and ``order``
     ranks rows (default: latest timestamp, partition, offset).  Only the
     partitions the batch touches are read and rewritten.  Ties keep the
     stored row, so merging the same rows twice leaves the table unchanged.
-    The merged partitions are staged first, so the table is never read and
-    overwritten by the same job.
+    The merged partitions are checkpointed to the shared folder first, so the
+    table is never read and overwritten by the same job.
     """
     spark = batch.sparkSession
     order = order or winner_order()
@@ -63,9 +63,9 @@ def merge_partitioned(batch: DataFrame, table: str, path: str, keys: list[str],
     if not spark.catalog.tableExists(table):
         if "." in table:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
-        incoming.write.mode("errorifexists").partitionBy(partition).parquet(staging)
-        first = spark.read.schema(incoming.schema).parquet(staging).select(*columns)
-        first.write.partitionBy(partition).option("path", path).saveAsTable(table)
+        shared_dir(spark)
+        first = incoming.checkpoint(eager=True)
+        first.hint("rebalance", partition).write.partitionBy(partition).option("path", path).saveAsTable(table)
         return first.select(partition).distinct()
     stored = spark.table(table).select(*columns)
     touched = incoming.select(partition).distinct()
@@ -73,11 +73,10 @@ def merge_partitioned(batch: DataFrame, table: str, path: str, keys: list[str],
             .unionByName(incoming.withColumn("_src", F.lit(1))))
     merged = pick_winners(both, keys, order + [F.col("_src").asc()])
     changed = merged.filter(F.col("_src") == 1).select(partition).distinct()
-    rewrite = merged.join(changed, partition, "left_semi").select(*columns)
-    rewrite.write.mode("errorifexists").partitionBy(partition).parquet(staging)
-    staged = spark.read.schema(rewrite.schema).parquet(staging).select(*columns)
+    shared_dir(spark)
+    staged = merged.join(changed, partition, "left_semi").select(*columns).checkpoint(eager=True)
     if not staged.isEmpty():
-        overwrite_partitions(staged, table)
+        overwrite_partitions(staged.hint("rebalance", partition), table)
     return staged.select(partition).distinct()
 
 
@@ -102,9 +101,6 @@ class StreamTargets:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    def staging(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/_staging/{name}/batch={batch_id}"
-
 
 BatchHook = Callable[[DataFrame, DataFrame, int], None]
 
@@ -121,9 +117,8 @@ def ingest_batch(targets: StreamTargets, after: BatchHook | None = None) -> Call
             (msgs.quarantine_view(classified).write.mode("overwrite")
              .parquet(f"{targets.quarantine_path}/batch={batch_id}"))
             updates = msgs.valid_updates(classified)
-            staging = run_dir(batch.sparkSession, f"staging-{batch_id}")
             changed = merge_partitioned(updates, targets.panel_table, targets.panel_path,
-                                        ["codmun", "data"], UPDATE_COLUMNS, staging)
+                                        ["codmun", "data"], UPDATE_COLUMNS)
             if after is not None:
                 after(updates, changed, batch_id)
         finally:

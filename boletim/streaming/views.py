@@ -25,7 +25,7 @@ from boletim.functions.rates import scaled_ratio
 from boletim.plans.publish import DEATH_TOPICS
 from boletim.sinks.messages import MessageSink, publish_messages
 from boletim.sources import messages as msgs
-from boletim.storage import run_dir
+from boletim.storage import shared_dir
 from boletim.streaming.ingest import (
     UPDATE_COLUMNS, StreamTargets, merge_partitioned, overwrite_partitions, run_ingest,
 )
@@ -58,8 +58,7 @@ def latest_state(stream: DataFrame, buckets: int = 64) -> DataFrame:
 def run_latest_per_place(stream: DataFrame, table: str, path: str, checkpoint: str) -> None:
     """Keep ``table`` (at ``path``) equal to each municipality's latest report, to the end of the input."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        staging = run_dir(batch.sparkSession, f"latest-{batch_id}")
-        merge_partitioned(batch.select(*LATEST_COLUMNS), table, path, ["codmun"], LATEST_COLUMNS, staging,
+        merge_partitioned(batch.select(*LATEST_COLUMNS), table, path, ["codmun"], LATEST_COLUMNS,
                           partition="bucket", order=latest_order())
     query = (latest_state(stream).writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -120,19 +119,16 @@ def state_window_batch(targets: WindowTargets):
     """The ``foreachBatch`` body of the daily state windows."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        shared_dir(spark)
         updates = on_time(msgs.valid_updates(msgs.classify_messages(batch)))
         changed = merge_partitioned(updates, targets.winners, f"{targets.root}/vencedores", ["codmun", "data"],
-                                    UPDATE_COLUMNS, run_dir(spark, f"windows-{batch_id}"))
+                                    UPDATE_COLUMNS)
         touched = spark.table(targets.winners).join(changed, "data", "left_semi")
-        totals = _daily_totals(touched)
-        staged = run_dir(spark, f"totals-{batch_id}")
-        totals.write.partitionBy("data").parquet(staged)
-        staged_totals = spark.read.schema(totals.schema).parquet(staged).select(*WINDOW_COLUMNS)
+        totals = _daily_totals(touched).checkpoint(eager=True)
         if not spark.catalog.tableExists(targets.totals):
-            staged_totals.write.partitionBy("data").option("path", f"{targets.root}/totais").saveAsTable(
-                targets.totals)
-        elif not staged_totals.isEmpty():
-            overwrite_partitions(staged_totals, targets.totals)
+            totals.write.partitionBy("data").option("path", f"{targets.root}/totais").saveAsTable(targets.totals)
+        elif not totals.isEmpty():
+            overwrite_partitions(totals, targets.totals)
         # the window of a day is final once the stream has seen a stamp 15 days past it
         seen = batch.agg(F.max("timestamp").alias("max_ts"))
         seen.write.mode("overwrite").parquet(f"{targets.progress}/batch={batch_id}")
@@ -210,11 +206,9 @@ def death_indicator_hook(targets: DeathTargets):
     """Per batch: refresh touched days' maxima and publish the indicators that changed."""
     def after(updates: DataFrame, changed: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
+        shared_dir(spark)
         winners = spark.table(targets.stream.panel_table).join(changed, "data", "left_semi")
-        staged = run_dir(spark, f"deaths-{batch_id}")
-        _day_maxima(winners).write.partitionBy("data").parquet(staged)  # one row per touched day
-        day_maxima = _day_maxima(winners)
-        maxima = spark.read.schema(day_maxima.schema).parquet(staged).select(*DAY_MAX_COLUMNS)
+        maxima = _day_maxima(winners).checkpoint(eager=True)   # one row per touched day
         if not spark.catalog.tableExists(targets.day_max):
             maxima.write.partitionBy("data").option("path", f"{targets.stream.root}/maximos").saveAsTable(
                 targets.day_max)
@@ -230,9 +224,7 @@ def death_indicator_hook(targets: DeathTargets):
                 F.col("_last").isNull() | (F.col("_last") != F.col("value"))).select("topic", "value")
         else:
             changed_msgs = current
-        staged_msgs = run_dir(spark, f"death-messages-{batch_id}")
-        changed_msgs.write.parquet(staged_msgs)
-        out = spark.read.schema(changed_msgs.schema).parquet(staged_msgs)
+        out = changed_msgs.checkpoint(eager=True)
         publish_messages(out.select("topic", F.lit(None).cast("binary").alias("key"), "value"),
                          MessageSink.files(f"{targets.outbox}/batch={batch_id}"), mode="overwrite")
         out.write.mode("overwrite").parquet(f"{targets.published}/batch={batch_id}")
