@@ -26,9 +26,7 @@ from boletim.plans.publish import DEATH_TOPICS
 from boletim.sinks.messages import MessageSink, publish_messages
 from boletim.sources import messages as msgs
 from boletim.storage import shared_dir
-from boletim.streaming.ingest import (
-    UPDATE_COLUMNS, StreamTargets, merge_partitioned, overwrite_partitions, run_ingest,
-)
+from boletim.streaming.ingest import UPDATE_COLUMNS, StreamTargets, merge_partitioned, run_ingest
 
 # ------------------------------------------------------------ latest report per municipality
 
@@ -124,11 +122,7 @@ def state_window_batch(targets: WindowTargets):
         changed = merge_partitioned(updates, targets.winners, f"{targets.root}/vencedores", ["codmun", "data"],
                                     UPDATE_COLUMNS)
         touched = spark.table(targets.winners).join(changed, "data", "left_semi")
-        totals = _daily_totals(touched).checkpoint(eager=True)
-        if not spark.catalog.tableExists(targets.totals):
-            totals.write.partitionBy("data").option("path", f"{targets.root}/totais").saveAsTable(targets.totals)
-        elif not totals.isEmpty():
-            overwrite_partitions(totals, targets.totals)
+        refresh_bounded_table(_daily_totals(touched), targets.totals, f"{targets.root}/totais", "data")
         # the window of a day is final once the stream has seen a stamp 15 days past it
         seen = batch.agg(F.max("timestamp").alias("max_ts"))
         seen.write.mode("overwrite").parquet(f"{targets.progress}/batch={batch_id}")
@@ -145,6 +139,24 @@ def state_window_batch(targets: WindowTargets):
     return run
 
 
+def refresh_bounded_table(fresh: DataFrame, table: str, path: str, key: str) -> None:
+    """Replace the rows of the keys in ``fresh`` in a table whose size is bounded by design.
+
+    The per-state-and-day totals and the per-day maxima hold at most one row
+    per state and day, whatever the data volume, so rewriting them whole is
+    cheaper than keeping one directory per day.  The new content is
+    checkpointed before the table is replaced.
+    """
+    spark = fresh.sparkSession
+    if spark.catalog.tableExists(table):
+        kept = spark.table(table).join(fresh.select(key).distinct(), key, "left_anti")
+        content = kept.unionByName(fresh.select(*spark.table(table).columns))
+    else:
+        content = fresh
+    content = content.checkpoint(eager=True)
+    content.coalesce(1).write.mode("overwrite").option("path", path).saveAsTable(table)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -208,14 +220,7 @@ def death_indicator_hook(targets: DeathTargets):
         spark = updates.sparkSession
         shared_dir(spark)
         winners = spark.table(targets.stream.panel_table).join(changed, "data", "left_semi")
-        maxima = _day_maxima(winners).checkpoint(eager=True)   # one row per touched day
-        if not spark.catalog.tableExists(targets.day_max):
-            maxima.write.partitionBy("data").option("path", f"{targets.stream.root}/maximos").saveAsTable(
-                targets.day_max)
-        elif not maxima.isEmpty():
-            overwrite_partitions(maxima, targets.day_max)
-        if not spark.catalog.tableExists(targets.day_max):
-            return
+        refresh_bounded_table(_day_maxima(winners), targets.day_max, f"{targets.stream.root}/maximos", "data")
         current = indicator_messages(spark.table(targets.day_max))
         if _exists(spark, targets.published):
             last = spark.read.parquet(targets.published)
