@@ -32,8 +32,7 @@ def test_regional_summary_is_in_region_order(spark):
 
 def test_preview_and_top_k_positions(spark):
     preview = jobs.panel_preview(spark, f"{data_root()}/odd").collect()
-    assert [r.position for r in preview] == list(range(1, len(preview) + 1)) or \
-        sorted(r.position for r in preview) == list(range(1, len(preview) + 1))
+    assert sorted(r.position for r in preview) == list(range(1, len(preview) + 1))
     top = jobs.top_k_incidence_places(spark, f"{data_root()}/odd").collect()
     ranked = sorted(top, key=lambda r: r["rank"])
     values = [r.incidencia for r in ranked]
