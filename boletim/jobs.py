@@ -19,7 +19,7 @@ from boletim.sinks.tables import storage_audit as audit_storage
 from boletim.sources.tables import read_table
 from boletim.storage import fresh_database, run_dir
 
-# Database of the publish job, as the original dashboard job named it.
+# Database the publish job writes its catalog tables to.
 PUBLISH_DATABASE = "covidbr"
 
 

@@ -4,7 +4,7 @@ Each indicator is defined once, as a record of output name, per-row
 expression and group, and that record drives the single-indicator queries,
 the one-row headline, the latest snapshots and the publish job.
 
-Peaks follow the original dashboard: each indicator is the largest value
+Peaks follow the dashboard's definition: each indicator is the largest value
 reached by any place on any date, over every grain and every row (repeats
 included), not a value of the last date.  Rates are exact and rounded half
 away from zero to one decimal; the dashboard's ``decimal(5,1)`` and

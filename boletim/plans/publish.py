@@ -22,7 +22,7 @@ from boletim.sinks.tables import write_managed_table, write_partitioned_table
 from boletim.schema import PANEL_COLUMNS
 from boletim.storage import shared_dir
 
-# Topic of each death-group indicator (the first name keeps the original job's spelling).
+# Topic of each death-group indicator, spelled as the consumers subscribe to them ("obtidos" included).
 DEATH_TOPICS = {
     "Obitos_Acumulados": "topic-obtidos_acumulados",
     "Obitos_Novos": "topic-obitos_novos",
