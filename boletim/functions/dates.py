@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
 
 
+def iso_day(text: Column) -> Column:
+    """The day of a text that starts with ``yyyy-MM-dd``; NULL for a day that does not exist.
+
+    Year 0000 has no calendar day, so it is rejected like month 00 or 30 February.
+    """
+    return F.when(F.substring(text, 1, 4) != F.lit("0000"), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+
+
 def report_date(column: Column | str) -> Column:
     """Calendar day of a raw report-date text, or NULL when it is not one."""
     text = F.trim(F.col(column) if isinstance(column, str) else column)
-    return F.when(
-        text.rlike(ISO_DAY_PATTERN),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
-    )
+    return F.when(text.rlike(ISO_DAY_PATTERN), iso_day(text))
 
 
 def utc_day(ts: Column | str) -> Column:

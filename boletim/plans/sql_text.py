@@ -10,6 +10,7 @@ def report_date_sql(col: str = "data") -> str:
     """Calendar day of a raw report-date text, NULL when it is not an ISO day."""
     return (f"CASE WHEN regexp_full_match(trim({col}), "
             r"'\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?') "
+            f"AND substr(trim({col}), 1, 4) <> '0000' "
             f"THEN try_strptime(substr(trim({col}), 1, 10), '%Y-%m-%d')::DATE END")
 
 
@@ -88,6 +89,7 @@ msg AS (
     WHEN obj IS NULL THEN 'bad_json'
     WHEN (obj->>'codmun') IS NULL OR (obj->>'data') IS NULL THEN 'missing_field'
     WHEN NOT (regexp_full_match(obj->>'data', '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+              AND substr(obj->>'data', 1, 4) <> '0000'
               AND try_strptime(obj->>'data', '%Y-%m-%d') IS NOT NULL
               AND {' AND '.join(_integer_ok_sql(f) for f in _MESSAGE_INTEGERS)}) THEN 'bad_value'
   END AS reason

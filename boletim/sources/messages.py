@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boletim.functions.dates import iso_day
 from boletim.schema import MESSAGE_SCHEMA
 
 TEXT_FIELDS = ["regiao", "estado", "municipio"]
@@ -54,7 +55,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     is_object = F.trim(F.col("_text")).startswith("{") & F.col("u").isNotNull() & F.col("u._corrupt").isNull()
     def u(f: str) -> Column:
         return F.col(f"u.{f}")
-    day_ok = u("data").rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(u("data"), "yyyy-MM-dd").isNotNull()
+    day_ok = u("data").rlike(r"^\d{4}-\d{2}-\d{2}$") & iso_day(u("data")).isNotNull()
     numbers_ok = F.lit(True)
     for f in INTEGER_FIELDS:
         numbers_ok = numbers_ok & _integer_ok(u(f))
