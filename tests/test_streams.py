@@ -150,3 +150,21 @@ def test_death_indicators_match_batch(spark, split_topic, tmp_path):
                                                    separators=(",", ":"))
     published = spark.read.parquet(f"{targets.outbox}").count()
     assert published >= 4
+
+
+def test_latest_per_place_state_survives_a_restart(spark, split_topic, tmp_path):
+    folder, parts, pdf = split_topic
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    table = f"{fresh_database('latest_restart')}.ultimo"
+    args = (table, str(tmp_path / "t"), str(tmp_path / "ck"))
+    staged_files(folder, parts[:1], inbox)
+    views.run_latest_per_place(read_message_stream(spark, str(inbox), files_per_batch=1), *args)
+    staged_files(folder, parts[1:], inbox)   # the restarted query continues from its checkpointed state
+    views.run_latest_per_place(read_message_stream(spark, str(inbox), files_per_batch=1), *args)
+    got = views.read_latest_per_place(spark, table).toPandas().set_index("codmun")
+    w = winners(python_updates(pdf)).sort_values("data", ascending=False).drop_duplicates("codmun")
+    w = w.set_index("codmun")
+    assert sorted(got.index) == sorted(w.index)
+    assert (got.loc[w.index, "data"].to_numpy() == w["data"].to_numpy()).all()
+    assert (got.loc[w.index, "timestamp"].to_numpy() == w["timestamp"].to_numpy()).all()
