@@ -28,90 +28,112 @@ def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recovered_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest recovered count ever reported (``Casos_Recuperados``)."""
     return indicators.recovered_cases(_panel(spark, source_dir))
 
 
 def under_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest count of cases under follow-up ever reported (``Em_Acompanhamento``)."""
     return indicators.under_follow_up(_panel(spark, source_dir))
 
 
 def cumulative_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest cumulative case count ever reported (``Casos_Acumulados``)."""
     return indicators.cumulative_cases(_panel(spark, source_dir))
 
 
 def new_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Worst single day of new cases of any place (``Casos_Novos``)."""
     return indicators.new_cases(_panel(spark, source_dir))
 
 
 def incidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Highest cumulative cases per 100,000 people (``Incidencia``, ``decimal(precision,1)``)."""
     return indicators.incidence(_panel(spark, source_dir))
 
 
 def cumulative_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest cumulative death count ever reported (``Obitos_Acumulados``)."""
     return indicators.cumulative_deaths(_panel(spark, source_dir))
 
 
 def new_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Worst single day of new deaths of any place (``Obitos_Novos``)."""
     return indicators.new_deaths(_panel(spark, source_dir))
 
 
 def lethality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Highest percentage of cumulative cases that ended in death (``Letalidade``)."""
     return indicators.lethality(_panel(spark, source_dir))
 
 
 def mortality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Highest cumulative deaths per 100,000 people (``Mortalidade``, ``decimal(precision,1)``)."""
     return indicators.mortality(_panel(spark, source_dir))
 
 
 def headline_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All nine peaks in one row, from a single scan and one aggregate."""
     return indicators.headline_indicators(_panel(spark, source_dir))
 
 
 def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine indicators on the last recorded date of a selection of places."""
     return indicators.latest_snapshot(_panel(spark, source_dir))
 
 
 def latest_snapshot_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each place's own latest report with its indicators (municipal, state and national)."""
     return indicators.latest_snapshot_by_place(_panel(spark, source_dir))
 
 
 def national_daily_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine indicators of the current national row on every reported date."""
     return indicators.national_daily_dashboard(_panel(spark, source_dir))
 
 
 def state_daily_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine indicators of every current state row, per state and reported date."""
     return indicators.state_daily_dashboard(_panel(spark, source_dir))
 
 
 def reporting_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and date, how many register municipalities sent a current report."""
     return aggregates.reporting_completeness(_panel(spark, source_dir), _municipios(spark, source_dir))
 
 
 def regional_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region: highest cumulative cases, highest cumulative deaths, latest report date."""
     return reports.regional_summary(_panel(spark, source_dir))
 
 
 def state_group_max(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and grain, the independent maxima of each counter and of the report date."""
     return reports.state_group_max(_panel(spark, source_dir))
 
 
 def date_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each distinct raw report-date text is read: its day, ISO text and row count."""
     return reports.date_normalization(_panel(spark, source_dir))
 
 
 def per_row_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidence, lethality and mortality of every panel row, within the dashboard's bounds."""
     return reports.per_row_rates(_panel(spark, source_dir))
 
 
 def panel_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole panel in total ascending order of region, municipality and date, NULLs first."""
     return reports.panel_sorted(_panel(spark, source_dir))
 
 
 def panel_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ``n`` distinct panel rows in a unique order, numbered from 1."""
     return reports.panel_preview(_panel(spark, source_dir))
 
 
 def top_k_incidence_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` distinct municipal reports with the highest incidence, with place and date."""
     return reports.top_k_incidence_places(_panel(spark, source_dir))
 
 
@@ -130,138 +152,171 @@ _estados = _read("estados")
 # ------------------------------------------------------------ current panel and series
 
 def panel_current_revision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per place and report date: the latest revision, data as a date."""
     return series.panel_current_revision(_panel(spark, source_dir))
 
 
 def peak_day_per_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each municipality's largest new-case count and the earliest day it was reached."""
     return series.peak_day_per_place(_panel(spark, source_dir))
 
 
 def first_report_per_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each municipality's first report, first date with a case and first date with a death."""
     return series.first_report_per_place(_panel(spark, source_dir))
 
 
 def panel_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each municipal series completed to one row per day between its first and last report."""
     return series.panel_gap_fill(_panel(spark, source_dir))
 
 
 def moving_average_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day trailing mean of new cases and deaths for every current municipal report."""
     return series.moving_average_7d(_panel(spark, source_dir))
 
 
 def cumulative_decrease_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal reports whose cumulative cases or deaths fell below the previous report's."""
     return series.cumulative_decrease_report(_panel(spark, source_dir))
 
 
 def cumulative_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports whose cumulative count is not the previous cumulative plus the new count."""
     return series.cumulative_consistency(_panel(spark, source_dir))
 
 
 def cumulative_monotone_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each municipality's cumulative cases repaired into the closest non-decreasing series."""
     return series.cumulative_monotone_repair(_panel(spark, source_dir))
 
 
 def new_cases_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next ``horizon`` days of new cases per municipality from its reported history."""
     return series.new_cases_forecast(_panel(spark, source_dir))
 
 
 def reporting_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal reports whose new counts are implausible for that place and time."""
     return series.reporting_anomaly_detection(_panel(spark, source_dir))
 
 
 # ------------------------------------------------------------ totals
 
 def state_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and date, sums of current municipal reports and how many places reported."""
     return aggregates.state_daily_totals(_panel(spark, source_dir))
 
 
 def region_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region and date, new cases and deaths of current municipal reports."""
     return aggregates.region_daily_totals(_panel(spark, source_dir), _estados(spark, source_dir))
 
 
 def epi_week_state_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly (Sunday-start) new cases and deaths per state from current municipal reports."""
     return aggregates.epi_week_state_totals(_panel(spark, source_dir))
 
 
 def week_over_week_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Week-over-week change of new cases per state, by Sunday-start week."""
     return aggregates.week_over_week_growth(_panel(spark, source_dir))
 
 
 def health_region_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per health region, sums over each municipality's latest report and the incidence."""
     return aggregates.health_region_summary(_panel(spark, source_dir))
 
 
 def metro_interior_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metropolitan against interior municipalities per state, on their latest reports."""
     return aggregates.metro_interior_comparison(_panel(spark, source_dir))
 
 
 def state_ranking_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """States ranked by mortality per 100,000 on the last date that has state rows."""
     return aggregates.state_ranking_latest(_panel(spark, source_dir))
 
 
 def top_places_per_state_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state, the ``k`` municipalities with the highest incidence on their latest report."""
     return aggregates.top_places_per_state_latest(_panel(spark, source_dir))
 
 
 def state_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current state row against the sum of its current municipal rows on that date."""
     return aggregates.state_reconciliation(_panel(spark, source_dir))
 
 
 def national_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current national row against the sum of the current state rows on that date."""
     return aggregates.national_reconciliation(_panel(spark, source_dir))
 
 
 def register_population_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's population against the sum of its municipalities' in the register."""
     return aggregates.register_population_check(_municipios(spark, source_dir), _estados(spark, source_dir))
 
 
 def approx_distinct_places_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct municipalities that ever reported, per state (HyperLogLog++)."""
     return aggregates.approx_distinct_places_per_state(_panel(spark, source_dir))
 
 
 def approx_daily_reporting_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct municipalities reporting on each date (HyperLogLog++)."""
     return aggregates.approx_daily_reporting_places(_panel(spark, source_dir))
 
 
 def approx_incidence_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of municipal incidence per region."""
     return aggregates.approx_incidence_percentiles(_panel(spark, source_dir), _estados(spark, source_dir))
 
 
 # ------------------------------------------------------------ quality and profiles
 
 def panel_exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct panel row once (every column equal, NULL equal to NULL)."""
     return quality.panel_exact_dedup(_panel(spark, source_dir))
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per panel column: total rows, NULL rows and, for text columns, blank rows."""
     return quality.null_profile(_panel(spark, source_dir))
 
 
 def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract file: rows, exact repeats, and place-days revised anywhere in the panel."""
     return quality.duplicate_profile(_panel(spark, source_dir))
 
 
 def late_report_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per extract file by publication delay bucket, with the largest delay."""
     return quality.late_report_profile(_panel(spark, source_dir))
 
 
 def register_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal panel values that disagree with the municipality register, with row counts."""
     return quality.register_conformance(_panel(spark, source_dir), _municipios(spark, source_dir))
 
 
 def csv_file_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract file: cleaned header, whether it matches, BOM, CRLF and line count."""
     return quality.csv_file_header_check(_lines(spark, source_dir))
 
 
 def csv_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every data line of the extracts that cannot be loaded, with the first reason."""
     return quality.csv_line_quarantine(_lines(spark, source_dir))
 
 
 def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column types inferred from the raw extract lines, by position and expected name."""
     return quality.csv_schema_inference(_lines(spark, source_dir))
 
 
 def message_partition_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic partition: counts, offset range, gaps, keyless and out-of-order messages."""
     return quality.message_partition_audit(_messages(spark, source_dir))
 
 
@@ -270,18 +325,21 @@ def message_partition_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # and a fresh database, then return what they read back.
 
 def panel_partitioned_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the external panel table (one directory per municipality); return it read back."""
     root = run_dir(spark, "panel-store")
     db = fresh_database("painel_store")
     return publish.store_panel(_panel(spark, source_dir), f"{db}.municipio", f"{root}/municipio")
 
 
 def panel_csv_table_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the external panel table (one directory per municipality); return it read back."""
     root = run_dir(spark, "panel-csv-store")
     db = fresh_database("painel_csv")
     return publish.store_panel(_panel(spark, source_dir), f"{db}.municipio", f"{root}/municipio", format="csv")
 
 
 def storage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the external panel table (one directory per municipality); return it read back."""
     root = run_dir(spark, "storage-audit")
     db = fresh_database("painel_audit")
     publish.store_panel(_panel(spark, source_dir), f"{db}.municipio", f"{root}/municipio")
@@ -289,6 +347,7 @@ def storage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def partition_read(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    """Replace the external panel table (one directory per municipality); return it read back."""
     panel = _panel(spark, source_dir)
     root = run_dir(spark, "partition-read")
     db = fresh_database("painel_read")
@@ -311,15 +370,18 @@ def _publish_targets(spark: SparkSession) -> publish.PublishTargets:
 
 
 def indicator_publish_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the panel, publish the three indicator groups and return the regional summary."""
     return publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark))
 
 
 def catalog_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the panel, publish the three indicator groups and return the regional summary."""
     publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark))
     return list_saved_tables(spark, PUBLISH_DATABASE)
 
 
 def recovery_tables_save(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All nine peaks in one row, from a single scan and one aggregate."""
     db = fresh_database("painel_recovery")
     headline = indicators.headline_indicators(_panel(spark, source_dir), list(publish.RECOVERY_TABLES))
     publish.save_recovery_tables(headline, db)
@@ -327,6 +389,7 @@ def recovery_tables_save(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def case_indicators_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All nine peaks in one row, from a single scan and one aggregate."""
     root = run_dir(spark, "case-parquet")
     headline = indicators.headline_indicators(_panel(spark, source_dir), publish.CASE_FOLDERS)
     publish.save_case_folders(headline, root)
@@ -334,6 +397,7 @@ def case_indicators_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def death_indicator_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All nine peaks in one row, from a single scan and one aggregate."""
     sink = MessageSink.files(run_dir(spark, "death-messages"))
     headline = indicators.headline_indicators(_panel(spark, source_dir), list(publish.DEATH_TOPICS))
     publish_messages(publish.death_messages(headline), sink)
@@ -341,12 +405,14 @@ def death_indicator_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def search_index_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the regional summary as search-index bulk lines keyed by region."""
     return publish.search_index_export(_panel(spark, source_dir), run_dir(spark, "search-index"))
 
 
 # ------------------------------------------------------------ loads
 
 def csv_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse raw extract lines, quarantine what cannot load, store the rest by municipality."""
     root = run_dir(spark, "extract-ingest")
     db = fresh_database("painel_ingest")
     result = loads.csv_extract_ingest(_lines(spark, source_dir), f"{db}.municipio", f"{root}/municipio",
@@ -355,6 +421,7 @@ def csv_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def panel_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store rows that pass validation and set the others aside with their first failing check."""
     root = run_dir(spark, "panel-quarantine")
     db = fresh_database("painel_valid")
     return loads.panel_quarantine(_panel(spark, source_dir), _municipios(spark, source_dir),
@@ -363,12 +430,14 @@ def panel_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def panel_correction_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the regular extracts, then merge the correction extracts into the same table."""
     root = run_dir(spark, "correction-upsert")
     db = fresh_database("painel_upsert")
     return loads.panel_correction_upsert(_panel(spark, source_dir), f"{db}.painel_atual", f"{root}/painel_atual")
 
 
 def extract_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """IncrementalTarget(table: 'str', path: 'str', ledger: 'str', ledger_path: 'str')"""
     root = run_dir(spark, "incremental-load")
     db = fresh_database("painel_incremental")
     target = loads.IncrementalTarget(f"{db}.painel_atual", f"{root}/painel_atual",
@@ -392,6 +461,7 @@ def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def message_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert every usable update message into the panel table (winner per municipality and day); return the table."""
     from boletim.streaming import ingest
     targets = ingest.StreamTargets(fresh_database("painel_stream"), run_dir(spark, "message-ingest"))
     ingest.run_ingest(_stream(spark, source_dir), targets)
@@ -399,6 +469,7 @@ def message_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream every unusable update message, with its reason, into a quarantine folder; return what it holds."""
     from boletim.streaming import ingest
     root = run_dir(spark, "message-quarantine")
     ingest.run_quarantine_stream(_stream(spark, source_dir), f"{root}/quarentena", f"{root}/_checkpoint")
@@ -407,6 +478,7 @@ def message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_latest_per_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep each municipality's latest reported day from the stream in a table; return the table."""
     from boletim.streaming import views
     root = run_dir(spark, "latest-per-place")
     table = f"{fresh_database('painel_latest')}.ultimo_por_municipio"
@@ -415,6 +487,7 @@ def stream_latest_per_place(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_state_daily_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily new cases and deaths per state from the stream, late updates dropped; return all windows."""
     from boletim.streaming import views
     root = run_dir(spark, "state-windows")
     targets = views.WindowTargets(fresh_database("painel_windows"), root)
@@ -423,6 +496,7 @@ def stream_state_daily_windows(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stream_death_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the death-group indicators current over the stream, publishing changes; return the current messages."""
     from boletim.streaming import ingest, views
     targets = views.DeathTargets(ingest.StreamTargets(fresh_database("painel_deaths"),
                                                       run_dir(spark, "death-indicators")))
