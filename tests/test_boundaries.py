@@ -34,3 +34,35 @@ def test_latest_snapshot_of_a_municipal_selection(spark):
     assert by_place[1].Casos_Acumulados == 13          # the later publication wins
     assert str(by_place[1].Incidencia) == "1300.0"     # decimal(18,1) keeps rates above the dashboard bound
     assert by_place[3].Incidencia is None              # zero population
+
+
+def test_week_over_week_growth(spark):
+    from boletim.plans import aggregates
+    # Sunday 2021-01-03 starts a week; 2021-01-09 is its Saturday
+    rows = [
+        {"codmun": 1, "estado": "AA", "data": "2021-01-02", "casosNovos": 0},   # week of 2020-12-27
+        {"codmun": 1, "estado": "AA", "data": "2021-01-03", "casosNovos": 4},   # week of 2021-01-03
+        {"codmun": 2, "estado": "AA", "data": "2021-01-09", "casosNovos": 6},
+        {"codmun": 1, "estado": "AA", "data": "2021-01-10", "casosNovos": 15},  # week of 2021-01-10
+        {"codmun": 1, "estado": "AA", "data": "2021-01-24", "casosNovos": 5},   # previous week has no rows
+    ]
+    got = {r.week_start: (r.casos, r.casos_prev, r.growth)
+           for r in aggregates.week_over_week_growth(panel_of(spark, rows)).collect()}
+    assert got[dt.date(2020, 12, 27)] == (0, None, None)
+    assert got[dt.date(2021, 1, 3)] == (10, 0, None)          # previous week sums to 0
+    assert got[dt.date(2021, 1, 10)] == (15, 10, 0.5)
+    assert got[dt.date(2021, 1, 24)] == (5, None, None)
+
+
+def test_quarantine_reports_the_first_failing_check(spark):
+    register = spark.createDataFrame([(1,)], "codmun long")
+    rows = [
+        {"codmun": 9, "data": "bad", "casosAcumulado": None},                       # bad date first
+        {"codmun": 9, "casosAcumulado": 1, "casosNovos": 1, "obitosAcumulado": 1, "obitosNovos": 1},
+        {"regiao": " Nacional ", "casosAcumulado": None},                          # national, counter missing
+        {"regiao": "Sul"},                                                          # no place
+        {"codmun": 1, "casosAcumulado": 1, "casosNovos": 1, "obitosAcumulado": 1, "obitosNovos": 1},
+    ]
+    validated = quality.validate_panel(panel_of(spark, rows), register)
+    reasons = sorted((r.reason or "") for r in validated.collect())
+    assert reasons == ["", "bad_date", "no_place", "null_counter", "unknown_place"]
