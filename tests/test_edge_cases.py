@@ -5,7 +5,6 @@ import decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from boletim.functions.dates import report_date, week_start
 from boletim.functions.rates import bounded_decimal, exact_rate
