@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.llm import bpe, language_id, quality
+from boletim.llm import bpe, language_id, packing, quality, top_products, toxicity
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -49,3 +49,28 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = quality.fit(quality.training_rows(documents, labels.where(fold(4) != 2), "quality"))
     return quality.score(documents, model).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon learned from the labels of four fifths of them.
+
+    Returns ``doc_id, held_out, score, predicted``; ``predicted`` is 1 from a score of 0.5.
+    """
+    documents, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
+    lexicon = toxicity.learn(quality.training_rows(documents, labels.where(fold(5) != 0), "toxic"))
+    return toxicity.score(documents, lexicon).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, one row per piece of a document."""
+    return packing.pack(read(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 greatest inner products of every twentieth vector with all others, on whole numbers.
+
+    Returns ``query_id, rank, vec_id, score``.
+    """
+    vectors = top_products.whole_vectors(read(spark, source_dir, "embeddings"))
+    return top_products.top_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)

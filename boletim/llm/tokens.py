@@ -20,6 +20,7 @@ SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
 # Lone surrogates cannot occur in valid text: one ends each text, the others stand for special tokens.
 END, FIRST_SPECIAL = 0xD800, 0xD801
 SENTENCE_ENDS = ".!?"
+CLAUSE_ENDS = ",;:"
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 # Distinct words whose ids a task keeps; beyond it the memory is started afresh.
 KEPT_WORDS = 1_000_000
@@ -51,8 +52,10 @@ def _classes() -> np.ndarray:
 class WordEncoder:
     """Ids of whole texts, given a function that encodes single words."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], special: dict[str, int]):
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], special: dict[str, int],
+                 breaks: str = SENTENCE_ENDS):
         self.encode_words = encode_words
+        self.breaks = [ord(c) for c in breaks]
         self.special = special
         self.classes = _classes()
         self.codes = mix(np.arange(1, 0x110001, dtype=np.uint64) * GOLDEN)
@@ -113,7 +116,7 @@ class WordEncoder:
         self.ids = np.concatenate([self.ids, flat])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, the offsets of each text, and the offsets after which a sentence ends."""
+        """Ids of all texts in a row, the offsets of each text, and the offsets at which a sentence (or other break) ends."""
         points = self._points(texts)
         starts, ends = self._split(points)
         powers, inverses = powers_of_base(len(points) + 1)
@@ -135,5 +138,5 @@ class WordEncoder:
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[at] - before[:-1], sizes) + np.arange(before[-1])]
         words_before = np.searchsorted(starts, np.concatenate([[0], np.flatnonzero(points == END)]))
-        sentence = np.isin(points[ends - 1], [ord(c) for c in SENTENCE_ENDS])
+        sentence = np.isin(points[ends - 1], self.breaks)
         return ids, before[words_before], before[1:][sentence]
