@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.llm import bpe, language_id, packing, quality, top_products, toxicity
+from boletim.llm import bpe, language_id, near_duplicates, packing, quality, repeated_passages, top_products, toxicity
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -74,3 +74,17 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     vectors = top_products.whole_vectors(read(spark, source_dir, "embeddings"))
     return top_products.top_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to: ``doc_id, class_id, class_size``."""
+    return near_duplicates.near_duplicates(read(spark, source_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one holds.
+
+    Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``.
+    """
+    kept = repeated_passages.without_repeats(read(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
