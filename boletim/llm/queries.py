@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.llm import bpe, language_id, near_duplicates, packing, quality, repeated_passages, top_products, toxicity
+from boletim.llm import bpe, fingerprints, language_id, licenses, near_duplicates, packing, quality, repeated_passages, top_products, toxicity
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -88,3 +88,30 @@ def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     kept = repeated_passages.without_repeats(read(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far a fingerprint moves when half of a text is replaced, against a different text.
+
+    Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
+    near_next``: the last two are the shares of bits that agree with the fingerprint of the
+    edited text and of the next document.
+    """
+    edited = fingerprints.half_replaced(read(spark, source_dir, "documents"))
+    sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("text")),
+                              F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("x")
+    found = fingerprints.fingerprints(edited.select("doc_id", sides).select("doc_id", "x.*"), "doc_id", "side")
+    both = found.groupBy("doc_id").agg(*[F.max(F.when(F.col("side") == side, F.col(half))).alias(f"{half}{side}")
+                                         for side in (0, 1) for half in ("high", "low")])
+    after = both.select(F.col("doc_id").alias("next_id"), F.col("high0").alias("next_high"), F.col("low0").alias("next_low"))
+    facts = edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    return facts.join(both, "doc_id").join(after, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.text_form("high0", "low0").alias("fingerprint"),
+        fingerprints.text_form("high1", "low1").alias("edited_fingerprint"),
+        (1 - fingerprints.distance("high0", "low0", "high1", "low1") / fingerprints.BITS).alias("near_edited"),
+        (1 - fingerprints.distance("high0", "low0", "next_high", "next_low") / fingerprints.BITS).alias("near_next"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every licence notice in the documents: ``doc_id, license, start, block, saved, changes``."""
+    return licenses.find_licenses(read(spark, source_dir, "documents"))
