@@ -7,7 +7,7 @@ the sum, over its n-grams, of how far each lies out of place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -21,6 +21,8 @@ LONGEST = 3  # n-grams of one to three characters fill one 64-bit integer
 PROFILE_SIZE = 400
 # Documents per language that profiles are learned from, at most about this many.
 TRAINING_DOCUMENTS = 4_000
+# A text whose profile agrees less than this with every language's is in none of them.
+LEAST_SCORE = 0.3
 PIECE = 1_000_000  # characters of one text counted at a time
 
 PREDICTIONS = "doc_id long, lang_pred string, score double"
@@ -106,31 +108,37 @@ def learn_profiles(training: DataFrame, per_language: int = TRAINING_DOCUMENTS,
     return out
 
 
-def identify(documents: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> DataFrame:
-    """The nearest language of every whole text, and how near its profile is (0 to 1).
-
-    The score is 1 for equal profiles and 0 if no n-gram is shared; ties go to the first
-    language by name.  A text that is null or has no letter is ``und`` with score 0, and so
-    is every text if there are no profiles.  Other columns are ignored.
-    """
+def classifier(profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> Callable[[str | None], tuple[str, float]]:
+    """A function that gives a text's nearest language and how near it is."""
     languages = sorted(profiles)
     grams = np.unique(np.array([g for v in profiles.values() for g in v], np.uint64))
-    ranks = np.full((len(languages), len(grams) + 1), -1, np.int64)
+    ranks = np.full((len(languages), len(grams) + 1), -1, np.int64)  # the last column: in no profile
     for i, language in enumerate(languages):
         ranks[i, np.searchsorted(grams, np.array(profiles[language], np.uint64))] = np.arange(len(profiles[language]))
+    padded = np.append(grams, np.uint64(0))
 
     def nearest(text: str | None) -> tuple[str, float]:
         own = profile(*ngram_counts(text), size)
         if not len(own) or not languages:
             return UNDETERMINED, 0.0
         at = np.searchsorted(grams, own)
-        at[at < len(grams)] = np.where(grams[at[at < len(grams)]] == own[at < len(grams)], at[at < len(grams)], len(grams))
-        there = ranks[:, at]
+        there = ranks[:, np.where(padded[at] == own, at, len(grams))]
         apart = np.where(there < 0, size, np.minimum(abs(there - np.arange(len(own))), size)).sum(axis=1)
         best = int(apart.argmin())
         return languages[best], 1.0 - float(apart[best]) / (size * len(own))
 
+    return nearest
+
+
+def identify(documents: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+    """The nearest language of every whole text, and how near its profile is (0 to 1).
+
+    The score is 1 for equal profiles and 0 if no n-gram is shared; ties go to the first
+    language by name.  A text that is null or has no letter is ``und`` with score 0, and so
+    is every text if there are no profiles.  Other columns are ignored.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = classifier(profiles)
         for batch in batches:
             found = [nearest(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
@@ -138,3 +146,14 @@ def identify(documents: DataFrame, profiles: dict[str, list[int]], size: int = P
                  pa.array([x[1] for x in found], pa.float64())], names=["doc_id", "lang_pred", "score"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PREDICTIONS)
+
+
+def with_language(documents: DataFrame, profiles: dict[str, list[int]], least: float = LEAST_SCORE) -> DataFrame:
+    """The documents, all columns unchanged, whose language is known with at least that score."""
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = classifier(profiles)
+        for batch in batches:
+            found = [nearest(t.as_py()) for t in batch.column("text")]
+            yield batch.filter(pa.array([x[0] != UNDETERMINED and x[1] >= least for x in found], pa.bool_()))
+
+    return documents.mapInArrow(known, documents.schema)

@@ -6,7 +6,7 @@ its vectors, and a softmax layer turns that average into the probability of each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -95,24 +95,45 @@ def fit(rows: list[tuple[str, int]], epochs: int = EPOCHS, rate: float = RATE, s
     return Model(vectors, weights, bias)
 
 
+def scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives the probability of label 1 for a column of texts."""
+    # The output layer is linear, so each feature counts by one number: its vector's pull to label 1.
+    pull = model.vectors.astype(np.float64) @ (model.weights[:, 1] - model.weights[:, 0]).astype(np.float64)
+    start = float(model.bias[1] - model.bias[0])
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        found, rows = features(texts, len(pull))
+        total = np.bincount(rows, pull[found], len(texts))
+        return 1 / (1 + np.exp(-(start + total / np.maximum(np.bincount(rows, minlength=len(texts)), 1))))
+
+    return scores
+
+
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """Probability that each whole text has label 1, as ``doc_id, score``.
 
     An empty or null text gets the model's share for a text without features.
     Other columns are ignored; repeated rows give repeated results.
     """
-    # The output layer is linear, so each feature counts by one number: its vector's pull to label 1.
-    pull = model.vectors.astype(np.float64) @ (model.weights[:, 1] - model.weights[:, 0]).astype(np.float64)
-    start = float(model.bias[1] - model.bias[0])
+    scores = scorer(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                found, rows = features(piece.column("text"), len(pull))
-                total = np.bincount(rows, pull[found], len(piece))
-                count = np.maximum(np.bincount(rows, minlength=len(piece)), 1)
-                odds = 1 / (1 + np.exp(-(start + total / count)))
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(odds)], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(scores(piece.column("text")))],
+                                                 names=["doc_id", "score"])
 
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(run, "doc_id long, score double"))
+
+
+def of_quality(documents: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The documents, all columns unchanged, that reach a score."""
+    scores = scorer(model)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                yield piece.filter(pa.array(scores(piece.column("text")) >= least))
+
+    return documents.mapInArrow(good, documents.schema)

@@ -199,36 +199,47 @@ def _judge_strings(groups: int):
 KEPT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 
 
-def _cut(texts: pa.Table, blobs: pa.Table) -> pa.Table:
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Every byte of each character that loses one."""
+    character = np.cumsum((data & 0xC0) != 0x80) - 1
+    hit = np.zeros(len(data), bool)
+    hit[character[gone]] = True
+    return hit[character]
+
+
+def _cut(characters: bool):
     """Each document without the bytes that a repeated string covers."""
-    schema = pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()),
-                        ("n_removed", pa.int64()), ("n_spans", pa.int64())])
-    if not len(texts):
-        return pa.Table.from_batches([], schema)
-    data, offsets, ids, spans = _marked(texts, blobs)
-    first, last = _positions(ids, offsets, spans)
-    edge = np.zeros(len(data) + 1, np.int32)
-    real = last > first
-    np.add.at(edge, first[real], 1)
-    np.add.at(edge, last[real] + LENGTH - 1, -1)
-    gone = np.cumsum(edge[:-1]) > 0
-    begins = gone & ~np.concatenate([[False], gone[:-1]])
-    inner = offsets[(offsets > 0) & (offsets < len(data))]
-    begins[inner] = gone[inner]  # a run of removed bytes ends with its document
-    removed, spans_before = (np.concatenate([[0], np.cumsum(x)]) for x in (gone, begins))
-    kept = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer((offsets - removed[offsets]).astype(np.int64).tobytes()),
-                                                              pa.py_buffer(data[~gone].tobytes())])
-    return pa.Table.from_arrays([pa.array(ids), kept.cast(pa.binary()), pa.array(np.diff(offsets)),
-                                 pa.array(np.diff(removed[offsets])), pa.array(np.diff(spans_before[offsets]))], schema=schema)
-
-
-def without_repeats(documents: DataFrame) -> DataFrame:
+    def cut(texts: pa.Table, blobs: pa.Table) -> pa.Table:
+        schema = pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()),
+                            ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+        if not len(texts):
+            return pa.Table.from_batches([], schema)
+        data, offsets, ids, spans = _marked(texts, blobs)
+        first, last = _positions(ids, offsets, spans)
+        edge = np.zeros(len(data) + 1, np.int32)
+        real = last > first
+        np.add.at(edge, first[real], 1)
+        np.add.at(edge, last[real] + LENGTH - 1, -1)
+        gone = np.cumsum(edge[:-1]) > 0
+        gone = _whole_characters(data, gone) if characters else gone
+        begins = gone & ~np.concatenate([[False], gone[:-1]])
+        inner = offsets[(offsets > 0) & (offsets < len(data))]
+        begins[inner] = gone[inner]  # a run of removed bytes ends with its document
+        removed, spans_before = (np.concatenate([[0], np.cumsum(x)]) for x in (gone, begins))
+        kept = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer((offsets - removed[offsets]).astype(np.int64).tobytes()),
+                                                                  pa.py_buffer(data[~gone].tobytes())])
+        return pa.Table.from_arrays([pa.array(ids), kept.cast(pa.binary()), pa.array(np.diff(offsets)),
+                                     pa.array(np.diff(removed[offsets])), pa.array(np.diff(spans_before[offsets]))], schema=schema)
+    return cut
+
+
+def without_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Every document with the bytes removed that an earlier document already holds.
 
     A byte goes if a string of 50 bytes around it also starts in a document with a smaller id.
     Overlaps count, matches never cross documents, and strings are judged on the input, not on
-    what is left.  Returns ``doc_id``, the ``kept`` bytes (which may begin or end inside a
-    character), ``n_bytes``, ``n_removed`` and ``n_spans``, the number of removed runs.  A null
+    what is left.  Returns ``doc_id``, the ``kept`` bytes (which may hold parts of characters,
+    unless ``whole_characters`` removes these too), ``n_bytes``, ``n_removed`` and ``n_spans``, the number of removed runs.  A null
     text counts as empty.  Rows repeated with one id and text each lose the same bytes; other
     columns are ignored.
     """
@@ -242,4 +253,4 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     strings = (dealt.cogroup(findings.where(F.col("kind") == OPEN).groupBy("target")).applyInArrow(_file_strings(buckets), PACKED)
                .groupBy("target").applyInArrow(_judge_strings(groups), PACKED))
     spans = findings.where(F.col("kind") == REPEATED).union(strings)
-    return dealt.cogroup(spans.groupBy("target")).applyInArrow(_cut, KEPT)
+    return dealt.cogroup(spans.groupBy("target")).applyInArrow(_cut(whole_characters), KEPT)
