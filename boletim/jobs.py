@@ -82,6 +82,11 @@ def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.latest_snapshot(_panel(spark, source_dir))
 
 
+def municipal_daily_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine indicators of every current municipal row on every reported date."""
+    return indicators.municipal_daily_dashboard(_panel(spark, source_dir))
+
+
 def latest_snapshot_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each place's own latest report with its indicators (municipal, state and national)."""
     return indicators.latest_snapshot_by_place(_panel(spark, source_dir))
@@ -332,14 +337,14 @@ def panel_partitioned_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def panel_csv_table_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the external panel table (one directory per municipality); return it read back."""
+    """Store the panel as a delimited-text table, one directory per municipality; return it read back."""
     root = run_dir(spark, "panel-csv-store")
     db = fresh_database("painel_csv")
     return publish.store_panel(_panel(spark, source_dir), f"{db}.municipio", f"{root}/municipio", format="csv")
 
 
 def storage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the external panel table (one directory per municipality); return it read back."""
+    """Rows, files and bytes in each municipality's directory of a freshly stored panel."""
     root = run_dir(spark, "storage-audit")
     db = fresh_database("painel_audit")
     publish.store_panel(_panel(spark, source_dir), f"{db}.municipio", f"{root}/municipio")
@@ -347,7 +352,7 @@ def storage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def partition_read(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
-    """Replace the external panel table (one directory per municipality); return it read back."""
+    """One municipality's rows of the stored panel, reading only its directory."""
     panel = _panel(spark, source_dir)
     root = run_dir(spark, "partition-read")
     db = fresh_database("painel_read")
@@ -360,28 +365,36 @@ def partition_read(spark: SparkSession, source_dir: str, name: str | None = None
     return reports.partition_read(table, name)
 
 
-def _publish_targets(spark: SparkSession) -> publish.PublishTargets:
-    """Fresh output folders; the catalog tables are replaced only if this process made them."""
-    root = run_dir(spark, "publish")
-    own = publish.created_here(spark, publish.publish_tables(PUBLISH_DATABASE))
-    return publish.PublishTargets(
-        database=PUBLISH_DATABASE, panel_path=f"{root}/municipio", parquet_root=f"{root}/parquet",
-        messages=MessageSink.files(f"{root}/messages"), overwrite=own)
+def _publish_targets(root: str, database: str) -> publish.PublishTargets:
+    return publish.PublishTargets(database=database, panel_path=f"{root}/municipio", parquet_root=f"{root}/parquet",
+                                  messages=MessageSink.files(f"{root}/messages"))
 
 
 def indicator_publish_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the panel, publish the three indicator groups and return the regional summary."""
-    return publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark))
+    targets = _publish_targets(run_dir(spark, "publish"), fresh_database("covidbr"))
+    return publish.run_pipeline(_panel(spark, source_dir), targets)
 
 
 def catalog_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the panel, publish the three indicator groups and return the regional summary."""
-    publish.run_pipeline(_panel(spark, source_dir), _publish_targets(spark))
-    return list_saved_tables(spark, PUBLISH_DATABASE)
+    """Publish into a fresh ``covidbr`` database and list its tables with type and row count.
+
+    The database lies in the run's own folder, and only its registration is removed afterwards,
+    so the next run starts afresh; a ``covidbr`` database that exists already is left alone and
+    makes the job fail.
+    """
+    root = run_dir(spark, "catalog-audit")
+    spark.sql(f"CREATE DATABASE {PUBLISH_DATABASE} LOCATION '{root}/{PUBLISH_DATABASE}.db'")
+    try:
+        publish.run_pipeline(_panel(spark, source_dir), _publish_targets(root, PUBLISH_DATABASE))
+        listed = list_saved_tables(spark, PUBLISH_DATABASE)
+        return spark.createDataFrame(listed.collect(), listed.schema)  # three rows
+    finally:
+        spark.sql(f"DROP DATABASE {PUBLISH_DATABASE} CASCADE")
 
 
 def recovery_tables_save(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All nine peaks in one row, from a single scan and one aggregate."""
+    """Save the recovery peaks as two catalog tables; return what they hold."""
     db = fresh_database("painel_recovery")
     headline = indicators.headline_indicators(_panel(spark, source_dir), list(publish.RECOVERY_TABLES))
     publish.save_recovery_tables(headline, db)
@@ -389,7 +402,7 @@ def recovery_tables_save(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def case_indicators_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All nine peaks in one row, from a single scan and one aggregate."""
+    """Write the case peaks as three Snappy Parquet folders; return what they hold."""
     root = run_dir(spark, "case-parquet")
     headline = indicators.headline_indicators(_panel(spark, source_dir), publish.CASE_FOLDERS)
     publish.save_case_folders(headline, root)
@@ -397,7 +410,7 @@ def case_indicators_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def death_indicator_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All nine peaks in one row, from a single scan and one aggregate."""
+    """Send the death peaks as JSON messages, one topic each; return the messages."""
     sink = MessageSink.files(run_dir(spark, "death-messages"))
     headline = indicators.headline_indicators(_panel(spark, source_dir), list(publish.DEATH_TOPICS))
     publish_messages(publish.death_messages(headline), sink)
@@ -416,7 +429,8 @@ def csv_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "extract-ingest")
     db = fresh_database("painel_ingest")
     result = loads.csv_extract_ingest(_lines(spark, source_dir), f"{db}.municipio", f"{root}/municipio",
-                                      f"{db}.quarentena", f"{root}/quarentena")
+                                      f"{db}.quarentena", f"{root}/quarentena",
+                                      f"{db}.relatorio", f"{root}/relatorio")
     return result.rows
 
 
@@ -437,13 +451,13 @@ def panel_correction_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """IncrementalTarget(table: 'str', path: 'str', ledger: 'str', ledger_path: 'str')"""
+    """Load the extract files in two runs, the first stopped early; return the stored panel."""
     root = run_dir(spark, "incremental-load")
     db = fresh_database("painel_incremental")
     target = loads.IncrementalTarget(f"{db}.painel_atual", f"{root}/painel_atual",
                                      f"{db}.arquivos_carregados", f"{root}/arquivos_carregados")
     panel = _panel(spark, source_dir)
-    loads.extract_incremental_load(panel, target, max_batches=1)   # a run that stops early
+    loads.extract_incremental_load(panel, target, files_per_batch=2, max_batches=1)   # a run that stops early
     loads.extract_incremental_load(panel, target)                  # the restart finishes the rest
     return loads.read_current(spark, target.table)
 
@@ -452,12 +466,13 @@ def extract_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # The staged topic file is read as a stream; each job runs to the end of the
 # available input, then returns the table it maintains.
 
-MESSAGE_FILE = "painel_mensagens.parquet"
+MESSAGE_FILE = "painel_mensagens.parque[t]"  # a pattern, since a plain stream path must be a folder
 
 
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged topic as a stream, whether it is one file or a folder of part files."""
     from boletim.sources.messages import read_message_stream
-    return read_message_stream(spark, source_dir, file_glob=MESSAGE_FILE)
+    return read_message_stream(spark, f"{source_dir}/{MESSAGE_FILE}")
 
 
 def message_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -86,10 +86,15 @@ def current_panel(painel: DataFrame, prefer: list[Column] | None = None) -> Data
     return dated.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_per_place(current: DataFrame) -> DataFrame:
-    """Each place's current row with the greatest report date."""
-    w = place_window().orderBy(F.col("data").desc())
-    return current.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+def latest_per_place(painel: DataFrame) -> DataFrame:
+    """Each place's row with the greatest report date, of that day the latest publication.
+
+    One window per place settles the day and the revision together; Spark limits it in every
+    task first, so one row per place and task crosses the network.
+    """
+    dated = with_place(with_report_date(painel)).filter(F.col("data").isNotNull())
+    w = place_window().orderBy(F.col("data").desc(), F.col("publicado_em").desc_nulls_last(), *tie_break(painel))
+    return dated.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def municipal(df: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def week_over_week_growth(panel: DataFrame) -> DataFrame:
 
 
 def _latest_municipal(panel: DataFrame) -> DataFrame:
-    return municipal(latest_per_place(current_panel(panel)))
+    return latest_per_place(municipal(panel))
 
 
 def health_region_summary(panel: DataFrame) -> DataFrame:

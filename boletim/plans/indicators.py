@@ -23,7 +23,7 @@ from boletim.functions.rates import scaled_ratio
 from boletim.functions.text import nfc_trim
 from boletim.operators.relational import peak
 from boletim.operators.revisions import (
-    PLACE_KEYS, current_panel, is_national, latest_per_place, tie_break, with_place, with_report_date,
+    PLACE_KEYS, current_panel, is_national, latest_per_place, municipal, tie_break, with_place, with_report_date,
 )
 
 
@@ -149,7 +149,8 @@ def latest_snapshot(panel: DataFrame, where: Column | None = None) -> DataFrame:
 
 def latest_snapshot_by_place(panel: DataFrame) -> DataFrame:
     """Each place's own latest report with its indicators (municipal, state and national)."""
-    latest = latest_per_place(current_panel(panel))
+    known = F.col("codmun").isNotNull() | F.col("estado").isNotNull() | is_national()
+    latest = latest_per_place(panel.filter(known))
     rate = {i.name: i for i in INDICATORS}
     return latest.select(
         F.col("grain"), F.col("codmun"), F.col("estado"),
@@ -168,6 +169,13 @@ def state_daily_dashboard(panel: DataFrame) -> DataFrame:
     return states.select(*snapshot_columns([F.col("estado"), F.col("data")]))
 
 
+def municipal_daily_dashboard(panel: DataFrame) -> DataFrame:
+    """The nine indicators of every current municipal row, per municipality and reported date."""
+    places = current_panel(municipal(panel))
+    return places.select(*snapshot_columns([
+        F.col("codmun"), F.col("estado"), nfc_trim("municipio").alias("municipio"), F.col("data")]))
+
+
 def national_daily_dashboard(panel: DataFrame) -> DataFrame:
     """The nine indicators of the current national row on every reported date."""
     national = current_panel(panel).filter(is_national())
@@ -226,14 +234,23 @@ LATEST_SNAPSHOT_SQL = _latest_snapshot_sql()
 
 
 def _by_place_sql() -> str:
-    from boletim.plans.sql_text import with_current
+    from boletim.plans.sql_text import TIE_BREAK_SQL, with_current
     return with_current(f"""
+, place AS (
+  SELECT * FROM cur WHERE codmun IS NOT NULL OR estado IS NOT NULL
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY data ORDER BY publicado_em DESC NULLS LAST, {TIE_BREAK_SQL}) AS rn
+    FROM dated WHERE data IS NOT NULL AND codmun IS NULL AND estado IS NULL AND trim(regiao) = 'Nacional')
+  WHERE rn = 1
+), last_report AS (
+  SELECT * FROM place QUALIFY row_number() OVER (PARTITION BY grain, codmun, state_key ORDER BY data DESC) = 1)
 SELECT grain, codmun, estado, nfc_normalize(trim(municipio)) AS municipio, data,
        casosAcumulado, casosNovos, obitosAcumulado, obitosNovos, Recuperadosnovos, emAcompanhamentoNovos,
        {_value_sql(BY_NAME['Incidencia'], 18)} AS incidencia,
        {_value_sql(BY_NAME['Letalidade'], 18)} AS letalidade,
        {_value_sql(BY_NAME['Mortalidade'], 18)} AS mortalidade
-FROM latest""")
+FROM last_report""")
 
 
 LATEST_SNAPSHOT_BY_PLACE_SQL = _by_place_sql()
@@ -256,3 +273,13 @@ SELECT estado, data, {_snapshot_sql_cols()} FROM cur WHERE codmun IS NULL AND es
 
 
 STATE_DAILY_DASHBOARD_SQL = _state_daily_sql()
+
+
+def _municipal_daily_sql() -> str:
+    from boletim.plans.sql_text import with_current
+    return with_current(f"""
+SELECT codmun, estado, nfc_normalize(trim(municipio)) AS municipio, data, {_snapshot_sql_cols()}
+FROM cur WHERE codmun IS NOT NULL""")
+
+
+MUNICIPAL_DAILY_DASHBOARD_SQL = _municipal_daily_sql()

@@ -20,7 +20,7 @@ from boletim.sinks.files import export_search_index, write_parquet_snappy
 from boletim.sinks.messages import MessageSink, publish_messages
 from boletim.sinks.tables import write_managed_table, write_partitioned_table
 from boletim.schema import PANEL_COLUMNS
-from boletim.storage import shared_dir
+from boletim.storage import path_exists, shared_dir
 
 # Topic of each death-group indicator, spelled as the consumers subscribe to them ("obtidos" included).
 DEATH_TOPICS = {
@@ -95,37 +95,33 @@ class PublishTargets:
     extra: dict[str, str] = field(default_factory=dict)
 
 
-# Tables this process created, so a rerun replaces only its own outputs.
-_CREATED_TABLES: set[str] = set()
-
-
-def created_here(spark: SparkSession, tables: list[str]) -> bool:
-    """True when every existing table among ``tables`` was created by this process."""
-    existing = [t for t in tables if spark.catalog.tableExists(t)]
-    return all(t.lower() in _CREATED_TABLES for t in existing)
-
-
-def publish_tables(database: str) -> list[str]:
-    """Catalog tables a publish run writes in ``database``."""
-    return [f"{database}.municipio"] + [f"{database}.{t}" for t in RECOVERY_TABLES.values()]
+def existing_outputs(spark: SparkSession, targets: PublishTargets) -> list[str]:
+    """Outputs of an earlier run that are in the way: catalog tables and non-Kafka folders."""
+    tables = [f"{targets.database}.{t}" for t in ["municipio", *RECOVERY_TABLES.values()]]
+    folders = [targets.panel_path, *[f"{targets.parquet_root}/{name}" for name in CASE_FOLDERS]]
+    if targets.messages.path:
+        folders.append(targets.messages.path)
+    return [t for t in tables if spark.catalog.tableExists(t)] + [f for f in folders if path_exists(spark, f)]
 
 
 def run_pipeline(panel: DataFrame, targets: PublishTargets) -> DataFrame:
     """Store the panel, publish the three indicator groups and return the regional summary.
 
-    Without ``overwrite`` a rerun fails on the first existing output; with it
-    every output is replaced and the run gives the same results.
+    Without ``overwrite`` nothing is written if any output exists already; with it every output
+    is replaced and the run gives the same results.  The indicators come from ``panel`` itself,
+    which holds the same values as the many small files just stored.
     """
     spark = panel.sparkSession
+    if not targets.overwrite and (found := existing_outputs(spark, targets)):
+        raise FileExistsError(f"already published: {', '.join(found)}")
     mode = "overwrite" if targets.overwrite else "errorifexists"
-    stored = store_panel(panel, f"{targets.database}.municipio", targets.panel_path, targets.panel_format)
+    store_panel(panel, f"{targets.database}.municipio", targets.panel_path, targets.panel_format)
     shared_dir(spark)
-    headline = headline_indicators(stored).checkpoint(eager=True)
+    headline = headline_indicators(panel).checkpoint(eager=True)
     save_recovery_tables(headline, targets.database, mode)
     save_case_folders(headline, targets.parquet_root, mode)
     publish_messages(death_messages(headline), targets.messages, mode)
-    _CREATED_TABLES.update(t.lower() for t in publish_tables(targets.database))
-    return regional_summary(stored)
+    return regional_summary(panel)
 
 
 def search_index_export(panel: DataFrame, path: str, index: str = "regional_summary",

@@ -222,7 +222,10 @@ def reporting_anomaly_detection(panel: DataFrame, baseline_days: int = 28, z: fl
               ordered.rowsBetween(Window.unboundedPreceding, 0)))
           .withColumn("_next_nz", F.min(F.when(x != 0, F.col("_rn"))).over(
               ordered.rowsBetween(0, Window.unboundedFollowing)))
-          .withColumn("_n", F.count(F.lit(1)).over(place_window())))
+          .withColumn("_n", F.count(F.lit(1)).over(place_window()))
+          # a run of zeros is judged by the days before it began, not by its own zeros
+          .withColumn("_before", F.first(F.when(x == 0, F.col("baseline_mean")), ignorenulls=True).over(
+              Window.partitionBy(*PLACE_KEYS, "_last_nz").orderBy("data"))))
     run_length = (F.coalesce(F.col("_next_nz"), F.col("_n") + 1) - F.coalesce(F.col("_last_nz"), F.lit(0)) - 1)
     df = df.withColumn("run_length", F.when(x == 0, run_length).cast("int"))
     spread = F.greatest(F.col("baseline_std"), F.lit(1.0))
@@ -237,7 +240,7 @@ def reporting_anomaly_detection(panel: DataFrame, baseline_days: int = 28, z: fl
         flag("backlog_dump", (x >= min_count) & (score > z), score),
         flag("backlog_dump_deaths", (F.col("obitosNovos") >= min_count) & (d_score > z), d_score),
         flag("zero_run", (x == 0) & (F.col("run_length") >= zero_run)
-             & (F.col("baseline_mean") >= active_mean), F.col("run_length").cast("double")),
+             & (F.col("_before") >= active_mean), F.col("run_length").cast("double")),
         flag("negative_count", (x < 0) | (F.col("obitosNovos") < 0),
              F.least(x, F.col("obitosNovos")).cast("double")),
     )

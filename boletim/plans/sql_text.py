@@ -126,7 +126,7 @@ _SPLIT_SQL = """CASE WHEN contains(line, '"') THEN
 
 _FIELD_SQL = """list_transform(raw_fields, lambda f: nullif(
       CASE WHEN starts_with(trim(f), '"') AND ends_with(trim(f), '"') AND length(trim(f)) >= 2
-           THEN replace(substr(trim(f), 2, length(trim(f)) - 2), '""', '"') ELSE trim(f) END, ''))"""
+           THEN trim(replace(substr(trim(f), 2, length(trim(f)) - 2), '""', '"')) ELSE trim(f) END, ''))"""
 
 # ``xlines`` (every data line with its fields and its file's header verdict).
 EXTRACT_LINES_CTE = f"""

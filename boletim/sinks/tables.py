@@ -7,8 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Marker written for NULL in delimited-text tables, so NULL and "" stay distinct.
-TEXT_NULL_MARKER = "\\N"
+from boletim.storage import path_exists
+
+# Marker written for NULL in delimited-text tables: a control character, so no ordinary text equals it.
+TEXT_NULL_MARKER = "\u0001"
+# Options under which text comes back as it was: padding, quotes, line breaks and microseconds included.
+TEXT_OPTIONS = {
+    "nullValue": TEXT_NULL_MARKER, "header": "true", "multiLine": "true", "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def _quote(name: str) -> str:
@@ -21,12 +29,39 @@ def create_database(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
 
 
+def attach_table(spark: SparkSession, table: str, path: str) -> bool:
+    """True if ``table`` can be read, registering the Parquet files at ``path`` if the catalog lost it.
+
+    A new process with an empty catalog finds the rows that an earlier one stored.
+    """
+    if spark.catalog.tableExists(table):
+        return True
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return False
+    create_database(spark, table)
+    spark.catalog.createTable(table, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+    return True
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` holds rows for."""
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, before)
+
+
 def text_options(fmt: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
     """Writer options, with a distinct NULL marker for delimited text."""
     opts = dict(options or {})
     if fmt == "csv":
-        opts.setdefault("nullValue", TEXT_NULL_MARKER)
-        opts.setdefault("header", "true")
+        opts = TEXT_OPTIONS | opts
     return opts
 
 

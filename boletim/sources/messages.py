@@ -25,8 +25,10 @@ UPDATE_FIELDS = ["regiao", "estado", "municipio", "codmun", "data", "populacaoTC
                  "casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos"]
 
 # Every field is read as text, so numbers keep their JSON spelling for checking.
-_VALUE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in UPDATE_FIELDS]
-                             + [T.StructField("_corrupt", T.StringType())])
+_VALUE_SCHEMA = T.StructType([
+    T.StructField("value", T.StructType([T.StructField(f, T.StringType()) for f in UPDATE_FIELDS])),
+    T.StructField("end", T.IntegerType()), T.StructField("_corrupt", T.StringType())])
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
@@ -49,10 +51,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with parsed update fields (``u``) and ``reason`` (NULL when usable)."""
     text = F.col("value").cast("string")
     utf8 = F.is_valid_utf8(text)
-    parsed = F.from_json(text, _VALUE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    df = messages.withColumn("_text", F.when(utf8, text)).withColumn(
-        "u", F.when(utf8, parsed))
-    is_object = F.trim(F.col("_text")).startswith("{") & F.col("u").isNotNull() & F.col("u._corrupt").isNull()
+    # The reader stops after the first object.  Inside an outer object and an outer array, whatever
+    # follows it breaks at least one of the two.
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), _VALUE_SCHEMA, _STRICT)
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    df = (messages.withColumn("_text", F.when(utf8, text)).withColumn("_parsed", F.when(utf8, parsed))
+          .withColumn("_alone", F.when(utf8, F.size(alone))).withColumn("u", F.col("_parsed.value")))
+    is_object = (F.col("_text").rlike(r"^[ \t\r\n]*\{") & F.col("u").isNotNull() & F.col("_parsed._corrupt").isNull()
+                 & (F.col("_parsed.end") == 1) & (F.col("_alone") == 1))
     def u(f: str) -> Column:
         return F.col(f"u.{f}")
     day_ok = u("data").rlike(r"^\d{4}-\d{2}-\d{2}$") & iso_day(u("data")).isNotNull()
@@ -63,7 +69,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
               .when(u("codmun").isNull() | u("data").isNull(), F.lit("missing_field"))
               .when(~(day_ok & numbers_ok), F.lit("bad_value")))
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).drop("_parsed", "_alone")
 
 
 def quarantine_view(classified: DataFrame) -> DataFrame:

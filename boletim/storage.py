@@ -31,6 +31,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder is there, on any storage that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def fresh_database(prefix: str) -> str:
     """A database name no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

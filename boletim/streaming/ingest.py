@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boletim.sinks.tables import attach_table, create_database, overwrite_partitions
 from boletim.sources import messages as msgs
 from boletim.storage import shared_dir
 
@@ -34,18 +35,6 @@ def pick_winners(updates: DataFrame, keys: list[str], order: list[Column] | None
     return updates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions of ``table`` that ``df`` holds rows for."""
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set(key, before)
-
-
 def merge_partitioned(batch: DataFrame, table: str, path: str, keys: list[str], columns: list[str],
                       partition: str = "data", order: list[Column] | None = None) -> DataFrame:
     """Merge the best row per key into a partitioned table; return the partitions that changed.
@@ -60,10 +49,9 @@ def merge_partitioned(batch: DataFrame, table: str, path: str, keys: list[str],
     spark = batch.sparkSession
     order = order or winner_order()
     incoming = pick_winners(batch, keys, order).select(*columns)
-    if not spark.catalog.tableExists(table):
-        if "." in table:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
-        shared_dir(spark)
+    shared_dir(spark)
+    if not attach_table(spark, table, path):
+        create_database(spark, table)
         first = incoming.checkpoint(eager=True)
         first.hint("rebalance", partition).write.partitionBy(partition).option("path", path).saveAsTable(table)
         return first.select(partition).distinct()
@@ -73,7 +61,6 @@ def merge_partitioned(batch: DataFrame, table: str, path: str, keys: list[str],
             .unionByName(incoming.withColumn("_src", F.lit(1))))
     merged = pick_winners(both, keys, order + [F.col("_src").asc()])
     changed = merged.filter(F.col("_src") == 1).select(partition).distinct()
-    shared_dir(spark)
     staged = merged.join(changed, partition, "left_semi").select(*columns).checkpoint(eager=True)
     if not staged.isEmpty():
         overwrite_partitions(staged.hint("rebalance", partition), table)
@@ -102,14 +89,13 @@ class StreamTargets:
         return f"{self.root}/_checkpoints/{name}"
 
 
-BatchHook = Callable[[DataFrame, DataFrame, int], None]
+BatchHook = Callable[[DataFrame, int], None]
 
 
 def ingest_batch(targets: StreamTargets, after: BatchHook | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` body: quarantine bad messages, merge winners, run ``after``.
 
-    ``after`` receives the batch's usable updates, the days whose stored
-    winners changed and the batch id.
+    ``after`` receives the batch's usable updates and the batch id.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         classified = msgs.classify_messages(batch).persist()
@@ -117,10 +103,9 @@ def ingest_batch(targets: StreamTargets, after: BatchHook | None = None) -> Call
             (msgs.quarantine_view(classified).write.mode("overwrite")
              .parquet(f"{targets.quarantine_path}/batch={batch_id}"))
             updates = msgs.valid_updates(classified)
-            changed = merge_partitioned(updates, targets.panel_table, targets.panel_path,
-                                        ["codmun", "data"], UPDATE_COLUMNS)
+            merge_partitioned(updates, targets.panel_table, targets.panel_path, ["codmun", "data"], UPDATE_COLUMNS)
             if after is not None:
-                after(updates, changed, batch_id)
+                after(updates, batch_id)
         finally:
             classified.unpersist()
     return run

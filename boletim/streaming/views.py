@@ -25,7 +25,7 @@ from boletim.functions.rates import scaled_ratio
 from boletim.plans.publish import DEATH_TOPICS
 from boletim.sinks.messages import MessageSink, publish_messages
 from boletim.sources import messages as msgs
-from boletim.storage import shared_dir
+from boletim.storage import path_exists, shared_dir
 from boletim.streaming.ingest import UPDATE_COLUMNS, StreamTargets, merge_partitioned, run_ingest
 
 # ------------------------------------------------------------ latest report per municipality
@@ -96,7 +96,7 @@ class WindowTargets:
 
     @property
     def totals(self) -> str:
-        return f"{self.database}.totais_estado_dia"
+        return f"{self.root}/totais"
 
     @property
     def final(self) -> str:
@@ -118,20 +118,23 @@ def state_window_batch(targets: WindowTargets):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         shared_dir(spark)
-        updates = on_time(msgs.valid_updates(msgs.classify_messages(batch)))
-        changed = merge_partitioned(updates, targets.winners, f"{targets.root}/vencedores", ["codmun", "data"],
-                                    UPDATE_COLUMNS)
-        touched = spark.table(targets.winners).join(changed, "data", "left_semi")
-        refresh_bounded_table(_daily_totals(touched), targets.totals, f"{targets.root}/totais", "data")
-        # the window of a day is final once the stream has seen a stamp 15 days past it
-        seen = batch.agg(F.max("timestamp").alias("max_ts"))
-        seen.write.mode("overwrite").parquet(f"{targets.progress}/batch={batch_id}")
-        horizon = spark.read.parquet(targets.progress).agg(F.max("max_ts").alias("_h")).first()["_h"]
+        batch = batch.persist()
+        try:
+            updates = on_time(msgs.valid_updates(msgs.classify_messages(batch)))
+            merge_partitioned(updates, targets.winners, f"{targets.root}/vencedores", ["codmun", "data"], UPDATE_COLUMNS)
+            days = updates.select("data").distinct()
+            touched = spark.table(targets.winners).join(days, "data", "left_semi")
+            totals = next_version(_daily_totals(touched), days, targets.totals, batch_id)
+            # the window of a day is final once the stream has seen a stamp 15 days past it
+            seen = batch.agg(F.max("timestamp").alias("max_ts"))
+            seen.write.mode("overwrite").parquet(f"{targets.progress}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+        horizon = earlier_batches(spark, targets.progress, batch_id + 1).agg(F.max("max_ts").alias("_h")).first()["_h"]
         if horizon is None:
             return
-        final = spark.table(targets.totals).filter(day_start() + F.expr(LATENESS) < F.lit(horizon))
-        emitted = spark.read.parquet(targets.final).select("estado", "data") if _exists(spark, targets.final) \
-            else None
+        final = totals.filter(day_start() + F.expr(LATENESS) < F.lit(horizon))
+        emitted = earlier_batches(spark, targets.final, batch_id)
         if emitted is not None:
             final = final.join(emitted, [final.estado.eqNullSafe(emitted.estado), final.data == emitted.data],
                                "left_anti")
@@ -139,29 +142,38 @@ def state_window_batch(targets: WindowTargets):
     return run
 
 
-def refresh_bounded_table(fresh: DataFrame, table: str, path: str, key: str) -> None:
-    """Replace the rows of the keys in ``fresh`` in a table whose size is bounded by design.
+def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` left under ``path``, with their ``batch``; None if there are none.
 
-    The per-state-and-day totals and the per-day maxima hold at most one row
-    per state and day, whatever the data volume, so rewriting them whole is
-    cheaper than keeping one directory per day.  The new content is
-    checkpointed before the table is replaced.
+    A replayed batch thus sees the same as at its first run, whatever it wrote then.
+    """
+    if not path_exists(spark, path):
+        return None
+    found = spark.read.parquet(path)
+    return found.filter(F.col("batch") < batch_id)
+
+
+def next_version(fresh: DataFrame, touched: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write the state after ``batch_id`` as a version of its own, and read it back.
+
+    The state holds at most one row per state and day, so each version is whole: the rows of
+    the previous one, but for the days in ``touched``, which ``fresh`` replaces.  No version is
+    changed in place, so a stop midway loses nothing.
     """
     spark = fresh.sparkSession
-    if spark.catalog.tableExists(table):
-        kept = spark.table(table).join(fresh.select(key).distinct(), key, "left_anti")
-        content = kept.unionByName(fresh.select(*spark.table(table).columns))
-    else:
-        content = fresh
-    content = content.checkpoint(eager=True)
-    content.coalesce(1).write.mode("overwrite").option("path", path).saveAsTable(table)
+    versions = earlier_batches(spark, path, batch_id)
+    last = versions.agg(F.max("batch")).first()[0] if versions is not None else None
+    if last is not None:
+        kept = spark.read.parquet(f"{path}/batch={last}").join(touched, "data", "left_anti")
+        fresh = kept.select(*fresh.columns).unionByName(fresh)
+    fresh.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return spark.read.parquet(f"{path}/batch={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a state."""
+    last = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    return spark.read.parquet(path if last is None else f"{path}/batch={last}")
 
 
 def run_state_daily_windows(stream: DataFrame, targets: WindowTargets, checkpoint: str) -> None:
@@ -173,7 +185,7 @@ def run_state_daily_windows(stream: DataFrame, targets: WindowTargets, checkpoin
 
 def read_state_daily_windows(spark: SparkSession, targets: WindowTargets) -> DataFrame:
     """Every window so far; the ones already final are also in ``targets.final``."""
-    return spark.table(targets.totals).select("estado", "data", "casos_novos", "obitos_novos", "places")
+    return latest_version(spark, targets.totals).select("estado", "data", "casos_novos", "obitos_novos", "places")
 
 
 # ------------------------------------------------------------ death indicators
@@ -203,7 +215,7 @@ class DeathTargets:
 
     @property
     def day_max(self) -> str:
-        return f"{self.stream.database}.maximos_obitos_dia"
+        return f"{self.stream.root}/maximos"
 
     @property
     def published(self) -> str:
@@ -216,20 +228,18 @@ class DeathTargets:
 
 def death_indicator_hook(targets: DeathTargets):
     """Per batch: refresh touched days' maxima and publish the indicators that changed."""
-    def after(updates: DataFrame, changed: DataFrame, batch_id: int) -> None:
+    def after(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         shared_dir(spark)
-        winners = spark.table(targets.stream.panel_table).join(changed, "data", "left_semi")
-        refresh_bounded_table(_day_maxima(winners), targets.day_max, f"{targets.stream.root}/maximos", "data")
-        current = indicator_messages(spark.table(targets.day_max))
-        if _exists(spark, targets.published):
-            last = spark.read.parquet(targets.published)
-            last = last.groupBy("topic").agg(F.max_by("value", "batch").alias("_last"))
-            changed_msgs = current.join(last, "topic", "left").filter(
+        days = updates.select("data").distinct()
+        winners = spark.table(targets.stream.panel_table).join(days, "data", "left_semi")
+        current = indicator_messages(next_version(_day_maxima(winners), days, targets.day_max, batch_id))
+        published = earlier_batches(spark, targets.published, batch_id)
+        if published is not None:
+            last = published.groupBy("topic").agg(F.max_by("value", "batch").alias("_last"))
+            current = current.join(last, "topic", "left").filter(
                 F.col("_last").isNull() | (F.col("_last") != F.col("value"))).select("topic", "value")
-        else:
-            changed_msgs = current
-        out = changed_msgs.checkpoint(eager=True)
+        out = current.checkpoint(eager=True)
         publish_messages(out.select("topic", F.lit(None).cast("binary").alias("key"), "value"),
                          MessageSink.files(f"{targets.outbox}/batch={batch_id}"), mode="overwrite")
         out.write.mode("overwrite").parquet(f"{targets.published}/batch={batch_id}")
@@ -243,7 +253,7 @@ def run_death_indicators(stream: DataFrame, targets: DeathTargets) -> None:
 
 def read_death_indicators(spark: SparkSession, targets: DeathTargets) -> DataFrame:
     """The current value of each death-group indicator as its message."""
-    return indicator_messages(spark.table(targets.day_max))
+    return indicator_messages(latest_version(spark, targets.day_max))
 
 
 # ---------------------------------------------------------------- the same results in plain SQL

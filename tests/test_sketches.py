@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from boletim import jobs
 from boletim.functions.rates import double_ratio
-from boletim.operators.revisions import current_panel, latest_per_place, municipal
+from boletim.operators.revisions import latest_per_place, municipal
 from boletim.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -36,7 +36,7 @@ def test_percentiles_rank_within_one_percent(spark):
     src = f"{data_root()}/odd"
     got = {r.regiao: r for r in jobs.approx_incidence_percentiles(spark, src).collect()}
     estados = read_table(spark, src, "estados").select("estado", F.col("regiao").alias("r"))
-    latest = municipal(latest_per_place(current_panel(read_table(spark, src, "painel"))))
+    latest = latest_per_place(municipal(read_table(spark, src, "painel")))
     vals = (latest.join(estados, "estado", "left")
             .select("r", double_ratio("casosAcumulado", "populacaoTCU2019", 100_000).alias("i"))
             .filter("i is not null").groupBy("r").agg(F.sort_array(F.collect_list("i")).alias("v")).collect())
