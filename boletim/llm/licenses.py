@@ -46,7 +46,7 @@ CANDIDATE = r"(?i)licen[sc]e|permission|public domain"
 # Words that tell licences apart and may not differ, besides numbers.
 DECISIVE = frozenset("mit apache bsd isc gnu lesser affero general mozilla cc cc0 by nc nd sa unencumbered".split())
 BEST = 3  # notices compared word by word, by the bytes they save
-LEAST_WORDS = 0.8  # share of a notice's words that must be there, in order
+LEAST_WORDS = 0.7  # share of a notice's words that must be there, in order
 CONTEXT = 400  # characters around the candidate word that make up a block, in lines longer than that
 
 FOUND = "doc_id long, license string, start long, block string, saved double, changes array<string>"
