@@ -82,6 +82,11 @@ def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.latest_snapshot(_panel(spark, source_dir))
 
 
+def panel_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every published version of each place-day with the span it was current."""
+    return series.panel_revision_history(_panel(spark, source_dir))
+
+
 def municipal_daily_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine indicators of every current municipal row on every reported date."""
     return indicators.municipal_daily_dashboard(_panel(spark, source_dir))
@@ -393,6 +398,18 @@ def catalog_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         spark.sql(f"DROP DATABASE {PUBLISH_DATABASE} CASCADE")
 
 
+def extract_folder_publish_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw extract files, publish the indicators and return the regional summary."""
+    root = run_dir(spark, "extract-publish")
+    targets = _publish_targets(root, fresh_database("covidbr_extracts"))
+    return publish.publish_extracts(_lines(spark, source_dir), targets, f"{root}/quarentena")
+
+
+def dashboard_index_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First refresh of the dashboard's index: place-days published in the last 90 days of the panel."""
+    return publish.refresh_dashboard_index(_panel(spark, source_dir), run_dir(spark, "dashboard-index"))
+
+
 def recovery_tables_save(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the recovery peaks as two catalog tables; return what they hold."""
     db = fresh_database("painel_recovery")

@@ -43,6 +43,11 @@ def is_national() -> Column:
             & (F.trim(F.col("regiao")) == F.lit(NATIONAL_REGION)))
 
 
+def has_place() -> Column:
+    """Rows that name a municipality or a state, or belong to the national series."""
+    return F.col("codmun").isNotNull() | F.col("estado").isNotNull() | is_national()
+
+
 def with_place(df: DataFrame) -> DataFrame:
     """Add ``grain`` and ``state_key`` (estado for state rows, else NULL)."""
     return (df.withColumn("grain", grain())

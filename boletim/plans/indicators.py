@@ -23,7 +23,7 @@ from boletim.functions.rates import scaled_ratio
 from boletim.functions.text import nfc_trim
 from boletim.operators.relational import peak
 from boletim.operators.revisions import (
-    PLACE_KEYS, current_panel, is_national, latest_per_place, municipal, tie_break, with_place, with_report_date,
+    PLACE_KEYS, current_panel, has_place, is_national, latest_per_place, municipal, tie_break, with_place, with_report_date,
 )
 
 
@@ -149,8 +149,7 @@ def latest_snapshot(panel: DataFrame, where: Column | None = None) -> DataFrame:
 
 def latest_snapshot_by_place(panel: DataFrame) -> DataFrame:
     """Each place's own latest report with its indicators (municipal, state and national)."""
-    known = F.col("codmun").isNotNull() | F.col("estado").isNotNull() | is_national()
-    latest = latest_per_place(panel.filter(known))
+    latest = latest_per_place(panel.filter(has_place()))
     rate = {i.name: i for i in INDICATORS}
     return latest.select(
         F.col("grain"), F.col("codmun"), F.col("estado"),

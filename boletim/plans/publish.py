@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.plans.indicators import group_names, headline_indicators
+from boletim.operators.revisions import current_panel, has_place
+from boletim.plans.quality import csv_line_quarantine, parse_extract_lines
 from boletim.plans.reports import normalize_date, regional_summary
 from boletim.sinks.files import export_search_index, write_parquet_snappy
 from boletim.sinks.messages import MessageSink, publish_messages
@@ -124,6 +126,57 @@ def run_pipeline(panel: DataFrame, targets: PublishTargets) -> DataFrame:
     return regional_summary(panel)
 
 
+def publish_extracts(lines: DataFrame, targets: PublishTargets, quarantine_path: str) -> DataFrame:
+    """The whole job from raw extract lines: load them, publish the indicators, return the regional summary.
+
+    Lines that cannot load, and all lines of files with a wrong header, are kept with the reason
+    under ``quarantine_path``.  Without ``overwrite`` nothing is written if any output exists.
+    """
+    spark = lines.sparkSession
+    if not targets.overwrite:
+        found = existing_outputs(spark, targets) + [p for p in [quarantine_path] if path_exists(spark, p)]
+        if found:
+            raise FileExistsError(f"already published: {', '.join(found)}")
+    csv_line_quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
+    return run_pipeline(parse_extract_lines(lines), targets)
+
+
+def place_day_id() -> Column:
+    """Id of a place's report of one day in the dashboard's index."""
+    day = F.date_format("data", "yyyy-MM-dd")
+    return (F.when(F.col("codmun").isNotNull(), F.concat(F.lit("m:"), F.col("codmun").cast("string"), F.lit(":"), day))
+            .when(F.col("estado").isNotNull(), F.concat(F.lit("e:"), F.col("estado"), F.lit(":"), day))
+            .otherwise(F.concat(F.lit("n:"), day)))
+
+
+INDEXED_COLUMNS = ["regiao", "estado", "municipio", "codmun", "data", "populacaoTCU2019",
+                   "casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos"]
+
+
+def refresh_dashboard_index(panel: DataFrame, path: str, index: str = "painel", first_days: int = 90) -> DataFrame:
+    """Write index entries of every place-day published or revised since the last refresh; return them.
+
+    ``path`` keeps one bulk file folder per refresh, named by the latest publication it loaded,
+    which is where the next refresh starts.  The first one goes back ``first_days`` days.  Ids are
+    stable, so loading all refreshes in turn leaves the index as one full load would.
+    """
+    spark = panel.sparkSession
+    newest = panel.agg(F.unix_micros(F.max("publicado_em"))).first()[0]
+    loaded = f"{path}/loaded"
+    since = spark.read.parquet(loaded).agg(F.max("until")).first()[0] if path_exists(spark, loaded) else None
+    if since is None:
+        since = (newest or 0) - first_days * 86_400_000_000
+    current = current_panel(panel.filter(has_place()))
+    fresh = current.filter(F.unix_micros("publicado_em") > F.lit(since))
+    entries = fresh.withColumn("doc_id", place_day_id()).select(
+        "doc_id", F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index"))).alias("action"),
+        F.to_json(F.struct(*INDEXED_COLUMNS)).alias("document"))
+    if newest is not None and newest > since:
+        entries.select(F.concat_ws("\n", "action", "document")).write.mode("overwrite").text(f"{path}/until={newest}")
+        spark.range(1).select(F.lit(newest).alias("until")).write.mode("append").parquet(loaded)
+    return entries
+
+
 def search_index_export(panel: DataFrame, path: str, index: str = "regional_summary",
                         mode: str = "errorifexists") -> DataFrame:
     """Write the regional summary as search-index bulk lines keyed by region."""
@@ -168,7 +221,30 @@ FROM ({REGIONAL_SUMMARY_SQL})"""
     return out
 
 
+def _dashboard_index_sql() -> str:
+    from boletim.plans.sql_text import TIE_BREAK_SQL
+    fields = ", ".join(f"'{c}', {'strftime(data, $$%Y-%m-%d$$)' if c == 'data' else c}" for c in INDEXED_COLUMNS)
+    from boletim.plans.sql_text import with_current
+    return with_current(f"""
+, place AS (
+  SELECT * FROM cur WHERE codmun IS NOT NULL OR estado IS NOT NULL
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY data ORDER BY publicado_em DESC NULLS LAST, {TIE_BREAK_SQL}) AS rn
+    FROM dated WHERE data IS NOT NULL AND codmun IS NULL AND estado IS NULL AND trim(regiao) = 'Nacional')
+  WHERE rn = 1
+), ids AS (
+  SELECT *, CASE WHEN codmun IS NOT NULL THEN 'm:' || codmun || ':' WHEN estado IS NOT NULL THEN 'e:' || estado || ':'
+                 ELSE 'n:' END || strftime(data, '%Y-%m-%d') AS doc_id
+  FROM place WHERE publicado_em > (SELECT max(publicado_em) FROM painel) - INTERVAL 2160 HOUR)
+SELECT doc_id, '{{"index":{{"_index":"painel","_id":' || to_json(doc_id) || '}}}}' AS action,
+       regexp_replace(regexp_replace(json_object({fields})::VARCHAR, '"[A-Za-z_0-9]+":null,', '', 'g'),
+                      ',?"[A-Za-z_0-9]+":null', '', 'g') AS document
+FROM ids""")
+
+
 SQL_STATEMENTS = _publish_sql()
+DASHBOARD_INDEX_REFRESH_SQL = _dashboard_index_sql()
 INDICATOR_PUBLISH_RUN_SQL = SQL_STATEMENTS["indicator_publish_run"]
 CATALOG_AUDIT_SQL = SQL_STATEMENTS["catalog_audit"]
 RECOVERY_TABLES_SAVE_SQL = SQL_STATEMENTS["recovery_tables_save"]

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-from boletim.operators.revisions import PLACE_KEYS, current_panel, municipal, place_window
+from boletim.operators.revisions import (
+    PLACE_KEYS, current_panel, has_place, municipal, place_window, with_place, with_report_date,
+)
 
 CURRENT_COLUMNS = ["grain", "codmun", "estado", "regiao", "municipio", "data", "populacaoTCU2019",
                    "casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos",
@@ -189,6 +191,20 @@ def new_cases_forecast(panel: DataFrame, horizon: int = 7, level_days: int = 7,
                         "horizon", forecast.alias("forecast_casos"), "level", "trend", "last_report")
 
 
+def panel_revision_history(panel: DataFrame) -> DataFrame:
+    """Every published version of each place-day, with the span in which it was the current one.
+
+    For any moment, the versions valid then are the panel as published by that moment.  Repeats
+    of one publication collapse in every task before the shuffle.
+    """
+    rows = with_place(with_report_date(panel.filter(has_place()))).filter(F.col("data").isNotNull())
+    versions = rows.dropDuplicates([*PLACE_KEYS, "data", "publicado_em"])
+    w = Window.partitionBy(*PLACE_KEYS, "data").orderBy("publicado_em")
+    return versions.select(
+        "grain", "codmun", "estado", "data", F.row_number().over(w).alias("version"), F.col("publicado_em").alias("valid_from"),
+        F.lead("publicado_em").over(w).alias("valid_to"), "casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos")
+
+
 def reporting_anomaly_detection(panel: DataFrame, baseline_days: int = 28, z: float = 6.0,
                                 min_count: int = 10, zero_run: int = 7,
                                 active_mean: float = 1.0) -> DataFrame:

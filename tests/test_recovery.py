@@ -136,3 +136,39 @@ def test_long_silence_is_flagged_on_every_day(spark):
         *[F.lit(None).cast("long").alias(c) for c in ("casosAcumulado", "obitosAcumulado", "Recuperadosnovos",
                                                       "emAcompanhamentoNovos", "populacaoTCU2019")])
     assert reporting_anomaly_detection(days).filter("anomaly = 'zero_run'").count() == 60
+
+
+def test_extracts_are_published_as_their_own_panel(spark):
+    from boletim import jobs
+    source = f"{data_root()}/sf0.001"
+    got = [tuple(r) for r in jobs.extract_folder_publish_run(spark, source).collect()]
+    rows = jobs.csv_extract_ingest(spark, source).toPandas()
+    want = {i or "": (g["casosAcumulado"].max(), g["obitosAcumulado"].max(), str(g["data"].dropna().max()))
+            for i, g in rows.fillna({"regiao": ""}).groupby("regiao")}
+    assert {r[0] or "": r[1:] for r in got} == want
+    assert [r[0] or "" for r in got] == sorted(want)
+
+
+def test_history_rebuilds_the_panel_of_any_moment(spark):
+    from boletim import jobs
+    from boletim.operators.revisions import current_panel, has_place
+    panel = read_table(spark, f"{data_root()}/odd", "painel")
+    history = jobs.panel_revision_history(spark, f"{data_root()}/odd").cache()
+    for moment in panel.selectExpr("percentile(unix_seconds(publicado_em), array(0.3, 0.9, 1.0))").first()[0]:
+        at = F.timestamp_seconds(F.lit(int(moment)))
+        valid = history.filter((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        then = current_panel(panel.filter(has_place() & (F.col("publicado_em") <= at)))
+        key = ["grain", "codmun", "data"]
+        assert valid.count() == then.count()
+        assert canon_rows(valid.select(*key, F.col("valid_from")).collect()) == canon_rows(then.select(*key, "publicado_em").collect())
+
+
+def test_second_refresh_holds_only_what_is_new(spark, scratch_dir):
+    panel = read_table(spark, f"{data_root()}/sf0.001", "painel")
+    middle = panel.selectExpr("percentile_approx(publicado_em, 0.9)").first()[0]
+    first = publish.refresh_dashboard_index(panel.filter(F.col("publicado_em") <= F.lit(middle)), scratch_dir, first_days=100_000)
+    loaded = {r.doc_id: r.document for r in first.collect()}
+    loaded |= {r.doc_id: r.document for r in publish.refresh_dashboard_index(panel, scratch_dir).collect()}
+    full = publish.refresh_dashboard_index(panel, f"{scratch_dir}/other", first_days=100_000)
+    assert loaded == {r.doc_id: r.document for r in full.collect()}
+    assert publish.refresh_dashboard_index(panel, scratch_dir).count() == 0
