@@ -2,8 +2,9 @@
 
 A document is the multiset of its five-word shingles.  Signatures are cut into bands;
 documents that share a band are candidates, and their multisets are compared exactly.
-Within a band, everyone is first compared with one leader and groups are merged, so copies
-never meet in all pairs; only members of a band that still belong to different groups do.
+Within a band, everyone is first compared with one leader and groups are merged, which settles
+nearly all copies.  Members of a band that still belong to different groups are then compared
+inside tasks, which return only the links that join two groups.
 """
 
 from __future__ import annotations
@@ -16,13 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.llm.bagminhash import REGISTERS, signatures
-from boletim.llm.columns import mix, polynomial, shingles, slices, utf8, words
+from boletim.llm.columns import mix, shingles, slices, utf8, words
 from boletim.llm.workspace import Workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BAND_REGISTERS = 5  # 25 bands of 5: a pair at similarity 0.8 is missed once in 20,000 times
 LEADER_ROUNDS = 2
+# Text that one task compares at once in the last step; larger bands are dealt out in blocks.
+BLOCK_BYTES = 4_000_000
+# Pairs whose signatures agree less are not compared exactly (five standard errors below 0.8).
+LEAST_AGREEMENT = 0.62
 _BASE = 0xA0761D6478BD642F
 _ELEMENT = np.uint64((1 << 48) - 1)
 
@@ -35,6 +40,17 @@ def bags(column: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.n
     return np.unique(rows.astype(np.uint64) << np.uint64(48) | found >> np.uint64(16), return_counts=True)
 
 
+def band_keys(column: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures and band keys of a column of texts, one row each."""
+    keys, counts = bags(column, width)
+    signed = signatures((keys >> np.uint64(48)).astype(np.int64), keys & _ELEMENT, counts, len(column))
+    rows = signed.reshape(len(column), -1, BAND_REGISTERS)
+    bands = np.zeros(rows.shape[:2], np.uint64)
+    for i in range(BAND_REGISTERS):
+        bands = bands * np.uint64(_BASE) + rows[:, :, i]
+    return signed, mix(bands + np.arange(1, bands.shape[1] + 1, dtype=np.uint64)).view(np.int64)
+
+
 def sign(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """Band keys of each document, and two numbers that texts of equal words share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,23 +59,18 @@ def sign(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
                 n = len(piece)
                 data, offsets = utf8(piece.column("text"))
                 hashes, word_offsets = words(data, offsets)
-                keys, counts = bags(piece.column("text"), width)
-                signed = signatures((keys >> np.uint64(48)).astype(np.int64), keys & _ELEMENT, counts, n)
-                bands = np.stack([polynomial(row, BAND_REGISTERS, _BASE)[::BAND_REGISTERS] for row in signed])
-                bands = mix(bands + np.arange(1, bands.shape[1] + 1, dtype=np.uint64))
+                _, bands = band_keys(piece.column("text"), width)
                 # Texts are copies if their words are; without words, if their bytes are.
-                copies = []
-                for base in (_BASE, _BASE + 2):
-                    at = []
-                    for i in range(n):
-                        own = hashes[word_offsets[i]:word_offsets[i + 1]]
-                        own = own if len(own) else data[offsets[i]:offsets[i + 1]].astype(np.uint64)
-                        at.append(_digest(own, base))
-                    copies.append(np.array(at, np.uint64).view(np.int64))
+                copies = np.zeros((2, n), np.uint64)
+                for i in range(n):
+                    own = hashes[word_offsets[i]:word_offsets[i + 1]]
+                    own = own if len(own) else data[offsets[i]:offsets[i + 1]].astype(np.uint64)
+                    copies[:, i] = _digest(own, _BASE), _digest(own, _BASE + 2)
+                worded = np.diff(word_offsets) > 0  # texts without words have no bands, only copies
+                ends = np.concatenate([[0], np.cumsum(worded) * bands.shape[1]]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    piece.column("doc_id"), pa.array(copies[0]), pa.array(copies[1]),
-                    pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * bands.shape[1],
-                                             pa.array(bands.reshape(-1).view(np.int64)))],
+                    piece.column("doc_id"), *map(pa.array, copies.view(np.int64)),
+                    pa.ListArray.from_arrays(ends, pa.array(bands[worded].reshape(-1)))],
                     names=["doc_id", "copy_a", "copy_b", "bands"])
 
     return documents.select("doc_id", "text").mapInArrow(run, SIGNED)
@@ -93,6 +104,54 @@ def linked(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def joining(similarity: float, width: int = SHINGLE_WORDS):
+    """Compares the members of each band that have different labels; returns links that join two groups."""
+    def compare(table: pa.Table) -> pa.Table:
+        firsts = table.group_by("doc_id").aggregate([("text", "min"), ("label", "min")]).sort_by("doc_id")
+        ids, labels = firsts.column("doc_id").to_numpy(), firsts.column("label_min").to_numpy()
+        texts = pa.concat_arrays(firsts.column("text_min").chunks)
+        parts = [(band_keys(texts[k:k + 500], width), bags(texts[k:k + 500], width)) for k in range(0, len(texts), 500)]
+        signed, bands = (np.concatenate([part[0][i] for part in parts]) for i in (0, 1))
+        shingle_bags = []
+        for k, (_, (keys, counts)) in enumerate(parts):
+            cuts = np.searchsorted(keys >> np.uint64(48), np.arange(len(texts[500 * k:500 * k + 500]) + 1).astype(np.uint64))
+            shingle_bags += [(keys[a:b] & _ELEMENT, counts[a:b]) for a, b in zip(cuts, cuts[1:])]
+        parent = {int(x): int(x) for x in labels}
+
+        def root(x: int) -> int:
+            while parent[x] != x:
+                parent[x] = x = parent[parent[x]]
+            return x
+
+        order = table.select(["band", "block", "doc_id"]).sort_by([("band", "ascending"), ("block", "ascending")])
+        band, block, doc = (c.to_numpy() for c in order.columns)
+        edges = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (block[1:] != block[:-1]), [True]]))
+        found = []
+        for a, b in zip(edges, edges[1:]):
+            members = np.unique(np.searchsorted(ids, doc[a:b]))
+            for at, x in enumerate(members[:-1]):
+                others = members[at + 1:]
+                others = others[(signed[others] == signed[x]).mean(axis=1) >= LEAST_AGREEMENT]
+                shared = bands[others] == bands[x]
+                others = others[bands[x][shared.argmax(axis=1)] == band[a]]  # in their first common band only
+                for y in others:
+                    if (i := root(int(labels[x]))) != (j := root(int(labels[y]))) and _similar(
+                            shingle_bags[x], shingle_bags[y], similarity):
+                        parent[max(i, j)] = min(i, j)
+                        found.append((int(ids[x]), int(ids[y])))
+        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
+    return compare
+
+
+def _similar(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], similarity: float) -> bool:
+    """True if two multisets, as ascending elements and counts, reach the similarity."""
+    (a, n), (b, m) = one, other
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    same = b[at] == a
+    shared = np.minimum(n[same], m[at[same]]).sum()
+    return shared >= similarity * (n.sum() + m.sum() - shared)
+
+
 def groups(links: DataFrame, work: Workspace) -> DataFrame:
     """The smallest document id that each linked document is connected to, as ``doc_id, label``."""
     edges = work.keep(links.select("a", "b").union(links.select("b", "a")).distinct())
@@ -110,6 +169,18 @@ def groups(links: DataFrame, work: Workspace) -> DataFrame:
             return labels
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """Deal members of bands out to tasks; a band too large for one is cut, and every two blocks meet once."""
+    sizes = members.groupBy("band").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int").alias("blocks"))
+    slots = 1 + (members.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    own = F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1),
+                        lambda i: F.least(i, F.col("own")) * 100_000 + F.greatest(i, F.col("own")))
+    return (members.join(sizes, "band").withColumn("own", own).withColumn("block", F.explode(meets))
+            .select("doc_id", "band", "label", "text", F.col("block").cast("long").alias("block"),
+                    F.pmod(F.xxhash64("band", "block"), F.lit(slots)).alias("slot")))
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Every document's group: ``doc_id, class_id, class_size``; the class is its smallest document id.
 
@@ -144,10 +215,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         if turn < LEADER_ROUNDS:
             pairs = now.where("label <> head_label").select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b"))
             members = now.where("doc_id <> head").select("doc_id", "band", "ties")  # the leader has met everyone
+            found = work.keep(linked(pairs.distinct(), texts, similarity))
         else:
-            other = now.select("band", F.col("doc_id").alias("b"), F.col("label").alias("other"))
-            pairs = now.join(other, "band").where("label < other").select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
-        found = work.keep(linked(pairs.distinct(), texts, similarity))
+            found = work.keep(_blocks(now.select("doc_id", "band", "label").join(texts, "doc_id"))
+                              .groupBy("slot").applyInArrow(joining(similarity), "a long, b long"))
         links = found if links is None else links.union(found)
         if not found.isEmpty():
             labels = groups(links, work)
