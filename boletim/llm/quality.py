@@ -20,7 +20,7 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 NGRAMS = (2, 3, 4)
 # Labelled documents the model is fitted on, at most about this many.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 5_000
 EPOCHS = 5
 RATE = 1.0
 _BASE = 0x9FB21C651E98DF25
@@ -70,20 +70,31 @@ def training_rows(documents: DataFrame, labels: DataFrame, label: str,
     return [(r.text or "", r.label) for r in rows]
 
 
+def _shares(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features of all texts in a row, each one's share of its text, and where texts begin and end."""
+    found, shares, ends = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], [np.zeros(1, np.int64)]
+    for piece in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])) if texts else ():
+        buckets, rows = features(piece.column("text"))
+        keys, times = np.unique(rows * BUCKETS + buckets, return_counts=True)
+        totals = np.bincount(rows, minlength=len(piece))
+        found.append((keys % BUCKETS).astype(np.int32))
+        shares.append((times / totals[keys // BUCKETS]).astype(np.float32))
+        ends.append(ends[-1][-1] + np.searchsorted(keys // BUCKETS, np.arange(1, len(piece) + 1)))
+    return np.concatenate(found), np.concatenate(shares), np.concatenate(ends)
+
+
 def fit(rows: list[tuple[str, int]], epochs: int = EPOCHS, rate: float = RATE, seed: int = 7) -> Model:
     """Train vectors and weights by stochastic gradient descent on the cross-entropy."""
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1.0 / DIMENSIONS, 1.0 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    documents = []
-    for text, label in rows:
-        found, times = np.unique(features(pa.array([text]))[0], return_counts=True)
-        if len(found):
-            documents.append((found, (times / times.sum()).astype(np.float32), label))
+    every, every_share, ends = _shares([text for text, _ in rows])
+    documents = [(slice(a, b), label) for a, b, (_, label) in zip(ends, ends[1:], rows, strict=False) if b > a]
     steps = max(1, epochs * len(documents))
     for done in range(epochs):
         for k, i in enumerate(random.permutation(len(documents))):
-            found, shares, label = documents[i]
+            place, label = documents[i]
+            found, shares = every[place], every_share[place]
             step = rate * (1 - (done * len(documents) + k) / steps)
             average = shares @ vectors[found]
             odds = np.exp((z := average @ weights + bias) - z.max())
