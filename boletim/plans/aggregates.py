@@ -140,14 +140,18 @@ def top_places_per_state_latest(panel: DataFrame, k: int = 5) -> DataFrame:
 
 
 def state_reconciliation(panel: DataFrame) -> DataFrame:
-    """Each current state row against the sum of its current municipal rows on that date."""
-    current = current_panel(panel)
-    states = current.filter(F.col("grain") == "estado").select(
-        "estado", "data", F.col("casosNovos").alias("state_new"), F.col("obitosNovos").alias("state_deaths"))
-    sums = (municipal(current).groupBy(F.col("estado").alias("_estado"), F.col("data").alias("_data"))
-            .agg(_sum("casosNovos", "municipal_new"), _sum("obitosNovos", "municipal_deaths")))
-    joined = states.join(sums, (F.col("estado") == F.col("_estado")) & (F.col("data") == F.col("_data")), "left")
-    return joined.select(
+    """Each current state row against the sum of its current municipal rows on that date.
+
+    One pass: both kinds of rows meet in the same aggregate per state and date.
+    """
+    state, place = F.col("grain") == "estado", F.col("grain") == "municipio"
+    both = current_panel(panel).groupBy("estado", "data").agg(
+        F.count(F.when(state, 1)).alias("rows"),
+        F.max(F.when(state, F.col("casosNovos"))).alias("state_new"),
+        F.max(F.when(state, F.col("obitosNovos"))).alias("state_deaths"),
+        F.sum(F.when(place, F.col("casosNovos"))).alias("municipal_new"),
+        F.sum(F.when(place, F.col("obitosNovos"))).alias("municipal_deaths"))
+    return both.filter(F.col("rows") > 0).select(
         "estado", "data", "state_new", "municipal_new",
         F.try_subtract(F.col("state_new"), F.col("municipal_new")).alias("diff"),
         "state_deaths", "municipal_deaths",
@@ -155,15 +159,16 @@ def state_reconciliation(panel: DataFrame) -> DataFrame:
 
 
 def national_reconciliation(panel: DataFrame) -> DataFrame:
-    """Each current national row against the sum of the current state rows on that date."""
-    current = current_panel(panel)
-    national = current.filter(is_national()).select("data", F.col("casosAcumulado").alias("national_cases"))
-    sums = (current.filter(F.col("grain") == "estado").groupBy(F.col("data").alias("_data"))
-            .agg(_sum("casosAcumulado", "state_cases"), F.count(F.lit(1)).alias("states")))
-    joined = national.join(sums, F.col("data") == F.col("_data"), "left")
-    return joined.select("data", "national_cases", "state_cases",
-                         F.coalesce(F.col("states"), F.lit(0)).cast("bigint").alias("states"),
-                         F.try_subtract(F.col("national_cases"), F.col("state_cases")).alias("diff"))
+    """Each current national row against the sum of the current state rows on that date, in one pass."""
+    state = F.col("grain") == "estado"
+    both = current_panel(panel.filter(F.col("codmun").isNull())).groupBy("data").agg(
+        F.count(F.when(is_national(), 1)).alias("rows"),
+        F.max(F.when(is_national(), F.col("casosAcumulado"))).alias("national_cases"),
+        F.sum(F.when(state, F.col("casosAcumulado"))).alias("state_cases"),
+        F.count(F.when(state, 1)).alias("states"))
+    return both.filter(F.col("rows") > 0).select(
+        "data", "national_cases", "state_cases", "states",
+        F.try_subtract(F.col("national_cases"), F.col("state_cases")).alias("diff"))
 
 
 def register_population_check(municipios: DataFrame, estados: DataFrame) -> DataFrame:

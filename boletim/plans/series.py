@@ -1,10 +1,9 @@
 """Per-place series analytics over the current panel.
 
-All steps here run on the current panel, which is partitioned by place and
-holds at most one report per place and day.  Their windows use the same
-place partitioning, so after the one shuffle that resolves revisions they
-only re-sort within partitions; a place's series is bounded by the number of
-report days however large the panel grows.
+All steps here run on the current panel, which holds at most one report per
+place and day.  One shuffle by place and day resolves revisions, a second one
+by place serves all windows of a query; a place's series is bounded by the
+number of report days however large the panel grows.
 """
 
 from __future__ import annotations
@@ -153,8 +152,7 @@ def cumulative_monotone_repair(panel: DataFrame) -> DataFrame:
     """Each municipality's cumulative cases repaired into the closest non-decreasing series.
 
     Isotonic regression has no relational form, so each place's series (at
-    most one value per day) is fitted in one pandas call; the grouping keys
-    match the current panel's partitioning, so no extra shuffle is planned.
+    most one value per day) is fitted in one pandas call.
     """
     rows = (current_municipal(panel).filter(F.col("casosAcumulado").isNotNull())
             .select(*PLACE_KEYS, "data", "casosAcumulado"))
