@@ -160,33 +160,34 @@ def cumulative_monotone_repair(panel: DataFrame) -> DataFrame:
         _repair_group, "codmun bigint, data date, casosAcumulado bigint, repaired double")
 
 
-def new_cases_forecast(panel: DataFrame, horizon: int = 7, level_days: int = 7,
-                       trend_days: int = 28) -> DataFrame:
+def weekday_factors(panel: DataFrame) -> DataFrame:
+    """How new municipal cases of each weekday compare with the average day, as ``weekday, factor`` (seven rows)."""
+    days = with_report_date(municipal(panel)).select(F.weekday("data").alias("weekday"), "casosNovos").dropna()
+    means = days.groupBy("weekday").agg(F.avg("casosNovos").alias("mean"))
+    every = F.avg("mean").over(Window.partitionBy(F.lit(1)))
+    return means.select("weekday", F.when((F.col("mean") > 0) & (every > 0), F.col("mean") / every).otherwise(1.0).alias("factor"))
+
+
+def new_cases_forecast(panel: DataFrame, horizon: int = 7, level_days: int = 14) -> DataFrame:
     """Next ``horizon`` days of new cases per municipality from its reported history.
 
-    Level = mean new cases over the last ``level_days`` days of the place's
-    series (centred ``(level_days - 1) / 2`` days before its last report);
-    trend = least-squares slope of new cases per day over the last
-    ``trend_days`` days.  The forecast for day ``h`` after the last report is
-    ``level + trend * (h + (level_days - 1) / 2)``, floored at 0.  Everything
-    is one aggregate per place on the place-partitioned current panel.
+    Reporting follows the week, so counts are first divided by the weekday's factor.  The level
+    is their median over the last ``level_days`` days of the place's series, which backlog dumps
+    and corrections hardly move; each forecast is the level times the factor of its weekday,
+    at least 0.
     """
+    factors = F.broadcast(weekday_factors(panel))  # seven rows
     rows = current_municipal(panel).filter(F.col("casosNovos").isNotNull())
-    last = F.max("data").over(place_window())
-    age = F.datediff(F.col("_last"), F.col("data"))
-    recent = rows.withColumn("_last", last).withColumn("_age", age)
-    day = F.unix_date(F.col("data")).cast("double")
-    in_trend = F.col("_age") < trend_days
-    fitted = recent.groupBy(*PLACE_KEYS).agg(
-        F.max("data").alias("last_report"),
-        F.avg(F.when(F.col("_age") < level_days, F.col("casosNovos"))).alias("level"),
-        F.regr_slope(F.when(in_trend, F.col("casosNovos").cast("double")), F.when(in_trend, day)).alias("trend"))
-    offset = (level_days - 1) / 2.0
-    steps = fitted.select("codmun", "last_report", "level", F.coalesce(F.col("trend"), F.lit(0.0)).alias("trend"),
-                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    forecast = F.greatest(F.lit(0.0), F.col("level") + F.col("trend") * (F.col("horizon") + F.lit(offset)))
-    return steps.select("codmun", F.date_add(F.col("last_report"), F.col("horizon")).alias("data"),
-                        "horizon", forecast.alias("forecast_casos"), "level", "trend", "last_report")
+    recent = rows.withColumn("_last", F.max("data").over(place_window())).filter(
+        F.datediff(F.col("_last"), F.col("data")) < level_days)
+    levels = (recent.withColumn("weekday", F.weekday("data")).join(factors, "weekday", "left")
+              .groupBy(*PLACE_KEYS).agg(F.max("data").alias("last_report"),
+                                        F.median(F.col("casosNovos") / F.coalesce("factor", F.lit(1.0))).alias("level")))
+    steps = levels.select("codmun", "last_report", "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    steps = steps.withColumn("data", F.date_add("last_report", F.col("horizon"))).withColumn("weekday", F.weekday("data"))
+    return steps.join(factors, "weekday", "left").select(
+        "codmun", "data", "horizon", F.greatest(F.lit(0.0), F.col("level") * F.coalesce("factor", F.lit(1.0))).alias("forecast_casos"),
+        "level", "last_report")
 
 
 def panel_revision_history(panel: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from boletim.plans import series
 from boletim.plans.series import isotonic_fit
+from boletim.sources.tables import read_table
+from tests.conftest import data_root
 from tests.test_edge_cases import panel_of
 
 
@@ -79,24 +82,28 @@ def test_latest_revision_wins(spark):
     assert len(out) == 1 and out[0].casosAcumulado == 6
 
 
-def test_forecast_continues_a_linear_trend(spark):
-    values = [10 + 2 * i for i in range(40)]
-    panel = series_panel(spark, 9, values, field="casosNovos")
-    out = series.new_cases_forecast(panel).orderBy("horizon").toPandas()
-    expected = [10 + 2 * (39 + h) for h in range(1, 8)]
-    assert np.allclose(out["forecast_casos"], expected)
-    assert list(out["data"]) == [dt.date(2021, 1, 1) + dt.timedelta(days=39 + h) for h in range(1, 8)]
-
-
-def test_forecast_beats_flat_mean_on_held_out_days(spark):
-    rng = random.Random(11)
-    truth = [max(0.0, 5 + 0.8 * i + rng.gauss(0, 2)) for i in range(60)]
-    history = [int(round(v)) for v in truth[:53]]
-    out = series.new_cases_forecast(series_panel(spark, 9, history, field="casosNovos")).orderBy("horizon")
-    fc = np.array([r.forecast_casos for r in out.collect()])
-    held = np.array(truth[53:60])
-    flat = np.full(7, np.mean(history))
-    assert np.abs(fc - held).mean() < np.abs(flat - held).mean()
+def test_forecast_follows_the_week(spark):
+    week = [10, 20, 30, 40, 50, 60, 5]
+    out = series.new_cases_forecast(series_panel(spark, 9, week * 6, field="casosNovos")).orderBy("horizon").toPandas()
+    assert out["forecast_casos"].tolist() == pytest.approx(week)
+
+
+def test_forecast_beats_the_last_weeks_mean_on_held_out_days(spark):
+    panel = read_table(spark, f"{data_root()}/sf0.01", "painel").filter("codmun is not null")
+    wrong = {"forecast": [], "flat": []}
+    for cut in ["2020-09-15", "2021-01-15", "2021-05-20"]:
+        past = panel.filter(F.col("data") <= cut)
+        current = series.panel_current_revision(panel).select("codmun", "data", "casosNovos").dropna().toPandas()
+        truth = current.set_index(["codmun", "data"])["casosNovos"]
+        fc = series.new_cases_forecast(past).toPandas()
+        for place, rows in fc.groupby("codmun"):
+            last = rows["last_report"].iloc[0]
+            week = [v for i in range(7) if (v := truth.get((place, last - dt.timedelta(days=i)))) is not None]
+            for r in rows.itertuples():
+                if (actual := truth.get((place, r.data))) is not None:
+                    wrong["forecast"].append(abs(actual - r.forecast_casos))
+                    wrong["flat"].append(abs(actual - np.mean(week)))
+    assert np.mean(wrong["forecast"]) < 0.95 * np.mean(wrong["flat"])
 
 
 def test_anomalies_flag_dumps_zero_runs_and_negatives(spark):
