@@ -27,11 +27,11 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     Case and punctuation don't count.  A null text counts as empty; a text without words has
     the fingerprint of no words.  Rows with equal keys count as one text.
     """
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
     terms = (texts.select(*keys, words.alias("words"))
-             .select(*keys, F.posexplode(F.arrays_zip(F.col("words").alias("a"), F.expr("slice(words, 2, size(words))").alias("b"))))
+             .select(*keys, F.posexplode_outer(F.arrays_zip(F.col("words").alias("a"), F.expr("slice(words, 2, size(words))").alias("b"))))
              .select(*keys, F.expr(f"pos div {TERMS_PER_SUM}").alias("part"), F.col("col.a").alias("a"), F.col("col.b").alias("b"))
-             .select(*keys, "part", (1 + (F.length("a") + F.coalesce(F.length("b"), F.lit(0)) >= LONG_PAIR).cast("long")).alias("weight"),
+             .select(*keys, "part", F.when(F.length("a") + F.length("b") >= LONG_PAIR, 2).otherwise(1).cast("long").alias("weight"),
                      F.xxhash64("a", "b").alias("high"), F.xxhash64(F.lit(1), "a", "b").alias("low")))
     lanes = [F.sum(F.shiftright(half, s).bitwiseAND(F.lit(LANES)) * F.col("weight")).alias(f"{half}{s}")
              for half in ("high", "low") for s in range(16)]
@@ -115,9 +115,13 @@ def half_replaced(documents: DataFrame) -> DataFrame:
     it if it is shorter; the first document follows the last).
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    following = documents.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    pairs = documents.join(next_ids(documents), "doc_id").join(following, "next_id")
+    order = next_ids(documents)
     half = F.expr("cast(floor(char_length(text) / 2) as int)")
-    return pairs.withColumn("half", half).select(
+    # Each document learns how much of it the one before wants, so only that part travels to it.
+    wanted = (documents.select(F.col("doc_id").alias("before"), half.alias("half"))
+              .join(order.withColumnRenamed("doc_id", "before"), "before").withColumnRenamed("next_id", "doc_id"))
+    given = documents.join(wanted, "doc_id").select(
+        F.col("before").alias("doc_id"), F.col("doc_id").alias("next_id"), F.expr("left(text, half)").alias("start"))
+    return documents.join(given, "doc_id").select(
         "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), "text",
-        F.expr("concat(left(text, char_length(text) - half), left(next_text, half))").alias("edited"))
+        F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 2) as int))"), "start").alias("edited"))
