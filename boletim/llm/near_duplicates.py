@@ -223,7 +223,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         if not found.isEmpty():
             labels = groups(links, work)
     classes = signed.join(copies.select("copy_a", "copy_b", "first"), ["copy_a", "copy_b"])
-    classes = classes.join(labels.withColumnRenamed("doc_id", "first"), "first", "left") if labels else classes.withColumn("label", F.col("first"))
+    if labels is None:
+        classes = classes.withColumn("label", F.col("first"))
+    else:
+        classes = classes.join(labels.withColumnRenamed("doc_id", "first"), "first", "left")
     classes = classes.select("doc_id", F.coalesce("label", "first").alias("class_id"))
     return classes.join(classes.groupBy("class_id").agg(F.count("*").alias("class_size")), "class_id").select(
         "doc_id", "class_id", "class_size")

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.llm import bpe, fingerprints, language_id, licenses, near_duplicates, packing, quality, repeated_passages, top_products, toxicity
+from boletim.llm import (
+    bpe, fingerprints, language_id, licenses, near_duplicates, packing, quality, repeated_passages, top_products, toxicity,
+)
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

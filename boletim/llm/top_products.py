@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boletim.storage import run_dir
+from boletim.llm.workspace import Workspace
 
 BUCKET_ROWS = 2048
 QUERY_ROWS = 256
@@ -120,14 +120,8 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
     Empty inputs give no rows.
     """
     spark = vectors.sparkSession
-    folder = run_dir(spark, "top-products")
-
-    def kept(rows: DataFrame, name: str, schema: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(schema).parquet(f"{folder}/{name}")
-
-    buckets = kept(_blocks(vectors, BUCKET_ROWS), "vectors", BLOCK)
-    asked = kept(_blocks(queries, QUERY_ROWS), "queries", BLOCK)
+    work = Workspace(spark, "top-products")
+    buckets, asked = work.keep(_blocks(vectors, BUCKET_ROWS)), work.keep(_blocks(queries, QUERY_ROWS))
     head = buckets.orderBy(F.desc("longest"), "block").limit(1).collect()  # one bucket of bounded size
     if not head:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -149,7 +143,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
                                       ("query_width", pa.int32()), ("query_longest", pa.float64()),
                                       ("floors", pa.binary()), ("lowest", pa.float64())]))
 
-    asked = kept(asked.mapInArrow(set_floors, ASKED), "asked", ASKED)
+    asked = work.keep(asked.mapInArrow(set_floors, ASKED))
     # Every block of queries meets every bucket that it may reach, spread over the buckets' slots.
     slots = max(1, buckets.count())
     pairs = (asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
