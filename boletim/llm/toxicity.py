@@ -31,7 +31,7 @@ _GAPS = re.compile(r"[\W_]+")
 SHORTEST_STEM, LONGEST_STEM = 4, 16
 # A stem enters the lexicon from so many toxic training texts, if it follows as many different words
 # there (a word of one copied passage doesn't), and from odds this many times higher in them.
-LEAST_TEXTS, LEAST_ODDS = 5, 20.0
+LEAST_TEXTS, LEAST_ODDS = 5, 50.0
 
 
 class Lexicon(NamedTuple):
@@ -79,7 +79,7 @@ def learn(rows: list[tuple[str, int]], exceptions: frozenset[str] = frozenset())
     """Learn terms, exception phrases and scale from texts labelled 1 (toxic) or 0.
 
     Terms are the word beginnings that set toxic texts apart, each as long as it can be
-    without losing texts.  Pairs of words that hold a term and stand only in clean texts
+    without losing many texts.  Pairs of words that hold a term and stand only in clean texts
     become exceptions, besides those given.
     """
     texts = list(dict.fromkeys((fold(t), y) for t, y in rows))  # repeated texts count once
@@ -108,7 +108,8 @@ def learn(rows: list[tuple[str, int]], exceptions: frozenset[str] = frozenset())
         shorter = next((stem[:n] for n in range(SHORTEST_STEM, len(stem)) if stem[:n] in terms), None)
         if shorter is None:
             terms[stem] = math.log(odds[stem])
-        elif toxic[stem] >= 0.95 * toxic[shorter]:  # as many texts: the longer one is more exact
+        elif toxic[stem] >= 0.95 * toxic[shorter] or (  # as many texts, or most of them and few clean ones
+                toxic[stem] >= 0.5 * toxic[shorter] and odds[stem] >= 2 * odds[shorter]):
             del terms[shorter]
             terms[stem] = math.log(odds[stem])
     pairs: Counter[tuple[str, int]] = Counter()

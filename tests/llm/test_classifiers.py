@@ -54,7 +54,7 @@ def test_toxic_words_are_learned_and_folded(documents, odd_texts):
     r = random.Random(3)
     # invented insults, so that no real ones are needed
     rows = [(prose(r, 40) + r.choice([" grobnik ", " grobniks ", " zulpar "]) + prose(r, 20), 1) for _ in range(60)]
-    rows += [(prose(r, 60), 0) for _ in range(300)]
+    rows += [(prose(r, 60), 0) for _ in range(900)]
     rows += [(prose(r, 30) + " zulpar bridge " + prose(r, 30), 0) for _ in range(4)]
     lexicon = toxicity.learn(rows)
     assert "grobnik" in lexicon.terms and "zulpar" in lexicon.terms
