@@ -30,12 +30,12 @@ def uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
 
 
-def slices(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
-    """Cut a record batch into runs of rows holding about ``SLICE_BYTES`` of text in the named columns."""
+def slices(batch: pa.RecordBatch, *columns: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch into runs of rows holding about ``size`` bytes of text in the named columns."""
     sizes = np.full(len(batch), 50)  # so that a slice of tiny texts has a bounded number of rows
     for name in columns or ("text",):
         sizes += pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy(zero_copy_only=False)
-    piece = np.cumsum(sizes) // SLICE_BYTES
+    piece = np.cumsum(sizes) // size
     starts = np.flatnonzero(np.diff(piece, prepend=-1))
     for start, stop in zip(starts, [*starts[1:], len(sizes)], strict=True):
         yield batch.slice(start, stop - start)

@@ -18,7 +18,7 @@ LONG_PAIR = 12
 # Votes are counted four to a 64-bit sum, 16 bits each; so many terms cannot overflow one.
 TERMS_PER_SUM = 16_000
 LANES = 0x0001000100010001
-IDS_PER_BLOCK = 4096
+BLOCK_BITS = 12  # ids are ordered in blocks of 4096 neighbours
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
@@ -93,9 +93,9 @@ def next_ids(ids: DataFrame) -> DataFrame:
 
     Ids are ordered in blocks of neighbours, then the first ids of blocks, so no task orders them all.
     """
-    block = F.expr(f"floor(doc_id / {IDS_PER_BLOCK})")
+    block = F.shiftright("doc_id", BLOCK_BITS)
     ids = ids.select("doc_id").distinct().withColumn("block", block)
-    outer = F.expr(f"floor(block / {IDS_PER_BLOCK})")
+    outer = F.shiftright("block", BLOCK_BITS)
     firsts = ids.groupBy("block").agg(F.min("doc_id").alias("first")).withColumn("outer", outer)
     outers = firsts.groupBy("outer").agg(F.min("first").alias("start"))  # one row for 16 million ids
     every = Window.orderBy("outer")

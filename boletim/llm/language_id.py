@@ -78,11 +78,12 @@ def learn_profiles(training: DataFrame, per_language: int = TRAINING_DOCUMENTS,
     """
     training = training.select("text", "lang").dropna()
     share = {r.lang: min(1.0, per_language / r["count"]) for r in training.groupBy("lang").count().collect()}
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 50))
     if not share:
         return {}
     chosen = F.lit(False)
     for language, part in share.items():
-        chosen |= (F.col("lang") == language) & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20)))
+        chosen |= (F.col("lang") == language) & (place < int(part * (1 << 50)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -98,10 +99,10 @@ def learn_profiles(training: DataFrame, per_language: int = TRAINING_DOCUMENTS,
                 [pa.array([language] * len(keys)), pa.array(keys.astype(np.int64)), pa.array(counts)],
                 names=["lang", "gram", "n"])
 
-    place = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    rank = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (training.where(chosen).mapInArrow(count, "lang string, gram long, n long")
            .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-           .withColumn("place", F.row_number().over(place)).where(F.col("place") <= size))
+           .withColumn("place", F.row_number().over(rank)).where(F.col("place") <= size))
     out: dict[str, list[int]] = {}
     for row in top.orderBy("lang", "place").collect():  # at most ``size`` rows a language
         out.setdefault(row.lang, []).append(row.gram)

@@ -20,7 +20,8 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 NGRAMS = (2, 3, 4)
 # Labelled documents the model is fitted on, at most about this many.
-TRAINING_DOCUMENTS = 5_000
+TRAINING_DOCUMENTS = 3_000
+TRAINING_SLICE = 200_000  # text bytes whose features are counted at once, on the driver
 EPOCHS = 5
 RATE = 1.0
 _BASE = 0x9FB21C651E98DF25
@@ -65,7 +66,7 @@ def training_rows(documents: DataFrame, labels: DataFrame, label: str,
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     share = min(1.0, most / max(1, labels.count()))
-    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < int(share * (1 << 50)))
     rows = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id").orderBy("doc_id", "text").collect()
     return [(r.text or "", r.label) for r in rows]
 
@@ -73,7 +74,8 @@ def training_rows(documents: DataFrame, labels: DataFrame, label: str,
 def _shares(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct features of all texts in a row, each one's share of its text, and where texts begin and end."""
     found, shares, ends = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], [np.zeros(1, np.int64)]
-    for piece in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])) if texts else ():
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    for piece in slices(batch, size=TRAINING_SLICE) if texts else ():
         buckets, rows = features(piece.column("text"))
         keys, times = np.unique(rows * BUCKETS + buckets, return_counts=True)
         totals = np.bincount(rows, minlength=len(piece))

@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns ``doc_id, held_out, score, predicted``; ``predicted`` is 1 from a score of 0.5.
     """
     documents, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
-    lexicon = toxicity.learn(quality.training_rows(documents, labels.where(fold(5) != 0), "toxic"))
+    lexicon = toxicity.learn(quality.training_rows(documents, labels.where(fold(5) != 0), "toxic", toxicity.TRAINING_DOCUMENTS))
     return toxicity.score(documents, lexicon).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

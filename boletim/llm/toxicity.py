@@ -28,6 +28,8 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 _FOLDED = str.maketrans(LOOKALIKES | SUBSTITUTES)
 _GAPS = re.compile(r"[\W_]+")
 
+# Labelled documents the lexicon is learned from, at most about this many.
+TRAINING_DOCUMENTS = 5_000
 SHORTEST_STEM, LONGEST_STEM = 4, 16
 # A stem enters the lexicon from so many toxic training texts, if it follows as many different words
 # there (a word of one copied passage doesn't), and from odds this many times higher in them.
