@@ -22,7 +22,7 @@ from boletim.llm.workspace import Workspace
 LENGTH = 50
 PART = 20
 # Text bytes behind one bucket of records, and in one group of documents; their number follows the table.
-BUCKET_BYTES, GROUP_BYTES = 24_000_000, 8_000_000
+BUCKET_BYTES, GROUP_BYTES = 12_000_000, 3_000_000
 LONGEST_RUN = 60_000
 _BASE = 0x8CB92BA72F3D8DD7
 
