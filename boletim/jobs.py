@@ -406,7 +406,7 @@ def extract_folder_publish_run(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def dashboard_index_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First refresh of the dashboard's index: place-days published in the last 90 days of the panel."""
+    """First refresh of the dashboard's index: every place-day of the current panel."""
     return publish.refresh_dashboard_index(_panel(spark, source_dir), run_dir(spark, "dashboard-index"))
 
 

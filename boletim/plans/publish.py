@@ -153,27 +153,29 @@ INDEXED_COLUMNS = ["regiao", "estado", "municipio", "codmun", "data", "populacao
                    "casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos"]
 
 
-def refresh_dashboard_index(panel: DataFrame, path: str, index: str = "painel", first_days: int = 90) -> DataFrame:
+def refresh_dashboard_index(panel: DataFrame, path: str, index: str = "painel") -> DataFrame:
     """Write index entries of every place-day published or revised since the last refresh; return them.
 
-    ``path`` keeps one bulk file folder per refresh, named by the latest publication it loaded,
-    which is where the next refresh starts.  The first one goes back ``first_days`` days.  Ids are
-    stable, so loading all refreshes in turn leaves the index as one full load would.
+    ``path`` keeps one numbered bulk file folder per refresh, and the latest publication that each
+    one loaded, which is where the next refresh starts.  The first one takes every place-day.
+    Reports without a publication time can't be told from new ones, so each refresh sends them again.
+    Ids are stable, so loading all refreshes in turn leaves the index as one full load would.
     """
     spark = panel.sparkSession
-    newest = panel.agg(F.unix_micros(F.max("publicado_em"))).first()[0]
+    newest, undated = panel.agg(F.unix_micros(F.max("publicado_em")), F.count_if(F.col("publicado_em").isNull())).first()
     loaded = f"{path}/loaded"
-    since = spark.read.parquet(loaded).agg(F.max("until")).first()[0] if path_exists(spark, loaded) else None
-    if since is None:
-        since = (newest or 0) - first_days * 86_400_000_000
-    current = current_panel(panel.filter(has_place()))
-    fresh = current.filter(F.unix_micros("publicado_em") > F.lit(since))
+    since, number = None, 0
+    if path_exists(spark, loaded):
+        since, number = spark.read.parquet(loaded).agg(F.max("until"), F.count("*")).first()
+    fresh = current_panel(panel.filter(has_place()))
+    if since is not None:
+        fresh = fresh.filter(F.col("publicado_em").isNull() | (F.unix_micros("publicado_em") > F.lit(since)))
     entries = fresh.withColumn("doc_id", place_day_id()).select(
         "doc_id", F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index"))).alias("action"),
         F.to_json(F.struct(*INDEXED_COLUMNS)).alias("document"))
-    if newest is not None and newest > since:
-        entries.select(F.concat_ws("\n", "action", "document")).write.mode("overwrite").text(f"{path}/until={newest}")
-        spark.range(1).select(F.lit(newest).alias("until")).write.mode("append").parquet(loaded)
+    if undated or (newest is not None and (since is None or newest > since)):
+        entries.select(F.concat_ws("\n", "action", "document")).write.mode("overwrite").text(f"{path}/refresh={number}")
+        spark.range(1).select(F.lit(newest).cast("long").alias("until")).write.mode("append").parquet(loaded)
     return entries
 
 
@@ -236,7 +238,7 @@ def _dashboard_index_sql() -> str:
 ), ids AS (
   SELECT *, CASE WHEN codmun IS NOT NULL THEN 'm:' || codmun || ':' WHEN estado IS NOT NULL THEN 'e:' || estado || ':'
                  ELSE 'n:' END || strftime(data, '%Y-%m-%d') AS doc_id
-  FROM place WHERE publicado_em > (SELECT max(publicado_em) FROM painel) - INTERVAL 2160 HOUR)
+  FROM place)
 SELECT doc_id, '{{"index":{{"_index":"painel","_id":' || to_json(doc_id) || '}}}}' AS action,
        regexp_replace(regexp_replace(json_object({fields})::VARCHAR, '"[A-Za-z_0-9]+":null,', '', 'g'),
                       ',?"[A-Za-z_0-9]+":null', '', 'g') AS document

@@ -166,9 +166,21 @@ def test_history_rebuilds_the_panel_of_any_moment(spark):
 def test_second_refresh_holds_only_what_is_new(spark, scratch_dir):
     panel = read_table(spark, f"{data_root()}/sf0.001", "painel")
     middle = panel.selectExpr("percentile_approx(publicado_em, 0.9)").first()[0]
-    first = publish.refresh_dashboard_index(panel.filter(F.col("publicado_em") <= F.lit(middle)), scratch_dir, first_days=100_000)
+    first = publish.refresh_dashboard_index(panel.filter(F.col("publicado_em") <= F.lit(middle)), scratch_dir)
     loaded = {r.doc_id: r.document for r in first.collect()}
     loaded |= {r.doc_id: r.document for r in publish.refresh_dashboard_index(panel, scratch_dir).collect()}
-    full = publish.refresh_dashboard_index(panel, f"{scratch_dir}/other", first_days=100_000)
+    full = publish.refresh_dashboard_index(panel, f"{scratch_dir}/other")
     assert loaded == {r.doc_id: r.document for r in full.collect()}
     assert publish.refresh_dashboard_index(panel, scratch_dir).count() == 0
+
+
+def test_first_refresh_holds_every_place_day(spark, scratch_dir):
+    from boletim.operators.revisions import current_panel, has_place
+    panel = read_table(spark, f"{data_root()}/sf0.001", "painel")
+    undated = panel.withColumn("publicado_em", F.when(F.col("codmun").isNull(), F.col("publicado_em")))
+    want = current_panel(undated.filter(has_place())).count()
+    assert publish.refresh_dashboard_index(undated.filter("codmun IS NULL"), scratch_dir).count() < want
+    assert publish.refresh_dashboard_index(undated, f"{scratch_dir}/other").count() == want
+    publish.refresh_dashboard_index(undated, scratch_dir)  # now with the reports that bear no publication time
+    written = spark.read.text(f"{scratch_dir}/refresh=*").filter("value LIKE '{\"index\"%'")
+    assert written.distinct().count() == want
