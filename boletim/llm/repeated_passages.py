@@ -27,7 +27,7 @@ LONGEST_RUN = 60_000
 _BASE = 0x8CB92BA72F3D8DD7
 
 # Fields of a packed record and the bytes that each keeps, lowest byte first.
-RUN = {"key": 8, "doc": 8, "start": 4, "count": 2}
+RUN = {"part": 5, "content": 8, "doc": 8, "start": 4, "count": 2}
 SPAN = {"doc": 8, "start": 4, "count": 2}
 STRING = {"key": 8, "doc": 8, "start": 4}
 PACKED = "target int, kind int, data binary"
@@ -100,15 +100,18 @@ def _file_runs(buckets: int):
             for piece in slices(batch):
                 least, content, row, start, count = runs(*utf8(piece.column("text")))
                 least = mix(least)  # least hashes are small numbers; spread them again
-                key = (least << np.uint64(24)) | (content >> np.uint64(40))
-                columns = {"key": key, "doc": piece.column("doc_id").to_numpy()[row], "start": start, "count": count}
+                # Parts only bring runs together, so 40 bits will do; what makes runs equal is the whole content hash.
+                columns = {"part": least >> np.uint64(24), "content": content, "doc": piece.column("doc_id").to_numpy()[row], "start": start, "count": count}
                 yield from _deal(RUN, columns, (((least >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)).astype(np.int64), 0)
     return run
 
 
-def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and which one each value is in."""
-    new = np.concatenate([[True], values[1:] != values[:-1]]) if len(values) else np.zeros(0, bool)
+def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of rows with equal values starts, and which one each row is in."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for values in columns:
+        new[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
@@ -130,14 +133,14 @@ def _judge_runs(groups: int):
     """Runs that repeat an earlier document's as a whole, and runs whose strings must be compared."""
     def judge(table: pa.Table) -> pa.Table:
         found = unpack(RUN, table.column("data").to_pylist())
-        order = np.argsort(found["key"])
+        order = np.lexsort((found["content"], found["part"]))
         found = {k: v[order] for k, v in found.items()}
-        doc = found["doc"].astype(np.int64)
-        equal, in_equal = _groups(found["key"])
+        doc, content = found["doc"].astype(np.int64), found["content"]
+        equal, in_equal = _groups(found["part"], content)
         first = np.minimum.reduceat(doc, equal)[in_equal]
-        part, in_part = _groups(found["key"] >> np.uint64(24))
+        part, in_part = _groups(found["part"])
         several = (np.minimum.reduceat(doc, part) < np.maximum.reduceat(doc, part))[in_part]
-        differ = (found["key"][part] != np.maximum.reduceat(found["key"], part))[in_part]
+        differ = (content[part] != np.maximum.reduceat(content, part))[in_part]
         repeated, open_ = doc > first, several & differ & (doc == first)
         out = []
         for kind, chosen in ((REPEATED, repeated), (OPEN, open_)):

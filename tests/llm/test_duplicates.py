@@ -8,6 +8,7 @@ import numpy as np
 
 from boletim.llm import fingerprints, near_duplicates, repeated_passages
 from boletim.llm.bagminhash import signatures
+from boletim.llm.columns import mix, polynomial
 from tests.llm.conftest import prose
 
 
@@ -77,6 +78,17 @@ def test_repeated_bytes_are_removed_exactly(documents, odd_texts, monkeypatch):
     assert all(bytes(row.kept).decode() is not None for row in whole.collect())
 
 
+def test_a_phrase_in_many_contexts_is_no_repeat(documents):
+    r = np.random.default_rng(5)
+    letters = r.integers(97, 123, 500_000, dtype=np.uint8)
+    # the phrase with the least hash, so that all strings around it are filed under it
+    hashes = mix(polynomial(mix(letters.astype(np.uint64) + np.uint64(1)), repeated_passages.PART, repeated_passages._BASE))
+    phrase = letters[(at := hashes.argmin()):at + repeated_passages.PART].tobytes().decode()
+    around = r.integers(97, 123, (30_000, 60), dtype=np.uint8)
+    texts = [(t := row.tobytes().decode())[:30] + phrase + t[30:] for row in around]
+    assert repeated_passages.without_repeats(documents(texts)).where("n_removed > 0").count() == 0
+
+
 def test_half_of_each_text_is_replaced(documents, odd_texts):
     texts = odd_texts + ["abcdefg", "12"]
     rows = {row.doc_id: row for row in fingerprints.half_replaced(documents(texts, first=7000)).collect()}
