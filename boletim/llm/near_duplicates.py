@@ -24,7 +24,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BAND_REGISTERS = 5  # 25 bands of 5: a pair at similarity 0.8 is missed once in 20,000 times
 LEADER_ROUNDS = 2
-# Text that one task compares at once in the last step; larger bands are dealt out in blocks.
+# Text in a block of the last step, where two blocks of a band are compared at once.
 BLOCK_BYTES = 4_000_000
 # Pairs whose signatures agree less are not compared exactly (five standard errors below 0.8).
 LEAST_AGREEMENT = 0.62
@@ -131,6 +131,7 @@ def joining(similarity: float, width: int = SHINGLE_WORDS):
             members = np.unique(np.searchsorted(ids, doc[a:b]))
             for at, x in enumerate(members[:-1]):
                 others = members[at + 1:]
+                others = others[labels[others] != labels[x]]
                 others = others[(signed[others] == signed[x]).mean(axis=1) >= LEAST_AGREEMENT]
                 shared = bands[others] == bands[x]
                 others = others[bands[x][shared.argmax(axis=1)] == band[a]]  # in their first common band only
@@ -170,15 +171,30 @@ def groups(links: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Deal members of bands out to tasks; a band too large for one is cut, and every two blocks meet once."""
-    sizes = members.groupBy("band").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int").alias("blocks"))
-    slots = 1 + (members.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    own = F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1),
-                        lambda i: F.least(i, F.col("own")) * 100_000 + F.greatest(i, F.col("own")))
+    """Deal members of bands out to tasks, so that any two with different labels meet.
+
+    The members of a band's largest group need no comparison with each other, so each goes to one
+    block of that group; only the other members visit all blocks.  What a band sends thus follows
+    its size where one group fills it, and grows with the square only of what is in other groups.
+    """
+    size = F.sum(F.octet_length("text"))
+    sizes = (members.groupBy("band", "label").agg(size.alias("bytes")).groupBy("band")
+             .agg(F.max(F.struct("bytes", "label")).alias("top"), F.sum("bytes").alias("bytes"))
+             .select("band", F.col("top.label").alias("top"), F.col("top.bytes").alias("top_bytes"),
+                     (F.col("bytes") - F.col("top.bytes")).alias("other_bytes"))
+             .withColumn("tops", F.greatest(F.lit(1), F.ceil(F.col("top_bytes") / BLOCK_BYTES)))
+             .withColumn("others", F.greatest(F.lit(1), F.ceil(F.col("other_bytes") / BLOCK_BYTES))))
+    sent = F.col("top_bytes") * F.col("others") + F.col("other_bytes") * (F.col("others") - 1 + F.col("tops"))
+    slots = 1 + (sizes.agg(F.sum(sent)).first()[0] or 0) // BLOCK_BYTES
+    in_top = F.col("label") == F.col("top")
+    # Blocks of other members are numbered first, then those of the largest group.
+    own = F.when(in_top, F.col("others") + F.pmod(F.xxhash64("doc_id"), "tops")).otherwise(F.pmod(F.xxhash64("doc_id"), "others"))
+    # Members of one block of others meet wherever that block meets one of the largest group.
+    visited = F.filter(F.sequence(F.lit(0).cast("long"), F.col("others") - 1 + F.when(in_top, 0).otherwise(F.col("tops"))),
+                       lambda i: i != F.col("own"))
+    meets = F.transform(visited, lambda i: F.least(i, F.col("own")) * 1_000_000_000 + F.greatest(i, F.col("own")))
     return (members.join(sizes, "band").withColumn("own", own).withColumn("block", F.explode(meets))
-            .select("doc_id", "band", "label", "text", F.col("block").cast("long").alias("block"),
-                    F.pmod(F.xxhash64("band", "block"), F.lit(slots)).alias("slot")))
+            .select("doc_id", "band", "label", "text", "block", F.pmod(F.xxhash64("band", "block"), F.lit(slots)).alias("slot")))
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -53,6 +53,16 @@ def test_classes_are_what_links_connect(documents, odd_texts, monkeypatch):
     assert all(got[i].class_size == want.count(want[i]) for i in got)
 
 
+def test_a_large_settled_group_is_sent_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 3000)
+    rows = [(i, 1, 0 if i < 600 else i, "x" * 100) for i in range(620)]  # one band, 20 members outside its large group
+    sent = near_duplicates._blocks(spark.createDataFrame(rows, "doc_id long, band long, label long, text string")).toPandas()
+    assert (sent[sent.doc_id < 600].groupby("doc_id").size() == 1).all()
+    assert sent.groupby("slot").size().max() * 100 < 10 * 3000 < 620 * 100
+    met = {(a, b) for _, g in sent.groupby(["band", "block"]) for a in g.doc_id for b in g.doc_id if a < b and b >= 600}
+    assert len(met) == 600 * 20 + 20 * 19 // 2
+
+
 def test_repeated_bytes_are_removed_exactly(documents, odd_texts, monkeypatch):
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 20_000)
     monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 20_000)
