@@ -1,13 +1,15 @@
-"""Find licence notices in texts by conditional compression.
+"""Find licence notices in texts by their words and by conditional compression.
 
-A line that speaks of licensing is compressed once alone and once with each known notice as a
-raw dictionary.  The notices that save most bytes are then compared with the line word by word;
-one is reported only if its wording is there, and no word that tells licences apart differs.
+The surroundings of words that speak of licensing are cut into overlapping blocks, across line
+breaks.  A notice is reported if its wording is in a block and no word that tells licences apart
+differs.  Where several notices fit the same words, the one with most of them is taken, and among
+equals the one that saves most bytes as a raw dictionary for compressing those lines.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -17,7 +19,19 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Customary notices of common public licences.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.")
+_BSD_NAMES = (" Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+_GNU = ("{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public License "
+        "as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later version.")
+_GNU_ONLY = ("{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public License "
+             "version {2} as published by the Free Software Foundation.")
+
+# Customary notices of common public licences, in short and in full.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -40,21 +54,41 @@ NOTICES = [
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+            "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the Software."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    *[(f"{short}-{version}", text.format("This program" if short == "GPL" else "This library", name, version.removesuffix(".0")))
+      for short, name, version in [("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3.0"),
+                                   ("AGPL", "Affero ", "3.0")]
+      for text in (_GNU, _GNU_ONLY)],
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
 ]
-# Words of which one stands in every notice above; lines without any are not candidates.
-CANDIDATE = r"(?i)licen[sc]e|permission|public domain"
-# Words that tell licences apart and may not differ, besides numbers.
-DECISIVE = frozenset("mit apache bsd isc gnu lesser affero general mozilla cc cc0 by nc nd sa unencumbered".split())
-BEST = 3  # notices compared word by word, by the bytes they save
+# Words of which one stands in every notice above; texts without any are not candidates.
+CANDIDATE = r"(?i)licen[sc]e|permission|public\W+domain|redistribution"
+# Words that tell licences apart and may not differ, besides numbers; the second kind only in notices with "cc".
+DECISIVE = frozenset("mit apache bsd isc gnu lesser affero general mozilla cc cc0 unencumbered".split())
+DECISIVE_CC = frozenset("by nc nd sa".split())
 LEAST_WORDS = 0.7  # share of a notice's words that must be there, in order
-CONTEXT = 400  # characters around the candidate word that make up a block, in lines longer than that
+INSERTED = 60  # words that may be put into a notice
+CONTEXT = 400  # characters around a notice that are reported with it, in lines longer than that
 
 FOUND = "doc_id long, license string, start long, block string, saved double, changes array<string>"
 _WORDS = re.compile(r"\w+")
 
 
 class Finding(NamedTuple):
-    """One notice: its licence, the block, the share of bytes saved and the words that differ."""
+    """One notice: its licence, the lines it is in, the share of bytes saved and the words that differ."""
 
     license: str
     start: int
@@ -63,60 +97,133 @@ class Finding(NamedTuple):
     changes: list[str]
 
 
-def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """The lines that speak of licensing, or the surroundings of the word in very long lines."""
-    done = 0
+class Match(NamedTuple):
+    """Where a notice's words are in a text, first and end, how many of them, and the words that differ."""
+
+    first: int
+    end: int
+    size: int
+    changes: list[str]
+
+
+def regions(text: str, reach: int) -> Iterator[tuple[int, int]]:
+    """Spans of the text within ``reach`` characters of a word that speaks of licensing."""
+    start = end = None
     for m in re.finditer(CANDIDATE, text):
-        if m.start() < done:
-            continue
-        start = max(text.rfind("\n", 0, m.start()) + 1, m.start() - CONTEXT, done)
-        end = text.find("\n", m.end())
-        done = min(len(text) if end < 0 else end, m.end() + CONTEXT)
-        yield start, text[start:done]
+        if end is None or m.start() - reach > end:
+            if end is not None:
+                yield start, end
+            start = max(0, m.start() - reach)
+        end = min(len(text), m.end() + reach)
+    if end is not None:
+        yield start, end
+
+
+class Notice:
+    """A notice's words, and a compressor that knows its text."""
+
+    def __init__(self, name: str, text: str):
+        self.name, self.words = name, _WORDS.findall(text.lower())
+        self.counts, self.least = Counter(self.words), LEAST_WORDS * len(self.words)
+        self.decisive = DECISIVE | DECISIVE_CC if "cc" in self.counts else DECISIVE
+        self.numbered = any(map(_has_digit, self.words))
+        self.compressor = zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def find(self, words: list[str]) -> Iterator[Match]:
+        """Every place of the notice among the words, in overlapping blocks that hold it whole."""
+        step = len(self.words) + INSERTED
+        for at in range(0, max(1, len(words) - step), step):
+            yield from self._within(words, at, min(len(words), at + 2 * step))
+
+    def _within(self, words: list[str], first: int, end: int) -> Iterator[Match]:
+        parts = [(first, end)]
+        while parts:
+            first, end = parts.pop()
+            block = words[first:end]
+            if sum(min(n, self.counts[w]) for w, n in Counter(block).items() if w in self.counts) < self.least:
+                continue
+            same = [m for m in SequenceMatcher(None, self.words, block, autojunk=False).get_matching_blocks() if m.size]
+            found = self._best(same, block)
+            if found:
+                yield Match(first + found.first, first + found.end, found.size, found.changes)
+                parts += [(first, first + found.first), (first + found.end, end)]
+            else:
+                longest = first + max(same, key=lambda m: m.size).b
+                parts += [(first, longest), (longest + 1, end)]
+
+    def _best(self, same: list, block: list[str]) -> Match | None:
+        """The run of equal parts with the fewest changes; stray words further off don't count."""
+        best = None
+        for i in range(len(same)):
+            for j in range(len(same), i, -1):
+                size = sum(m.size for m in same[i:j])
+                if size < self.least:
+                    break
+                start, end = same[i].b, same[j - 1].b + same[j - 1].size
+                inserted = end - start - size
+                if inserted > INSERTED or best and inserted + len(self.words) - size >= len(best.changes):
+                    continue
+                changes = self._changes(same[i:j], block)
+                if changes is not None:
+                    best = Match(start, end, size, changes)
+        return best
+
+    def _changes(self, same: list, block: list[str]) -> list[str] | None:
+        """Words missing from (``-word``) or put into (``+word``) the notice; None if one tells licences apart."""
+        kept = {i for m in same for i in range(m.a, m.a + m.size)}
+        within = {i for m in same for i in range(m.b, m.b + m.size)}
+        changes = [f"-{w}" for i, w in enumerate(self.words) if i not in kept]
+        changes += [f"+{block[i]}" for i in range(min(within), max(within)) if i not in within]
+        return None if any(c[1:] in self.decisive or self.numbered and _has_digit(c) for c in changes) else changes
+
+
+def _has_digit(word: str) -> bool:
+    return any(x.isdigit() for x in word)
 
 
 class Scanner:
-    """Compressors for all notices, made once for a task."""
+    """Words and compressors of all notices, made once for a task."""
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
-        self.notices = [(name, _WORDS.findall(text.lower()), zstandard.ZstdCompressor(
-            level=19, write_content_size=False,
-            dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, text in notices]
+        self.notices = [Notice(*n) for n in notices]
+        self.reach = 2 * max((len(text) for _, text in notices), default=0) + 10 * INSERTED
 
     def scan(self, text: str | None) -> list[Finding]:
-        """All notices in a text, at most one for each block."""
-        out = []
-        for start, block in blocks(text or ""):
-            data, words = block.encode(), _WORDS.findall(block.lower())
-            alone = len(self.plain.compress(data))
-            saved = sorted(((1 - len(c.compress(data)) / alone, i) for i, (_, _, c) in enumerate(self.notices)), reverse=True)
-            confirmed = [(len(changes), -share, i, changes) for share, i in saved[:BEST]
-                         if (changes := differences(self.notices[i][1], words)) is not None]
-            if confirmed:
-                _, share, i, changes = min(confirmed)
-                out.append(Finding(self.notices[i][0], start, block, -share, changes))
+        """All notices in a text; one that directly follows its like on the same line is not told again."""
+        text, out = text or "", []
+        for start, end in regions(text, self.reach):
+            places = [(m.start(), m.end()) for m in _WORDS.finditer(text, start, end)]
+            words = [text[a:b].lower() for a, b in places]
+            found = []
+            for notice in self.notices:
+                for m in {(m.first, m.end): m for m in notice.find(words)}.values():  # overlapping blocks may both hold it
+                    a, b = places[m.first][0], places[m.end - 1][1]
+                    left = max(text.rfind("\n", 0, a) + 1, a - CONTEXT)
+                    right = text.find("\n", b)
+                    block = text[left:min(len(text) if right < 0 else right, b + CONTEXT)]
+                    data = block.encode()
+                    saved = 1 - len(notice.compressor.compress(data)) / len(self.plain.compress(data))
+                    found.append((m, Finding(notice.name, left, block, saved, m.changes)))
+            taken: list[tuple[Match, Finding]] = []
+            for m, f in sorted(found, key=lambda x: (len(x[0].changes) - x[0].size, -x[1].saved)):
+                if all(m.end <= t.first or t.end <= m.first for t, _ in taken):
+                    taken.append((m, f))
+            taken.sort(key=lambda x: x[0].first)
+            for i, (m, f) in enumerate(taken):
+                before = taken[i - 1] if i else None
+                if not (before and before[1].license == f.license and before[0].end == m.first
+                        and "\n" not in text[places[m.first - 1][1]:places[m.first][0]]):
+                    out.append(f)
         return out
 
 
-def differences(notice: list[str], words: list[str]) -> list[str] | None:
-    """Words missing from (``-word``) or put into (``+word``) the notice; None if it isn't there."""
-    same = [m for m in SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if m.size]
-    if sum(m.size for m in same) < LEAST_WORDS * len(notice):
-        return None
-    kept = {i for m in same for i in range(m.a, m.a + m.size)}
-    within = {i for m in same for i in range(m.b, m.b + m.size)}
-    changes = [f"-{w}" for i, w in enumerate(notice) if i not in kept]
-    changes += [f"+{words[i]}" for i in range(min(within), max(within)) if i not in within]
-    return None if any(c[1:] in DECISIVE or any(x.isdigit() for x in c) for c in changes) else changes
-
-
 def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per licence notice: ``doc_id, license, start, block, saved, changes``.
 
-    ``start`` is where the block begins, in characters; ``saved`` the share of its compressed
-    size that the notice explains; ``changes`` the words that differ.  A null or empty text has
+    ``block`` holds the lines that the notice is in, and ``start`` is where it begins, in characters;
+    ``saved`` is the share of its compressed size that the notice explains; ``changes`` the words that differ.  A null or empty text has
     no notice; repeated rows give repeated results; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Language, quality, toxicity and licence operators on small texts with known answers."""
 
 import random
+import textwrap
 
 from boletim.llm import language_id, licenses, quality, toxicity
 from tests.llm.conftest import prose
@@ -74,6 +75,25 @@ def test_licences_are_told_apart_by_their_words(documents, odd_texts):
     assert licenses.find_licenses(documents(odd_texts)).count() == 0
 
 
+def test_notices_are_found_across_lines_and_beside_others(documents):
+    mit, gnu, mozilla, bsd2, bsd3 = (next(t for n, t in reversed(licenses.NOTICES) if n == name and len(t) > 150) for name in (
+        "MIT", "GPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"))
+
+    def wrapped(text):
+        return "/*\n" + "\n".join(" * " + line for line in textwrap.wrap(text, 70)) + "\n */\nint main;"
+    numbered = bsd3.replace("Redistributions of", "1. Redistributions of").replace("Redistributions in", "2. Redistributions in")
+    texts = [wrapped(mit), wrapped(gnu), wrapped(mozilla), wrapped(bsd2), wrapped(numbered), wrapped(gnu.replace("version 3", "version 9")),
+             "Released under the MIT License. Licensed under the Apache License, Version 2.0.",
+             "license " + "x" * 370 + " This work is licensed under the GNU General Public License, version 3. " + "y " * 900,
+             "Released under the MIT License.\nReleased under the MIT License.", "This 2020 text, licensed under CC BY 4.0."]
+    got = [[] for _ in texts]
+    for row in licenses.find_licenses(documents(texts)).orderBy("doc_id", "start").collect():
+        got[row.doc_id].append(row.license)
+        assert texts[row.doc_id][row.start:].startswith(row.block)
+    assert [sorted(g) for g in got] == [["MIT"], ["GPL-3.0"], ["MPL-2.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], [],
+                                        ["Apache-2.0", "MIT"], ["GPL-3.0"], ["MIT", "MIT"], ["CC-BY-4.0"]]
+
+
 def test_empty_tables(documents):
     none = documents([])
     assert language_id.learn_profiles(none) == {} and language_id.identify(none, {}).count() == 0
