@@ -91,20 +91,38 @@ def powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS, _INVERSES
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word and the word offsets of each row.
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of every ``width`` consecutive values, by runs of 1, 2, 4, ... values."""
+    least, size, n = values, 1, max(0, len(values) - width + 1)
+    while 2 * size <= width:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    return np.minimum(least[:n], least[width - size:width - size + n])
 
-    A word is a run of ASCII letters and digits and of non-ASCII characters.
-    """
-    is_word = np.concatenate([[False], _WORD_BYTE[data], [False]])
+
+def word_places(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _WORD_BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte of every word, a run of the bytes that ``in_word`` marks; no word spans two rows."""
+    is_word = np.concatenate([[False], in_word[data], [False]])
     cut = np.zeros(len(data) + 2, bool)  # a row's first byte starts a new word
     cut[offsets[:-1] + 1] = True
-    starts = np.flatnonzero(is_word[1:] & (~is_word[:-1] | cut[1:]))
-    ends = np.flatnonzero(is_word[:-1] & (~is_word[1:] | cut[1:]))
+    return (np.flatnonzero(is_word[1:] & (~is_word[:-1] | cut[1:])),
+            np.flatnonzero(is_word[:-1] & (~is_word[1:] | cut[1:])))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of every word."""
     powers, inverses = powers_of_base(len(data) + 1)
     total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODES[data] * powers[:len(data)])])
-    hashes = mix((total[ends] - total[starts]) * inverses[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mix((total[ends] - total[starts]) * inverses[starts])
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word and the word offsets of each row.
+
+    A word is a run of ASCII letters and digits and of non-ASCII characters.
+    """
+    starts, ends = word_places(data, offsets)
+    return word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingles(word_hashes: np.ndarray, word_offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.llm import (
-    bpe, fingerprints, language_id, licenses, near_duplicates, packing, quality, repeated_passages, top_products, toxicity,
+    bpe, decontamination, fingerprints, language_id, licenses, near_duplicates, packing, quality, repeated_passages, top_products, toxicity,
 )
 
 
@@ -117,3 +117,15 @@ def fingerprint_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every licence notice in the documents: ``doc_id, license, start, block, saved, changes``."""
     return licenses.find_licenses(read(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document the benchmark's items also hold, in passages of ten words.
+
+    Returns ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``; the digest is that of
+    the items' ids as strings in order, joined by commas.
+    """
+    found = decontamination.contaminated_words(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

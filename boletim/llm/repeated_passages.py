@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boletim.llm.columns import mix, polynomial, slices, utf8
+from boletim.llm.columns import mix, polynomial, sliding_minimum, slices, utf8
 from boletim.llm.workspace import Workspace
 
 LENGTH = 50
@@ -70,11 +70,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, part: int
     if n <= 0:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
     codes = mix(data.astype(np.uint64) + np.uint64(1))
-    least, size = mix(polynomial(codes, part, _BASE)), 1
-    while 2 * size <= window:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    least = np.minimum(least[:n], least[window - size:window - size + n])
+    least = sliding_minimum(mix(polynomial(codes, part, _BASE)), window)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = row[:n] == row[length - 1:]  # strings don't cross documents
     new = np.concatenate([[True], (least[1:] != least[:-1]) | (row[1:n] != row[:n - 1])]) & inside
