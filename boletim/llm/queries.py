@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.llm import (
-    bpe, decontamination, fingerprints, language_id, licenses, near_duplicates, packing, quality, repeated_passages, top_products, toxicity,
+    bpe, decontamination, fingerprints, language_id, licenses, near_duplicates, packing, quality, repeated_passages,
+    top_products, toxicity, whitening,
 )
 
 
@@ -129,3 +130,12 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings, as whole numbers, along the four leading components of the distinct ones.
+
+    Returns ``vec_id, component, n, deviation, whitened, explained, identity_error``.
+    """
+    vectors = whitening.whole_vectors(read(spark, source_dir, "embeddings"))
+    return whitening.whiten(vectors, whitening.fit(vectors))
