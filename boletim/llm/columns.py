@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at once inside a task (a longer single text is handled alone).
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 

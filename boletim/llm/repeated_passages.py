@@ -4,7 +4,8 @@ Every string of 50 bytes is filed under the least hash among its 20-byte parts.
 follow each other mostly share that least part, so a run of them is filed as one record, with
 a hash of the run's bytes.  Equal strings have equal least parts: runs filed alone are unique,
 runs with equal bytes are repeats as a whole, and only where different runs meet under one part
-are their strings compared one by one.  Records travel packed, a bucket of them at a time.
+do their bytes follow, to be compared string by string.  Records travel packed, a bucket of them
+at a time; of equal runs in one slice of texts only the earliest document's do.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,42 +29,58 @@ BUCKET_BYTES, GROUP_BYTES = 12_000_000, 3_000_000
 LONGEST_RUN = 60_000
 _BASE = 0x8CB92BA72F3D8DD7
 
+# Text bytes whose runs are filed together.
+FILED_BYTES = 2_000_000
+
 # Fields of a packed record and the bytes that each keeps, lowest byte first.
 RUN = {"part": 5, "content": 8, "doc": 8, "start": 4, "count": 2}
+OPEN_RUN = {"part": 5, "doc": 8, "start": 4, "count": 2}
 SPAN = {"doc": 8, "start": 4, "count": 2}
-STRING = {"key": 8, "doc": 8, "start": 4}
-PACKED = "target int, kind int, data binary"
+PACKED = "target int, kind int, data binary, text binary"
+FILED, REPEATED, OPEN = 0, 1, 2
+_SCHEMA = pa.schema([("target", pa.int32()), ("kind", pa.int32()), ("data", pa.binary()), ("text", pa.binary())])
 
 
 def pack(fields: dict[str, int], columns: dict[str, np.ndarray]) -> bytes:
-    """Columns as planes of bytes: equal high bytes lie together and compress to almost nothing."""
-    return b"".join(np.ascontiguousarray(columns[k].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
-                    for k, width in fields.items())
+    """Columns as compressed planes of bytes: equal high bytes lie together and take almost no room."""
+    columns = columns | {"doc": np.diff(columns["doc"].astype("<u8"), prepend=np.uint64(0))}  # mostly 0 or small
+    return zstandard.compress(b"".join(np.ascontiguousarray(
+        columns[k].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes() for k, width in fields.items()), 1)
 
 
 def unpack(fields: dict[str, int], blobs: list[bytes]) -> dict[str, np.ndarray]:
     """The columns of all packed records in a row."""
     parts: dict[str, list[np.ndarray]] = {k: [np.zeros(0, np.uint64)] for k in fields}
     for blob in blobs:
-        planes = np.frombuffer(blob, np.uint8).reshape(sum(fields.values()), -1)
+        planes = np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(sum(fields.values()), -1)
         at = 0
         for k, width in fields.items():
             wide = np.zeros((planes.shape[1], 8), np.uint8)
             wide[:, :width] = planes[at:at + width].T
-            parts[k].append(wide.view("<u8")[:, 0])
+            values = wide.view("<u8")[:, 0]
+            parts[k].append(np.cumsum(values, dtype=np.uint64) if k == "doc" else values)
             at += width
     return {k: np.concatenate(v) for k, v in parts.items()}
 
 
-def _deal(fields: dict[str, int], columns: dict[str, np.ndarray], targets: np.ndarray, kind: int) -> Iterator[pa.RecordBatch]:
-    """One packed row for each target that records go to."""
+def _deal(fields: dict[str, int], columns: dict[str, np.ndarray], targets: np.ndarray, kind: int,
+          data: np.ndarray | None = None, first: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """One packed row for each target that records go to, with the bytes of ``data`` that each covers from ``first``."""
     order = np.argsort(targets, kind="stable")
     edges = np.flatnonzero(np.diff(targets[order], prepend=-1))
     for a, b in zip(edges, [*edges[1:], len(order)]):
         picked = order[a:b]
+        text = None
+        if data is not None:
+            text = zstandard.compress(data[_within(first[picked], columns["count"][picked] + LENGTH - 1)].tobytes(), 1)
         yield pa.RecordBatch.from_arrays(
             [pa.array([int(targets[picked[0]])], pa.int32()), pa.array([kind], pa.int32()),
-             pa.array([pack(fields, {k: columns[k][picked] for k in fields})])], names=["target", "kind", "data"])
+             pa.array([pack(fields, {k: columns[k][picked] for k in fields})]), pa.array([text], pa.binary())], schema=_SCHEMA)
+
+
+def _within(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of several stretches, one after another."""
+    return np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, part: int = PART) -> tuple[np.ndarray, ...]:
@@ -90,15 +109,28 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, part: int
     return least[starts], mix(content), row[starts], starts - offsets[row[starts]], ends - starts
 
 
+def _bucket(part: np.ndarray, buckets: int) -> np.ndarray:
+    """Where the records of a 40-bit part meet."""
+    return ((part >> np.uint64(16)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
+
+
 def _file_runs(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, size=FILED_BYTES):
                 least, content, row, start, count = runs(*utf8(piece.column("text")))
-                least = mix(least)  # least hashes are small numbers; spread them again
-                # Parts only bring runs together, so 40 bits will do; what makes runs equal is the whole content hash.
-                columns = {"part": least >> np.uint64(24), "content": content, "doc": piece.column("doc_id").to_numpy()[row], "start": start, "count": count}
-                yield from _deal(RUN, columns, (((least >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)).astype(np.int64), 0)
+                # Least hashes are small numbers, so they are spread again.  Parts only bring runs together,
+                # so 40 bits will do; what makes runs equal is the whole content hash.
+                columns = {"part": mix(least) >> np.uint64(24), "content": content, "doc": piece.column("doc_id").to_numpy()[row],
+                           "start": start, "count": count}
+                order = np.lexsort((columns["part"], content))
+                equal, which = _groups(content[order], columns["part"][order])
+                doc = columns["doc"][order]
+                first = np.zeros(len(order), bool)
+                first[order] = doc == np.minimum.reduceat(doc, equal)[which] if len(order) else True
+                for kind, chosen in ((FILED, first), (REPEATED, ~first)):  # what repeats within the slice is settled
+                    found = {k: v[chosen] for k, v in columns.items()}
+                    yield from _deal(SPAN if kind else RUN, found, _bucket(found["part"], buckets), kind)
     return run
 
 
@@ -122,75 +154,87 @@ def _document_group_column(groups: int) -> Column:
     return F.expr(f"cast(pmod(doc_id ^ shiftright(doc_id, 5) ^ shiftright(doc_id, 11) ^ shiftright(doc_id, 23), {groups}) as int)")
 
 
-REPEATED, OPEN = 1, 2
+def _of_kind(table: pa.Table, kind: int) -> list[bytes]:
+    return table.filter(pc.equal(table.column("kind"), kind)).column("data").to_pylist()
 
 
 def _judge_runs(groups: int):
     """Runs that repeat an earlier document's as a whole, and runs whose strings must be compared."""
     def judge(table: pa.Table) -> pa.Table:
-        found = unpack(RUN, table.column("data").to_pylist())
-        order = np.lexsort((found["content"], found["part"]))
-        found = {k: v[order] for k, v in found.items()}
-        doc, content = found["doc"].astype(np.int64), found["content"]
-        equal, in_equal = _groups(found["part"], content)
-        first = np.minimum.reduceat(doc, equal)[in_equal]
-        part, in_part = _groups(found["part"])
-        several = (np.minimum.reduceat(doc, part) < np.maximum.reduceat(doc, part))[in_part]
-        differ = (content[part] != np.maximum.reduceat(content, part))[in_part]
-        repeated, open_ = doc > first, several & differ & (doc == first)
-        out = []
-        for kind, chosen in ((REPEATED, repeated), (OPEN, open_)):
-            columns = {k: found[k][chosen] for k in SPAN}
-            out += _deal(SPAN, columns, _document_group(columns["doc"], groups), kind)
+        settled = unpack(SPAN, _of_kind(table, REPEATED))
+        out = [*_deal(SPAN, settled, _document_group(settled["doc"], groups), REPEATED)]
+        found = unpack(RUN, _of_kind(table, FILED))
+        if len(found["doc"]):
+            order = np.lexsort((found["content"], found["part"]))
+            found = {k: v[order] for k, v in found.items()}
+            doc, content = found["doc"].astype(np.int64), found["content"]
+            equal, in_equal = _groups(found["part"], content)
+            first = np.minimum.reduceat(doc, equal)[in_equal]
+            part, in_part = _groups(found["part"])
+            several = (np.minimum.reduceat(doc, part) < np.maximum.reduceat(doc, part))[in_part]
+            differ = (content[part] != np.maximum.reduceat(content, part))[in_part]
+            for kind, fields, chosen in ((REPEATED, SPAN, doc > first), (OPEN, OPEN_RUN, several & differ & (doc == first))):
+                chosen = np.flatnonzero(chosen)
+                chosen = chosen[np.argsort(doc[chosen], kind="stable")]
+                columns = {k: found[k][chosen] for k in fields}
+                out += _deal(fields, columns, _document_group(columns["doc"], groups), kind)
         return pa.Table.from_batches(out, _SCHEMA)
     return judge
 
 
-_SCHEMA = pa.schema([("target", pa.int32()), ("kind", pa.int32()), ("data", pa.binary())])
-
-
-def _marked(texts: pa.Table, blobs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+def _marked(texts: pa.Table, blobs: pa.Table, fields: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, np.ndarray]]:
     """Bytes and offsets of a group's documents in ascending id order, their ids, and the records about them."""
     texts = texts.combine_chunks().sort_by("doc_id")
     column = texts.column("text").combine_chunks()
     column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-    return *utf8(column), texts.column("doc_id").to_numpy(), unpack(SPAN, blobs.column("data").to_pylist())
+    return *utf8(column), texts.column("doc_id").to_numpy(), unpack(fields, blobs.column("data").to_pylist())
 
 
-def _positions(ids: np.ndarray, offsets: np.ndarray, spans: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where each record's strings start in the group's bytes, first and end; once for every row with its id."""
+def _positions(ids: np.ndarray, offsets: np.ndarray, spans: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each record's strings start in the group's bytes, first and end, and the record; once for every row with its id."""
     doc = spans["doc"].astype(np.int64)
     left, right = np.searchsorted(ids, doc), np.searchsorted(ids, doc, "right")
-    rows = np.repeat(left - np.cumsum(right - left) + (right - left), right - left) + np.arange((right - left).sum())
-    start, count = (np.repeat(spans[k].astype(np.int64), right - left) for k in ("start", "count"))
+    record, rows = np.repeat(np.arange(len(doc)), right - left), _within(left, right - left)
+    start, count = (spans[k].astype(np.int64)[record] for k in ("start", "count"))
     last = np.maximum(offsets[rows + 1] - LENGTH + 1, offsets[rows])  # rows of one id may differ in length
-    return np.minimum(offsets[rows] + start, last), np.minimum(offsets[rows] + start + count, last)
+    return np.minimum(offsets[rows] + start, last), np.minimum(offsets[rows] + start + count, last), record
 
 
 def _file_strings(buckets: int):
+    """The bytes of runs that must be compared string by string."""
     def run(texts: pa.Table, blobs: pa.Table) -> pa.Table:
         if not len(texts) or not len(blobs):
             return pa.Table.from_batches([], _SCHEMA)
-        data, offsets, ids, spans = _marked(texts, blobs)
-        first, last = _positions(ids, offsets, spans)
-        counts = last - first
-        at = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        key = mix(polynomial(mix(data.astype(np.uint64) + np.uint64(1)), LENGTH, _BASE)[at])
-        row = np.searchsorted(offsets, at, "right") - 1
-        columns = {"key": key, "doc": ids[row], "start": at - offsets[row]}
-        return pa.Table.from_batches(list(_deal(STRING, columns, (key % np.uint64(buckets)).astype(np.int64), 0)), _SCHEMA)
+        data, offsets, ids, spans = _marked(texts, blobs, OPEN_RUN)
+        first, last, record = _positions(ids, offsets, spans)
+        real = last > first
+        first, last, record = first[real], last[real], record[real]
+        row = np.searchsorted(offsets, first, "right") - 1
+        columns = {"part": spans["part"][record], "doc": ids[row], "start": first - offsets[row], "count": last - first}
+        return pa.Table.from_batches(list(_deal(OPEN_RUN, columns, _bucket(columns["part"], buckets), OPEN, data, first)), _SCHEMA)
     return run
 
 
 def _judge_strings(groups: int):
+    """The strings that an earlier document holds, as runs."""
     def judge(table: pa.Table) -> pa.Table:
-        found = unpack(STRING, table.column("data").to_pylist())
-        order = np.argsort(found["key"])
-        found = {k: v[order] for k, v in found.items()}
-        doc = found["doc"].astype(np.int64)
-        equal, which = _groups(found["key"])
-        chosen = doc > np.minimum.reduceat(doc, equal)[which]
-        columns = {"doc": found["doc"][chosen], "start": found["start"][chosen], "count": np.ones(int(chosen.sum()), np.int64)}
+        found = {k: v.astype(np.int64) for k, v in unpack(OPEN_RUN, table.column("data").to_pylist()).items()}
+        data = np.frombuffer(b"".join(map(zstandard.decompress, table.column("text").to_pylist())), np.uint8)
+        sizes = found["count"] + LENGTH - 1
+        at = _within(np.cumsum(sizes) - sizes, found["count"])
+        key = mix(polynomial(mix(data.astype(np.uint64) + np.uint64(1)), LENGTH, _BASE)[at])
+        run = np.repeat(np.arange(len(sizes)), found["count"])
+        order = np.argsort(key)
+        equal, which = _groups(key[order])
+        doc = found["doc"][run]
+        repeated = np.zeros(len(key), bool)
+        repeated[order] = doc[order] > np.minimum.reduceat(doc[order], equal)[which]
+        chosen = np.flatnonzero(repeated)
+        begins = np.flatnonzero(np.concatenate([[True], (np.diff(chosen) != 1) | (np.diff(run[chosen]) != 0)])[:len(chosen)])
+        string = chosen[begins]
+        place = np.arange(len(key)) - (np.cumsum(found["count"]) - found["count"])[run]
+        columns = {"doc": doc[string], "start": found["start"][run[string]] + place[string],
+                   "count": np.diff(np.append(begins, len(chosen)))}
         return pa.Table.from_batches(list(_deal(SPAN, columns, _document_group(columns["doc"], groups), REPEATED)), _SCHEMA)
     return judge
 
@@ -213,8 +257,8 @@ def _cut(characters: bool):
                             ("n_removed", pa.int64()), ("n_spans", pa.int64())])
         if not len(texts):
             return pa.Table.from_batches([], schema)
-        data, offsets, ids, spans = _marked(texts, blobs)
-        first, last = _positions(ids, offsets, spans)
+        data, offsets, ids, spans = _marked(texts, blobs, SPAN)
+        first, last, _ = _positions(ids, offsets, spans)
         edge = np.zeros(len(data) + 1, np.int32)
         real = last > first
         np.add.at(edge, first[real], 1)
