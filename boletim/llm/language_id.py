@@ -73,17 +73,19 @@ def learn_profiles(training: DataFrame, per_language: int = TRAINING_DOCUMENTS,
                    size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     """Each language's profile from ``text`` and ``lang``; rows where either is null are ignored.
 
-    Learns from about ``per_language`` documents of each language, chosen by a hash of their
-    text, so a run over the same rows learns the same profiles.
+    Learns from about ``per_language`` distinct texts of each language, chosen by their hash, so a
+    run over the same rows learns the same profiles.  The least hash is always among them, so that no
+    language is left out; copies of a text count once.
     """
-    training = training.select("text", "lang").dropna()
-    share = {r.lang: min(1.0, per_language / r["count"]) for r in training.groupBy("lang").count().collect()}
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 50))
-    if not share:
+    training = training.select("text", "lang", F.pmod(F.xxhash64("text"), F.lit(1 << 50)).alias("place")).dropna()
+    found = training.groupBy("lang").agg(F.approx_count_distinct("place", 0.02).alias("texts"), F.min("place").alias("least")).collect()
+    if not found:
         return {}
     chosen = F.lit(False)
-    for language, part in share.items():
-        chosen |= (F.col("lang") == language) & (place < int(part * (1 << 50)))
+    for row in found:
+        share = min(1.0, per_language / row.texts)
+        chosen |= (F.col("lang") == row.lang) & (F.col("place") <= max(row.least, int(share * (1 << 50))))
+    training = training.where(chosen).dropDuplicates(["lang", "place"]).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -100,7 +102,7 @@ def learn_profiles(training: DataFrame, per_language: int = TRAINING_DOCUMENTS,
                 names=["lang", "gram", "n"])
 
     rank = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = (training.where(chosen).mapInArrow(count, "lang string, gram long, n long")
+    top = (training.mapInArrow(count, "lang string, gram long, n long")
            .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("place", F.row_number().over(rank)).where(F.col("place") <= size))
     out: dict[str, list[int]] = {}

@@ -21,6 +21,8 @@ DIMENSIONS = 8
 NGRAMS = (2, 3, 4)
 # Labelled documents the model is fitted on, at most about this many.
 TRAINING_DOCUMENTS = 3_000
+# Bytes of their texts; where texts are long, fewer documents are taken.
+TRAINING_BYTES = 32_000_000
 TRAINING_SLICE = 200_000  # text bytes whose features are counted at once, on the driver
 EPOCHS = 5
 RATE = 1.0
@@ -61,13 +63,19 @@ def training_rows(documents: DataFrame, labels: DataFrame, label: str,
                   most: int = TRAINING_DOCUMENTS) -> list[tuple[str, int]]:
     """Texts and labels of about ``most`` labelled documents, chosen by a hash of their id.
 
-    Labels are thinned out before they meet the texts, so the collected rows stay bounded.
-    Null labels and documents without a row are left out.
+    Labels are thinned out before they meet the texts, and again if the texts hold more than about
+    ``TRAINING_BYTES``, so what is collected stays bounded.  Null labels and documents without a row
+    are left out.
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     share = min(1.0, most / max(1, labels.count()))
-    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < int(share * (1 << 50)))
-    rows = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id").orderBy("doc_id", "text").collect()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50))
+    labels = labels.where(place < int(share * (1 << 50)))
+    rows = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > TRAINING_BYTES:
+        rows = rows.where(place < int(share * TRAINING_BYTES / size * (1 << 50)))
+    rows = rows.orderBy("doc_id", "text").collect()
     return [(r.text or "", r.label) for r in rows]
 
 

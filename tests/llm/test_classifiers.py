@@ -28,6 +28,16 @@ def test_languages_are_told_apart(documents, odd_texts):
     assert {x.lang_pred for x in language_id.identify(documents(odd_texts), {}).collect()} == {"und"}
 
 
+def test_every_language_has_a_profile(documents):
+    r = random.Random(3)
+    for k in range(4):
+        texts = [f"only text number {k} of this language"] * 10 + [shuffled(r, ENGLISH) for _ in range(40)]
+        profiles = language_id.learn_profiles(documents(texts, langs=["rare"] * 10 + ["en"] * 40), per_language=5)
+        assert set(profiles) == {"rare", "en"}
+        once = language_id.learn_profiles(documents(texts[:1], langs=["rare"]))
+        assert profiles["rare"] == once["rare"]  # copies count once
+
+
 def test_distance_is_how_far_each_ngram_lies_out_of_place():
     size = 5
     own = language_id.profile(*language_id.ngram_counts("banana band"), size).tolist()
