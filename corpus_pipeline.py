@@ -33,11 +33,15 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that a document with a smaller id also holds; a document may end up empty."""
+    """Cut passages that a document with a smaller id also holds; a document may end up empty.
+
+    ``n_chars``, if there is such a column, counts what is left.
+    """
     kept = repeated_passages.without_repeats(docs, whole_characters=True)
-    left = kept.select("doc_id", F.col("kept").cast("string").alias("text"))
-    return (docs.drop("text", "n_chars").join(left, "doc_id")
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    left = docs.drop("text").join(kept.select("doc_id", F.col("kept").cast("string").alias("text")), "doc_id")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
