@@ -12,6 +12,7 @@ import heapq
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -68,8 +69,11 @@ class BytePairEncoder:
                     heapq.heappush(queue, (found[0], a, found[1], ids[a], ids[b]))
         return [i for i in ids if i >= 0]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [self.encode_word(w) for w in words]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        found = [self.encode_word(w) for w in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
 
 
 def encode_and_decode(documents: DataFrame, folder: str | None = None) -> DataFrame:

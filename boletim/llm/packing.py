@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from boletim.llm.columns import slices
 from boletim.llm.tokens import CLAUSE_ENDS, SENTENCE_ENDS, WordEncoder, special_tokens, vocabulary_path
 
 WINDOW = 4096
+WORDS_AT_ONCE = 200  # that the tokenizer gets
 END_OF_DOCUMENT = 2
 # Tokens of padding that a cut may save before it is worth making, by what it cuts through.
 SENTENCE_CUT, WORD_CUT = 4, 64
@@ -120,6 +121,27 @@ class Packer:
         return pieces
 
 
+def word_encoder(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encodes words with a tokenizer file: all their ids in a row, and how many each has."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            part = words[k:k + WORDS_AT_ONCE]
+            found = tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+            sizes.append(np.bincount(found.word_ids, minlength=len(part)))
+            if len(sizes[-1]) != len(part) or not sizes[-1].all():
+                raise ValueError("the tokenizer splits texts into other words")
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    return encode
+
+
 def pack(documents: DataFrame, folder: str | None = None, window: int = WINDOW) -> DataFrame:
     """Pack every document into sequences of at most ``window`` tokens, one row per piece.
 
@@ -133,12 +155,7 @@ def pack(documents: DataFrame, folder: str | None = None, window: int = WINDOW)
     path = vocabulary_path(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        texts = WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)],
-                            special_tokens(path), SENTENCE_ENDS + CLAUSE_ENDS)
+        texts = WordEncoder(word_encoder(path), special_tokens(path), SENTENCE_ENDS + CLAUSE_ENDS)
         packer = Packer(TaskContext.get().partitionId() << 33, window)
         for batch in batches:
             for piece in slices(batch):

@@ -50,9 +50,9 @@ def _classes() -> np.ndarray:
 
 
 class WordEncoder:
-    """Ids of whole texts, given a function that encodes single words."""
+    """Ids of whole texts, given a function that encodes words: all their ids in a row, and how many each has."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], special: dict[str, int],
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], special: dict[str, int],
                  breaks: str = SENTENCE_ENDS):
         self.encode_words = encode_words
         self.breaks = [ord(c) for c in breaks]
@@ -99,15 +99,21 @@ class WordEncoder:
         """Encode words not met before and file their ids under their hashes."""
         if len(self.keys) > KEPT_WORDS:
             self._forget()
-        special, found = list(self.special.values()), []
-        words = [points[a:b].tobytes().decode("utf-32-le", "surrogatepass") for a, b in zip(starts, ends, strict=True)]
-        plain = self.encode_words([w for w in words if not FIRST_SPECIAL <= ord(w[0]) < FIRST_SPECIAL + 64])
-        rest = iter(plain)
-        for w in words:
-            at = ord(w[0]) - FIRST_SPECIAL
-            found.append([special[at]] if 0 <= at < 64 else next(rest))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        token = points[starts].astype(np.int64) - FIRST_SPECIAL
+        plain = np.flatnonzero((token < 0) | (token >= len(self.special)))
+        sizes = np.ones(len(starts), np.int64)
+        # The words' characters in a row, with a space after each.
+        lengths = ends[plain] - starts[plain] + 1
+        last = np.cumsum(lengths) - 1
+        place = np.arange(lengths.sum()) + np.repeat(starts[plain] - (last + 1 - lengths), lengths)
+        text = points[np.minimum(place, len(points) - 1)]
+        text[last] = ord(" ")
+        ids, sizes[plain] = self.encode_words(text[:-1].tobytes().decode("utf-32-le", "surrogatepass").split(" ") if len(plain) else [])
+        flat = np.zeros(int(sizes.sum()), np.uint32)
+        is_plain = np.ones(len(starts), bool)
+        is_plain[(token >= 0) & (token < len(self.special))] = False
+        flat[np.repeat(is_plain, sizes)] = ids
+        flat[~np.repeat(is_plain, sizes)] = np.array([*self.special.values(), 0], np.uint32)[token[~is_plain]]
         where = np.searchsorted(self.keys, keys)
         first = len(self.ids) + np.cumsum(sizes) - sizes
         self.keys = np.insert(self.keys, where, keys)
