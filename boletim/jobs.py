@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.plans import aggregates, indicators, loads, publish, quality, reports, series
+from boletim.plans import (
+    aggregates, compaction, indicators, loads, publish, quality, reports, series, topic, withdrawal,
+)
 from boletim.sinks.messages import MessageSink, publish_messages, read_messages
 from boletim.sinks.tables import catalog_audit as list_saved_tables
 from boletim.sinks.tables import storage_audit as audit_storage
@@ -330,6 +332,26 @@ def message_partition_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.message_partition_audit(_messages(spark, source_dir))
 
 
+def bulletin_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weekly bulletin: new cases and deaths by region, state and week, with all subtotals."""
+    return aggregates.bulletin_totals(_panel(spark, source_dir), read_table(spark, source_dir, "estados"))
+
+
+def reproduction_number_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's effective reproduction number by day."""
+    return aggregates.reproduction_number_daily(_panel(spark, source_dir))
+
+
+def series_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phases of steady level in each municipality's new-case series."""
+    return series.series_level_shifts(_panel(spark, source_dir))
+
+
+def message_panel_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each update message beside what the extracts had published when it was sent."""
+    return topic.message_panel_asof(_panel(spark, source_dir), _messages(spark, source_dir))
+
+
 # ------------------------------------------------------------ stores, sinks and publishing
 # These run their writes into a fresh folder of the shared checkpoint location
 # and a fresh database, then return what they read back.
@@ -363,9 +385,7 @@ def partition_read(spark: SparkSession, source_dir: str, name: str | None = None
     db = fresh_database("painel_read")
     publish.store_panel(panel, f"{db}.municipio", f"{root}/municipio")
     if name is None:
-        first = (panel.filter(F.col("codmun").isNotNull()).orderBy("codmun", "municipio")
-                 .select("municipio").limit(1).collect())
-        name = first[0].municipio if first else None
+        name = reports.first_municipality_name(panel)
     table = spark.table(f"{db}.municipio")
     return reports.partition_read(table, name)
 
@@ -406,7 +426,7 @@ def extract_folder_publish_run(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def dashboard_index_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First refresh of the dashboard's index: every place-day of the current panel."""
+    """First refresh of the dashboard's index: every place-day published in the last 90 days."""
     return publish.refresh_dashboard_index(_panel(spark, source_dir), run_dir(spark, "dashboard-index"))
 
 
@@ -479,6 +499,23 @@ def extract_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.read_current(spark, target.table)
 
 
+def extract_withdrawal(spark: SparkSession, source_dir: str, arquivo: str | None = None) -> DataFrame:
+    """Load all extract files, then withdraw one, by default the latest correction; return what changed."""
+    panel = _panel(spark, source_dir)
+    store = withdrawal.VersionedPanel(fresh_database("painel_versoes"), run_dir(spark, "withdrawal"))
+    withdrawal.load_versions(panel, store)
+    return withdrawal.withdraw_file(spark, store, arquivo or withdrawal.latest_correction(panel))
+
+
+def panel_store_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the extract files one after another, then compact the table; return files before and after."""
+    root, table = run_dir(spark, "compaction"), f"{fresh_database('painel_compacto')}.municipio"
+    panel = _panel(spark, source_dir)
+    for row in panel.select("arquivo").distinct().orderBy("arquivo").collect():
+        compaction.append_extract(panel.filter(F.col("arquivo") == row.arquivo), table, f"{root}/municipio")
+    return compaction.compact_table(spark, table, f"{root}/municipio", f"{root}/copias")
+
+
 # ------------------------------------------------------------ update stream
 # The staged topic file is read as a stream; each job runs to the end of the
 # available input, then returns the table it maintains.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def project_alias(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
@@ -42,16 +43,23 @@ def sort_by(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 def first_distinct(df: DataFrame, order: Sequence[Column], n: int, position: str = "position") -> DataFrame:
     """The first ``n`` distinct rows of ``df`` in ``order``, numbered 1..n in ``position``.
 
-    ``dense_rank`` over the full row order is planned with a partial
-    per-partition group limit before the single-partition exchange, so only
-    about ``n`` rows per task cross the network; copies of a row share a rank
-    and are collapsed afterwards on at most ``n`` values.
+    Every task sends its first few rows only, however often one of them is repeated.  If copies
+    fill that space, the search goes on among the rows not found yet.  The result is small, so it
+    is kept on the driver.
     """
-    cols = df.columns
-    full_order = list(order) + [F.col(c).asc_nulls_first() for c in cols]
-    ranked = df.withColumn("_rank", F.dense_rank().over(Window.orderBy(*full_order)))
-    top = ranked.filter(F.col("_rank") <= n).dropDuplicates(["_rank"])
-    return top.select(F.col("_rank").cast("int").alias(position), *cols)
+    cols, most = df.columns, 4 * n
+    full_order = [*order, *[F.col(c).asc_nulls_first() for c in cols]]
+    found, rest = [], df
+    while len(found) < n:
+        top = rest.orderBy(*full_order).limit(most).collect()
+        found += dict.fromkeys(top)
+        if len(top) < most:
+            break
+        known = F.broadcast(df.sparkSession.createDataFrame(found, df.schema).alias("known"))
+        same = [F.col(f"rest.`{c}`").eqNullSafe(F.col(f"known.`{c}`")) for c in cols]
+        rest = df.alias("rest").join(known, same, "left_anti")
+    numbered = [(i + 1, *row) for i, row in enumerate(found[:n])]
+    return df.sparkSession.createDataFrame(numbered, T.StructType([T.StructField(position, T.IntegerType()), *df.schema.fields]))
 
 
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[Column] | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ fixed 27-row table, so joining it is a broadcast of a bounded side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -215,6 +217,63 @@ def approx_incidence_percentiles(panel: DataFrame, estados: DataFrame, accuracy:
                       F.col("_q")[2].alias("p99"))
 
 
+BULLETIN_LEVELS = {"estado_semana": ["regiao", "estado", "semana"], "estado": ["regiao", "estado"],
+                   "regiao_semana": ["regiao", "semana"], "regiao": ["regiao"], "semana": ["semana"], "total": []}
+
+
+def bulletin_totals(panel: DataFrame, estados: DataFrame) -> DataFrame:
+    """New cases and deaths by region, state and week, with every subtotal and the grand total.
+
+    ``nivel`` names what a row is a total of; columns outside it are NULL.  Reports are first added up
+    per municipality and week, then all levels come from one aggregate over grouping sets.
+    """
+    regions = F.broadcast(estados.select("estado", F.col("regiao").alias("_regiao")))  # 27 rows
+    weekly = (municipal(current_panel(panel)).select("codmun", "estado", "data", "casosNovos", "obitosNovos")
+              .groupBy("codmun", "estado", week_start("data").alias("semana"))
+              .agg(_sum("casosNovos", "casos"), _sum("obitosNovos", "obitos"))
+              .join(regions, "estado", "left").withColumnRenamed("_regiao", "regiao"))
+    keys = ["regiao", "estado", "semana"]
+    # A bit of grouping_id is set for each key that a row is a total over, the first key highest.
+    level = F.lit(None)
+    for name, kept in BULLETIN_LEVELS.items():
+        over = sum(1 << len(keys) - 1 - i for i, k in enumerate(keys) if k not in kept)
+        level = F.when(F.grouping_id() == over, name).otherwise(level)
+    totals = weekly.groupingSets([[F.col(k) for k in v] for v in BULLETIN_LEVELS.values()], *keys).agg(
+        level.alias("nivel"), _sum("casos", "casos_novos"), _sum("obitos", "obitos_novos"),
+        F.count_distinct("codmun").alias("places"))
+    return totals.filter("places > 0").select("nivel", *keys, "casos_novos", "obitos_novos", "places")
+
+
+# How likely one case infects another k days later: k^2 exp(-k / 1.6), for 21 days, adding up to 1.
+INFECTION_DAYS = 21
+_INFECTIVITY = [k * k * math.exp(-k / 1.6) for k in range(1, INFECTION_DAYS + 1)]
+INFECTIVITY = [w / sum(_INFECTIVITY) for w in _INFECTIVITY]
+
+
+def reproduction_number_daily(panel: DataFrame) -> DataFrame:
+    """Each state's effective reproduction number by day: new cases of a week over the infection pressure on it.
+
+    Days without reports count as 0 cases, and so do days whose corrections outweigh the new cases.
+    ``r`` is NULL while the week's pressure is below one case.  Series are per state and day, so every
+    window here is bounded by the span of dates.
+    """
+    place = Window.partitionBy("estado").orderBy("data")
+    daily = municipal(current_panel(panel)).groupBy("estado", "data").agg(
+        F.greatest(F.coalesce(F.sum("casosNovos"), F.lit(0)), F.lit(0)).alias("cases"))
+    until = F.coalesce(F.date_sub(F.lead("data").over(place), 1), F.col("data"))
+    days = (daily.withColumn("_until", until)
+            .select("estado", "cases", F.posexplode(F.sequence("data", "_until")).alias("_silent", "data"))
+            .select("estado", "data", F.when(F.col("_silent") == 0, F.col("cases")).otherwise(0).alias("cases")))
+    # The days before, latest first, meet the weights of 1, 2, ... days.
+    before = F.reverse(F.collect_list("cases").over(place.rowsBetween(-INFECTION_DAYS, -1)))
+    weights = F.array(*map(F.lit, INFECTIVITY))
+    pressure = F.aggregate(F.zip_with(before, weights, lambda c, w: F.coalesce(c * w, F.lit(0.0))), F.lit(0.0), lambda a, x: a + x)
+    week = place.rowsBetween(-6, 0)
+    return days.withColumn("pressure", pressure).select(
+        "estado", "data", F.sum("cases").over(week).alias("casos_7d"), F.sum("pressure").over(week).alias("_pressure")).select(
+        "estado", "data", "casos_7d", F.when(F.col("_pressure") >= 1, F.col("casos_7d") / F.col("_pressure")).alias("r"))
+
+
 # ---------------------------------------------------------------- the same results in plain SQL
 
 def _aggregates_sql() -> dict[str, str]:
@@ -297,6 +356,29 @@ rep AS (SELECT m.estado, c.data, count(DISTINCT c.codmun) AS reporting
 SELECT rep.estado, rep.data, rep.reporting::BIGINT AS reporting, reg.registered::BIGINT AS registered,
        rep.reporting::DOUBLE / reg.registered::DOUBLE AS share
 FROM rep JOIN reg ON rep.estado = reg.estado""")
+    places = "CASE " + " ".join(
+        f"WHEN GROUPING(regiao, estado, semana) = {sum(1 << 2 - i for i, k in enumerate(['regiao', 'estado', 'semana']) if k not in kept)} THEN '{name}'"
+        for name, kept in BULLETIN_LEVELS.items()) + " END"
+    out["bulletin_totals"] = with_current(f"""
+, m AS (SELECT c.codmun, c.estado, e.regiao AS regiao, c.casosNovos, c.obitosNovos,
+               (c.data - (dayofweek(c.data))::INTEGER)::DATE AS semana
+        FROM (SELECT * EXCLUDE (regiao) FROM cur) c LEFT JOIN estados e ON c.estado = e.estado WHERE c.codmun IS NOT NULL)
+SELECT {places} AS nivel, regiao, estado, semana, sum(casosNovos)::BIGINT AS casos_novos,
+       sum(obitosNovos)::BIGINT AS obitos_novos, count(DISTINCT codmun)::BIGINT AS places
+FROM m GROUP BY GROUPING SETS ({', '.join(f"({', '.join(v)})" for v in BULLETIN_LEVELS.values())})
+HAVING count(*) > 0""")
+    out["reproduction_number_daily"] = with_current(f"""
+, s AS (SELECT estado, data, greatest(coalesce(sum(casosNovos), 0), 0)::DOUBLE AS i FROM cur WHERE codmun IS NOT NULL GROUP BY ALL
+), d AS (SELECT estado, unnest(generate_series(min(data), max(data), INTERVAL 1 DAY))::DATE AS data FROM s GROUP BY estado
+), weight AS (SELECT k, k * k * exp(-k / 1.6) / sum(k * k * exp(-k / 1.6)) OVER () AS w FROM range(1, {INFECTION_DAYS + 1}) t(k)
+), p AS (SELECT s.estado, (s.data + weight.k::INTEGER)::DATE AS data, sum(s.i * w) AS p FROM s, weight GROUP BY ALL
+), daily AS (
+  SELECT d.estado, d.data, coalesce(s.i, 0) AS i, coalesce(p.p, 0) AS p FROM d
+  LEFT JOIN s ON s.estado IS NOT DISTINCT FROM d.estado AND s.data = d.data
+  LEFT JOIN p ON p.estado IS NOT DISTINCT FROM d.estado AND p.data = d.data)
+SELECT estado, data, sum(i) OVER week::BIGINT AS casos_7d,
+       CASE WHEN sum(p) OVER week >= 1 THEN sum(i) OVER week / sum(p) OVER week END AS r
+FROM daily WINDOW week AS (PARTITION BY estado ORDER BY data ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)""")
     return out
 
 
@@ -313,3 +395,5 @@ STATE_RECONCILIATION_SQL = SQL_STATEMENTS["state_reconciliation"]
 NATIONAL_RECONCILIATION_SQL = SQL_STATEMENTS["national_reconciliation"]
 REGISTER_POPULATION_CHECK_SQL = SQL_STATEMENTS["register_population_check"]
 REPORTING_COMPLETENESS_SQL = SQL_STATEMENTS["reporting_completeness"]
+BULLETIN_TOTALS_SQL = SQL_STATEMENTS["bulletin_totals"]
+REPRODUCTION_NUMBER_DAILY_SQL = SQL_STATEMENTS["reproduction_number_daily"]

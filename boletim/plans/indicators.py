@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from boletim.functions.rates import scaled_ratio
 from boletim.functions.text import nfc_trim
+from boletim.operators.joins import dimension_join
 from boletim.operators.relational import peak
 from boletim.operators.revisions import (
     PLACE_KEYS, current_panel, has_place, is_national, latest_per_place, municipal, tie_break, with_place, with_report_date,
@@ -171,8 +172,9 @@ def state_daily_dashboard(panel: DataFrame) -> DataFrame:
 def municipal_daily_dashboard(panel: DataFrame) -> DataFrame:
     """The nine indicators of every current municipal row, per municipality and reported date."""
     places = current_panel(municipal(panel))
-    return places.select(*snapshot_columns([
-        F.col("codmun"), F.col("estado"), nfc_trim("municipio").alias("municipio"), F.col("data")]))
+    names = panel.select("municipio").distinct().select("municipio", nfc_trim("municipio").alias("name"))
+    return dimension_join(places, names, ["municipio"]).select(*snapshot_columns([
+        F.col("codmun"), F.col("estado"), F.col("name").alias("municipio"), F.col("data")]))
 
 
 def national_daily_dashboard(panel: DataFrame) -> DataFrame:

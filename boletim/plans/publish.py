@@ -10,6 +10,7 @@ same single row instead of re-scanning the panel.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,29 +154,34 @@ INDEXED_COLUMNS = ["regiao", "estado", "municipio", "codmun", "data", "populacao
                    "casosAcumulado", "casosNovos", "obitosAcumulado", "obitosNovos"]
 
 
-def refresh_dashboard_index(panel: DataFrame, path: str, index: str = "painel") -> DataFrame:
+FIRST_REFRESH_DAYS = 90  # how far back the first refresh of the dashboard's index looks
+
+
+def refresh_dashboard_index(panel: DataFrame, path: str, index: str = "painel", since: datetime | None = None) -> DataFrame:
     """Write index entries of every place-day published or revised since the last refresh; return them.
 
     ``path`` keeps one numbered bulk file folder per refresh, and the latest publication that each
-    one loaded, which is where the next refresh starts.  The first one takes every place-day.
-    Reports without a publication time can't be told from new ones, so each refresh sends them again.
-    Ids are stable, so loading all refreshes in turn leaves the index as one full load would.
+    one loaded, which is where the next refresh starts.  The first one takes what was published after
+    ``since``, by default 90 days before the latest publication; an early ``since`` loads the whole
+    panel.  Ids are stable, so loading all refreshes in turn leaves the index as one full load would.
+    Reports without a publication time are left out; without new ones nothing is written.
     """
     spark = panel.sparkSession
-    newest, undated = panel.agg(F.unix_micros(F.max("publicado_em")), F.count_if(F.col("publicado_em").isNull())).first()
-    loaded = f"{path}/loaded"
-    since, number = None, 0
+    shared_dir(spark)
+    published = panel.filter(F.col("publicado_em").isNotNull())
+    newest = published.agg(F.unix_micros(F.max("publicado_em")).alias("until"))
+    start = newest.select(F.col("until") - FIRST_REFRESH_DAYS * 86_400_000_000 if since is None else F.unix_micros(F.lit(since))).first()[0]
+    loaded, number = f"{path}/loaded", 0
     if path_exists(spark, loaded):
-        since, number = spark.read.parquet(loaded).agg(F.max("until"), F.count("*")).first()
-    fresh = current_panel(panel.filter(has_place()))
-    if since is not None:
-        fresh = fresh.filter(F.col("publicado_em").isNull() | (F.unix_micros("publicado_em") > F.lit(since)))
+        start, number = spark.read.parquet(loaded).agg(F.max("until"), F.count("*")).first()
+    # The latest publication of a place-day wins, so older rows need not be looked at.
+    fresh = current_panel(published.filter(has_place() & (F.col("publicado_em") > F.timestamp_micros(F.lit(start).cast("long")))))
     entries = fresh.withColumn("doc_id", place_day_id()).select(
         "doc_id", F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index"))).alias("action"),
-        F.to_json(F.struct(*INDEXED_COLUMNS)).alias("document"))
-    if undated or (newest is not None and (since is None or newest > since)):
+        F.to_json(F.struct(*INDEXED_COLUMNS)).alias("document")).checkpoint(eager=True)
+    if not entries.isEmpty():
         entries.select(F.concat_ws("\n", "action", "document")).write.mode("overwrite").text(f"{path}/refresh={number}")
-        spark.range(1).select(F.lit(newest).cast("long").alias("until")).write.mode("append").parquet(loaded)
+        newest.write.mode("append").parquet(loaded)
     return entries
 
 
@@ -242,7 +248,7 @@ def _dashboard_index_sql() -> str:
 SELECT doc_id, '{{"index":{{"_index":"painel","_id":' || to_json(doc_id) || '}}}}' AS action,
        regexp_replace(regexp_replace(json_object({fields})::VARCHAR, '"[A-Za-z_0-9]+":null,', '', 'g'),
                       ',?"[A-Za-z_0-9]+":null', '', 'g') AS document
-FROM ids""")
+FROM ids WHERE publicado_em > (SELECT max(publicado_em) FROM painel) - INTERVAL 90 DAY""")
 
 
 SQL_STATEMENTS = _publish_sql()

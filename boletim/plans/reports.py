@@ -87,14 +87,16 @@ def top_k_incidence_places(panel: DataFrame, k: int = 10) -> DataFrame:
     return top.select("rank", "codmun", "municipio", "estado", "data", "incidencia")
 
 
-PARTITION_READ_COLUMNS = ["regiao", "estado", "municipio", "codmun", "data", "casosAcumulado", "casosNovos",
-                          "obitosAcumulado", "obitosNovos", "populacaoTCU2019", "arquivo", "publicado_em"]
+def first_municipality_name(panel: DataFrame) -> str | None:
+    """The smallest non-empty name, as stored, of the smallest municipality code that has one."""
+    named = panel.filter(F.col("codmun").isNotNull() & (F.col("municipio") != ""))
+    return named.agg(F.min(F.struct("codmun", "municipio")).alias("first")).select("first.municipio").first()[0]
 
 
 def partition_read(table: DataFrame, name: str | None) -> DataFrame:
-    """Rows of a table partitioned by municipio for one exact name; only that partition is read."""
+    """All columns of a table partitioned by municipio for one exact name; only that partition is read."""
     rows = table.filter(F.col("municipio") == F.lit(name)) if name is not None else table.limit(0)
-    return rows.select(*PARTITION_READ_COLUMNS)
+    return rows.select(*PANEL_COLUMNS)
 
 
 # ---------------------------------------------------------------- the same results in plain SQL
@@ -149,10 +151,9 @@ QUALIFY rank <= 10"""
     out["panel_csv_table_store"] = out["panel_partitioned_store"]
     out["partition_read"] = f"""
 WITH first AS (
-  SELECT municipio AS name FROM painel WHERE codmun IS NOT NULL
-  ORDER BY codmun, municipio NULLS FIRST LIMIT 1)
-SELECT regiao, estado, municipio, codmun, {d} AS data, casosAcumulado, casosNovos, obitosAcumulado,
-       obitosNovos, populacaoTCU2019, arquivo, publicado_em
+  SELECT municipio AS name FROM painel WHERE codmun IS NOT NULL AND municipio <> ''
+  ORDER BY codmun, municipio LIMIT 1)
+SELECT * REPLACE ({d} AS data)
 FROM painel WHERE municipio = (SELECT name FROM first)"""
     return out
 

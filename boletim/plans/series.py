@@ -190,6 +190,51 @@ def new_cases_forecast(panel: DataFrame, horizon: int = 7, level_days: int = 14)
         "level", "last_report")
 
 
+def steady_runs(values: np.ndarray) -> tuple[list[int], float]:
+    """Where the runs of the cheapest split begin and end, and its cost.
+
+    A run costs its squared differences from its mean plus a penalty of 3 ln(n) times the noise, which
+    is half the mean squared difference of neighbours.  Of equal splits the one with fewer runs wins.
+    """
+    n, x = len(values), values.astype(float) - np.round(values.mean())  # smaller numbers keep squares exact
+    penalty = 3 * np.log(n) * (np.diff(x)**2).mean() / 2 if n > 1 else 0.0
+    if not penalty:  # all values are equal
+        return [0, n], 0.0
+    total, squares = np.concatenate([[0], np.cumsum(x)]), np.concatenate([[0], np.cumsum(x * x)])
+    cost, runs, back = np.zeros(n + 1), np.zeros(n + 1, int), np.zeros(n + 1, int)
+    for end in range(1, n + 1):
+        start = np.arange(end)
+        spread = squares[end] - squares[:end] - (total[end] - total[:end])**2 / (end - start)
+        every = cost[:end] + np.maximum(spread, 0) + penalty
+        near = np.flatnonzero(every <= every.min() * (1 + 1e-12))
+        best = near[runs[near].argmin()]
+        cost[end], runs[end], back[end] = every[best], runs[best] + 1, best
+    edges = [n]
+    while edges[-1]:
+        edges.append(int(back[edges[-1]]))
+    return edges[::-1], float(cost[n])
+
+
+def _level_runs(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("data")
+    days, values = pdf["data"].to_numpy(), pdf["casosNovos"].to_numpy()
+    edges, cost = steady_runs(values)
+    return pd.DataFrame([(pdf["codmun"].iat[0], k + 1, days[a], days[b - 1], b - a, values[a:b].mean(), cost)
+                         for k, (a, b) in enumerate(zip(edges, edges[1:]))],
+                        columns=["codmun", "segment", "first_day", "last_day", "reports", "mean_new", "cost"])
+
+
+def series_level_shifts(panel: DataFrame) -> DataFrame:
+    """Each municipality's new-case series split into phases of steady level, at the least total cost.
+
+    The best split needs dynamic programming over the whole series, so each place's values (at most
+    one a day) are settled in one pandas call.
+    """
+    rows = current_municipal(panel).filter(F.col("casosNovos").isNotNull()).select(*PLACE_KEYS, "data", "casosNovos")
+    return rows.groupBy(*PLACE_KEYS).applyInPandas(
+        _level_runs, "codmun bigint, segment int, first_day date, last_day date, reports bigint, mean_new double, cost double")
+
+
 def panel_revision_history(panel: DataFrame) -> DataFrame:
     """Every published version of each place-day, with the span in which it was the current one.
 

@@ -84,4 +84,4 @@ def valid_updates(classified: DataFrame) -> DataFrame:
     cols = [F.col(f"u.{f}").alias(f) for f in TEXT_FIELDS]
     cols += [F.col(f"u.{f}").cast("bigint").alias(f) for f in INTEGER_FIELDS]
     cols.append(F.to_date(F.col("u.data"), "yyyy-MM-dd").alias("data"))
-    return ok.select(*cols, "timestamp", "partition", "offset")
+    return ok.select(*cols, "timestamp", "topic", "partition", "offset")

@@ -7,8 +7,8 @@
 * ``state daily windows`` -- one-day windows on the report day with a
   15-day lateness limit: messages stamped more than 15 days after their day
   are dropped, winners are merged per municipality and day, totals are
-  recomputed only for touched days, and a day's window is emitted once the
-  stream has moved 15 days past it.
+  recomputed only for touched days, and a day's window is emitted once every
+  topic partition seen so far has moved 15 days past it.
 * ``death indicators`` -- the four death-group peaks over all winners, kept
   as per-day maxima so each batch only recomputes touched days; a message is
   published whenever an indicator's value changes.
@@ -125,12 +125,13 @@ def state_window_batch(targets: WindowTargets):
             days = updates.select("data").distinct()
             touched = spark.table(targets.winners).join(days, "data", "left_semi")
             totals = next_version(_daily_totals(touched), days, targets.totals, batch_id)
-            # the window of a day is final once the stream has seen a stamp 15 days past it
-            seen = batch.agg(F.max("timestamp").alias("max_ts"))
+            seen = batch.groupBy("topic", "partition").agg(F.max("timestamp").alias("max_ts"))
             seen.write.mode("overwrite").parquet(f"{targets.progress}/batch={batch_id}")
         finally:
             batch.unpersist()
-        horizon = earlier_batches(spark, targets.progress, batch_id + 1).agg(F.max("max_ts").alias("_h")).first()["_h"]
+        # The window of a day is final once every topic partition has moved 15 days past it; the slowest decides.
+        horizon = (earlier_batches(spark, targets.progress, batch_id + 1).groupBy("topic", "partition")
+                   .agg(F.max("max_ts").alias("max_ts")).agg(F.min("max_ts")).first()[0])
         if horizon is None:
             return
         final = totals.filter(day_start() + F.expr(LATENESS) < F.lit(horizon))

@@ -39,9 +39,15 @@ def test_top_k_per_state_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_preview_limits_before_the_exchange(spark):
-    text = jobs.panel_preview(spark, source())._jdf.queryExecution().sparkPlan().toString()
-    assert "Partial" in text and "WindowGroupLimit" in text
+def test_copies_of_a_top_row_do_not_gather(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    from boletim.operators.relational import first_distinct
+    rows = spark.range(20_000, numPartitions=8).select(F.greatest("id", F.lit(15_000)).alias("a"), F.lit(None).cast("string").alias("b"))
+    sent, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: sent.append(collect(df)) or sent[-1])
+    top = first_distinct(rows, [F.col("a").asc()], 5)
+    assert [tuple(r) for r in collect(top)] == [(i + 1, 15_000 + i, None) for i in range(5)]
+    assert len(sent) == 2 and max(map(len, sent)) <= 20
 
 
 def test_partition_read_prunes_partitions(spark):

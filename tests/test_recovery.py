@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,24 +164,31 @@ def test_history_rebuilds_the_panel_of_any_moment(spark):
         assert canon_rows(valid.select(*key, F.col("valid_from")).collect()) == canon_rows(then.select(*key, "publicado_em").collect())
 
 
-def test_second_refresh_holds_only_what_is_new(spark, scratch_dir):
+def test_refreshes_from_an_early_start_equal_one_full_load(spark, scratch_dir):
+    from boletim.operators.revisions import current_panel, has_place
     panel = read_table(spark, f"{data_root()}/sf0.001", "painel")
-    middle = panel.selectExpr("percentile_approx(publicado_em, 0.9)").first()[0]
-    first = publish.refresh_dashboard_index(panel.filter(F.col("publicado_em") <= F.lit(middle)), scratch_dir)
+    start, early = panel.selectExpr("percentile_approx(publicado_em, 0.9)").first()[0], dt.datetime(2000, 1, 1)
+    first = publish.refresh_dashboard_index(panel.filter(F.col("publicado_em") <= F.lit(start)), scratch_dir, since=early)
     loaded = {r.doc_id: r.document for r in first.collect()}
     loaded |= {r.doc_id: r.document for r in publish.refresh_dashboard_index(panel, scratch_dir).collect()}
-    full = publish.refresh_dashboard_index(panel, f"{scratch_dir}/other")
-    assert loaded == {r.doc_id: r.document for r in full.collect()}
+    full = {r.doc_id: r.document for r in publish.refresh_dashboard_index(panel, f"{scratch_dir}/other", since=early).collect()}
+    assert loaded == full and len(full) == current_panel(panel.filter(has_place())).count()
     assert publish.refresh_dashboard_index(panel, scratch_dir).count() == 0
+    written = spark.read.text(f"{scratch_dir}/refresh=*")
+    assert sorted(p for p in os.listdir(scratch_dir) if p.startswith("refresh")) == ["refresh=0", "refresh=1"]
+    assert written.filter("value LIKE '{\"index\"%'").distinct().count() == len(full)
 
 
-def test_first_refresh_holds_every_place_day(spark, scratch_dir):
-    from boletim.operators.revisions import current_panel, has_place
-    panel = read_table(spark, f"{data_root()}/sf0.001", "painel")
-    undated = panel.withColumn("publicado_em", F.when(F.col("codmun").isNull(), F.col("publicado_em")))
-    want = current_panel(undated.filter(has_place())).count()
-    assert publish.refresh_dashboard_index(undated.filter("codmun IS NULL"), scratch_dir).count() < want
-    assert publish.refresh_dashboard_index(undated, f"{scratch_dir}/other").count() == want
-    publish.refresh_dashboard_index(undated, scratch_dir)  # now with the reports that bear no publication time
-    written = spark.read.text(f"{scratch_dir}/refresh=*").filter("value LIKE '{\"index\"%'")
-    assert written.distinct().count() == want
+def test_a_slow_topic_partition_holds_windows_back(spark, scratch_dir):
+    targets = views.WindowTargets(fresh_database("slow_partition"), scratch_dir)
+    run = views.state_window_batch(targets)
+
+    def on(partition, *args, **more):
+        topic, _, *rest = message(*args, **more)
+        return topic, partition, *rest
+    run(frame(spark, [on(0, 0, "2021-01-01", "2021-01-02"), on(1, 0, "2021-01-01", "2021-01-02", codmun=2)]), 0)
+    run(frame(spark, [on(0, 1, "2021-03-01", "2021-03-02")]), 1)  # partition 0 is weeks ahead
+    run(frame(spark, [on(1, 1, "2021-01-01", "2021-01-05", codmun=3)]), 2)
+    assert spark.read.schema("places long").parquet(targets.final).count() == 0
+    run(frame(spark, [on(1, 2, "2021-03-01", "2021-03-02", codmun=3)]), 3)
+    assert [r.places for r in spark.read.parquet(targets.final).collect()] == [3]

@@ -116,3 +116,27 @@ def test_anomalies_flag_dumps_zero_runs_and_negatives(spark):
     assert {("zero_run", d) for d in range(36, 45)} <= kinds
     assert ("negative_count", 45) in kinds
     assert not any(k == "backlog_dump" and d != 30 for k, d in kinds)
+
+
+def test_steady_runs_are_the_cheapest_split():
+    r = np.random.default_rng(4)
+    for n in [1, 2, 3, 9, 10, 11]:
+        for x in (r.integers(-3, 40, n), np.repeat([5, 90, 4], n)[:n], np.full(n, 7)):
+            penalty = 3 * np.log(n) * (np.diff(x)**2).mean() / 2 if n > 1 else 0
+            splits = [[0, *[k for k in range(1, n) if cut >> k - 1 & 1], n] for cut in range(2 ** (n - 1))]
+            costs = [sum(((x[a:b] - x[a:b].mean())**2).sum() + penalty for a, b in zip(s, s[1:])) for s in splits]
+            edges, cost = series.steady_runs(x)
+            assert abs(cost - min(costs)) < 1e-6
+            assert len(edges) == min(len(s) for s, c in zip(splits, costs) if c < min(costs) + 1e-9)
+            assert abs(costs[splits.index(edges)] - cost) < 1e-6
+
+
+def test_level_shifts_cover_every_value(spark):
+    from boletim import jobs
+    source = f"{data_root()}/odd"
+    runs = jobs.series_level_shifts(spark, source).toPandas()
+    reports = jobs.panel_current_revision(spark, source).filter("codmun IS NOT NULL AND casosNovos IS NOT NULL").toPandas()
+    assert runs.groupby("codmun").reports.sum().to_dict() == reports.groupby("codmun").size().to_dict()
+    assert not runs.duplicated(["codmun", "segment"]).any()
+    total = (runs.reports * runs.mean_new).groupby(runs.codmun).sum()
+    assert np.allclose(total, reports.groupby("codmun").casosNovos.sum().reindex(total.index))
