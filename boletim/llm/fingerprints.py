@@ -12,25 +12,26 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boletim.llm.workspace import Workspace
+
 BITS = 128
 # A pair of long words is rarer than one of short words and votes twice.
 LONG_PAIR = 12
 # Votes are counted four to a 64-bit sum, 16 bits each; so many terms cannot overflow one.
 TERMS_PER_SUM = 16_000
 LANES = 0x0001000100010001
-BLOCK_BITS = 12  # ids are ordered in blocks of 4096 neighbours
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     """The fingerprint of ``text`` for each combination of the keys, as two integers ``high, low``.
 
     Case and punctuation don't count.  A null text counts as empty; a text without words has
-    the fingerprint of no words.  Rows with equal keys count as one text.
+    the fingerprint of no words.  Rows with equal keys vote together, so copies change nothing.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    terms = (texts.select(*keys, words.alias("words"))
-             .select(*keys, F.posexplode_outer(F.arrays_zip(F.col("words").alias("a"), F.expr("slice(words, 2, size(words))").alias("b"))))
-             .select(*keys, F.expr(f"pos div {TERMS_PER_SUM}").alias("part"), F.col("col.a").alias("a"), F.col("col.b").alias("b"))
+    terms = (texts.select(*keys, words.alias("words"), F.monotonically_increasing_id().alias("row"))  # each row has sums of its own
+             .select(*keys, "row", F.posexplode_outer(F.arrays_zip(F.col("words").alias("a"), F.expr("slice(words, 2, size(words))").alias("b"))))
+             .select(*keys, F.struct("row", F.expr(f"pos div {TERMS_PER_SUM}")).alias("part"), F.col("col.a").alias("a"), F.col("col.b").alias("b"))
              .select(*keys, "part", F.when(F.length("a") + F.length("b") >= LONG_PAIR, 2).otherwise(1).cast("long").alias("weight"),
                      F.xxhash64("a", "b").alias("high"), F.xxhash64(F.lit(1), "a", "b").alias("low")))
     lanes = [F.sum(F.shiftright(half, s).bitwiseAND(F.lit(LANES)) * F.col("weight")).alias(f"{half}{s}")
@@ -91,30 +92,29 @@ def within_radius(queries: DataFrame, stored: DataFrame, radius: int = 8) -> Dat
 def next_ids(ids: DataFrame) -> DataFrame:
     """For each ``doc_id`` the next greater one, and the smallest for the greatest.
 
-    Ids are ordered in blocks of neighbours, then the first ids of blocks, so no task orders them all.
+    Ids are dealt out in ranges of about equal size, whatever their values; only the first id of each
+    range is ordered in one place.
     """
-    block = F.shiftright("doc_id", BLOCK_BITS)
-    ids = ids.select("doc_id").distinct().withColumn("block", block)
-    outer = F.shiftright("block", BLOCK_BITS)
-    firsts = ids.groupBy("block").agg(F.min("doc_id").alias("first")).withColumn("outer", outer)
-    outers = firsts.groupBy("outer").agg(F.min("first").alias("start"))  # one row for 16 million ids
-    every = Window.orderBy("outer")
-    outers = outers.select("outer", F.coalesce(F.lead("start").over(every), F.first("start").over(
-        every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("after_outer"))
-    firsts = (firsts.join(outers, "outer").select("block", F.coalesce(
-        F.lead("first").over(Window.partitionBy("outer").orderBy("block")), "after_outer").alias("after_block")))
-    return (ids.join(firsts, "block").select("doc_id", F.coalesce(
-        F.lead("doc_id").over(Window.partitionBy("block").orderBy("doc_id")), "after_block").alias("next_id")))
+    ranges = Workspace(ids.sparkSession, "next-ids").keep(
+        ids.select("doc_id").distinct().repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()))
+    firsts = ranges.groupBy("range").agg(F.min("doc_id").alias("first"))
+    every = Window.orderBy("range")
+    after = firsts.select("range", F.coalesce(F.lead("first").over(every), F.min("first").over(
+        every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("after"))
+    return ranges.join(after, "range").select("doc_id", F.coalesce(
+        F.lead("doc_id").over(Window.partitionBy("range").orderBy("doc_id")), "after").alias("next_id"))
 
 
 def half_replaced(documents: DataFrame) -> DataFrame:
     """Each document beside a text whose second half is the beginning of the next document.
 
-    Returns ``doc_id, next_id, n_chars, text, edited``: the last half of the characters, rounded
+    Returns ``doc_id, next_id, copies, n_chars, text, edited``: the last half of the characters, rounded
     down, gives way to as many from the start of the document with the next greater id (all of
-    it if it is shorter; the first document follows the last).
+    it if it is shorter; the first document follows the last).  Rows repeated with one id give one
+    row, with their number in ``copies``; if their texts differ, the least one counts.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    documents = documents.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.min(F.coalesce("text", F.lit(""))).alias("text"), F.count("*").alias("copies"))
     order = next_ids(documents)
     half = F.expr("cast(floor(char_length(text) / 2) as int)")
     # Each document learns how much of it the one before wants, so only that part travels to it.
@@ -123,5 +123,5 @@ def half_replaced(documents: DataFrame) -> DataFrame:
     given = documents.join(wanted, "doc_id").select(
         F.col("before").alias("doc_id"), F.col("doc_id").alias("next_id"), F.expr("left(text, half)").alias("start"))
     return documents.join(given, "doc_id").select(
-        "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), "text",
+        "doc_id", "next_id", "copies", F.length("text").cast("long").alias("n_chars"), "text",
         F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 2) as int))"), "start").alias("edited"))

@@ -1,9 +1,10 @@
 """Find licence notices in texts by their words and by conditional compression.
 
-The surroundings of words that speak of licensing are cut into overlapping blocks, across line
-breaks.  A notice is reported if its wording is in a block and no word that tells licences apart
-differs.  Where several notices fit the same words, the one with most of them is taken, and among
-equals the one that saves most bytes as a raw dictionary for compressing those lines.
+The surroundings of words that speak of licensing are blocks to look at, across line breaks.  Each
+block is compressed with every notice as a raw dictionary, and each notice with the block as one.
+Notices are ranked by the bytes they save, less those that the block cannot explain of them.  In
+that order a notice is confirmed if its wording is there and no word that tells licences apart
+differs; words that one notice has taken are not given to the next.
 """
 
 from __future__ import annotations
@@ -83,6 +84,8 @@ LEAST_WORDS = 0.7  # share of a notice's words that must be there, in order
 INSERTED = 60  # words that may be put into a notice
 CONTEXT = 400  # characters around a notice that are reported with it, in lines longer than that
 
+LEVEL = 9  # of compression
+
 FOUND = "doc_id long, license string, start long, block string, saved double, changes array<string>"
 _WORDS = re.compile(r"\w+")
 
@@ -119,6 +122,13 @@ def regions(text: str, reach: int) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def knowing(data: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that has a text as its raw dictionary."""
+    known = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    known.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=known)
+
+
 class Notice:
     """A notice's words, and a compressor that knows its text."""
 
@@ -127,8 +137,8 @@ class Notice:
         self.counts, self.least = Counter(self.words), LEAST_WORDS * len(self.words)
         self.decisive = DECISIVE | DECISIVE_CC if "cc" in self.counts else DECISIVE
         self.numbered = any(map(_has_digit, self.words))
-        self.compressor = zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        self.data = text.encode()
+        self.compressor = knowing(self.data)
 
     def find(self, words: list[str]) -> Iterator[Match]:
         """Every place of the notice among the words, in overlapping blocks that hold it whole."""
@@ -178,6 +188,11 @@ class Notice:
         return None if any(c[1:] in self.decisive or self.numbered and _has_digit(c) for c in changes) else changes
 
 
+def set_of_places(matches: Iterator[Match]) -> list[Match]:
+    """Matches without repeats; overlapping blocks may both hold one."""
+    return list({(m.first, m.end): m for m in matches}.values())
+
+
 def _has_digit(word: str) -> bool:
     return any(x.isdigit() for x in word)
 
@@ -186,30 +201,35 @@ class Scanner:
     """Words and compressors of all notices, made once for a task."""
 
     def __init__(self, notices: list[tuple[str, str]]):
-        self.plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
+        self.plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
         self.notices = [Notice(*n) for n in notices]
         self.reach = 2 * max((len(text) for _, text in notices), default=0) + 10 * INSERTED
 
+    def ranked(self, block: bytes) -> list[Notice]:
+        """The notices that save bytes of a block, by how many more than the block leaves unexplained of them."""
+        plain, explained = len(self.plain.compress(block)), knowing(block)
+        gains = [(plain - len(n.compressor.compress(block)), len(explained.compress(n.data))) for n in self.notices]
+        order = sorted((left - gain, i) for i, (gain, left) in enumerate(gains) if gain > 0)
+        return [self.notices[i] for _, i in order]
+
     def scan(self, text: str | None) -> list[Finding]:
         """All notices in a text; one that directly follows its like on the same line is not told again."""
         text, out = text or "", []
         for start, end in regions(text, self.reach):
             places = [(m.start(), m.end()) for m in _WORDS.finditer(text, start, end)]
             words = [text[a:b].lower() for a, b in places]
-            found = []
-            for notice in self.notices:
-                for m in {(m.first, m.end): m for m in notice.find(words)}.values():  # overlapping blocks may both hold it
+            taken: list[tuple[Match, Finding]] = []
+            for notice in self.ranked(text[start:end].encode()):
+                for m in sorted(set_of_places(notice.find(words)), key=lambda m: (len(m.changes), m.first)):
+                    if any(m.first < t.end and t.first < m.end for t, _ in taken):
+                        continue
                     a, b = places[m.first][0], places[m.end - 1][1]
                     left = max(text.rfind("\n", 0, a) + 1, a - CONTEXT)
                     right = text.find("\n", b)
                     block = text[left:min(len(text) if right < 0 else right, b + CONTEXT)]
                     data = block.encode()
                     saved = 1 - len(notice.compressor.compress(data)) / len(self.plain.compress(data))
-                    found.append((m, Finding(notice.name, left, block, saved, m.changes)))
-            taken: list[tuple[Match, Finding]] = []
-            for m, f in sorted(found, key=lambda x: (len(x[0].changes) - x[0].size, -x[1].saved)):
-                if all(m.end <= t.first or t.end <= m.first for t, _ in taken):
-                    taken.append((m, f))
+                    taken.append((m, Finding(notice.name, left, block, saved, m.changes)))
             taken.sort(key=lambda x: x[0].first)
             for i, (m, f) in enumerate(taken):
                 before = taken[i - 1] if i else None

@@ -13,6 +13,7 @@ from boletim.llm import (
     bpe, decontamination, fingerprints, language_id, licenses, near_duplicates, packing, quality, repeated_passages,
     top_products, toxicity, whitening,
 )
+from boletim.llm.workspace import Workspace
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -98,16 +99,18 @@ def fingerprint_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
     near_next``: the last two are the shares of bits that agree with the fingerprint of the
-    edited text and of the next document.
+    edited text and of the next document.  Repeated rows come back as often as they occur.
     """
+    work = Workspace(spark, "fingerprint-changes")
     edited = fingerprints.half_replaced(read(spark, source_dir, "documents"))
     sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("text")),
                               F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("x")
     found = fingerprints.fingerprints(edited.select("doc_id", sides).select("doc_id", "x.*"), "doc_id", "side")
-    both = found.groupBy("doc_id").agg(*[F.max(F.when(F.col("side") == side, F.col(half))).alias(f"{half}{side}")
-                                         for side in (0, 1) for half in ("high", "low")])
+    both = work.keep(found.groupBy("doc_id").agg(*[F.max(F.when(F.col("side") == side, F.col(half))).alias(f"{half}{side}")
+                                                   for side in (0, 1) for half in ("high", "low")]))
     after = both.select(F.col("doc_id").alias("next_id"), F.col("high0").alias("next_high"), F.col("low0").alias("next_low"))
-    facts = edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    facts = edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                          F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
     return facts.join(both, "doc_id").join(after, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", fingerprints.text_form("high0", "low0").alias("fingerprint"),
         fingerprints.text_form("high1", "low1").alias("edited_fingerprint"),

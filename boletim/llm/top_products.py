@@ -31,11 +31,11 @@ ASKED = ("query_ids binary, query_data binary, query_width int, query_longest do
 def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
     """``vec_id`` and the whole numbers ``floor(scale * x)`` of each component, with the vector's length.
 
-    Vectors that are null, empty or hold a null or non-finite component are left out.
+    Vectors that are null or hold a null or non-finite component are left out.
     """
     x = F.col("embedding")
     usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
-    return (vectors.where(x.isNotNull() & (F.size(x) > 0)).where(usable)
+    return (vectors.where(usable)
             .select(F.col("vec_id").cast("long").alias("vec_id"),
                     F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("double")).alias("v"))
             .withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, v: a + v * v))))
@@ -50,7 +50,7 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
             for at in range(0, len(batch), size):
                 piece = batch.slice(at, size)
                 vectors = piece.column("v").to_pylist()
-                width = max(map(len, vectors))  # shorter vectors count as filled up with zeros
+                width = max(1, *map(len, vectors))  # shorter vectors count as filled up with zeros
                 data = np.array([v + [0.0] * (width - len(v)) for v in vectors])
                 ids, lengths = piece.column("vec_id").to_numpy(), piece.column("length").to_numpy()
                 yield pa.RecordBatch.from_arrays([
@@ -68,7 +68,10 @@ def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
     if largest < EXACT:
         return (queries @ vectors.T).astype(np.int64)
-    return queries.astype(np.int64) @ vectors.astype(np.int64).T
+    if largest < 2.0**62:
+        return queries.astype(np.int64) @ vectors.astype(np.int64).T
+    exact = [[sum(int(a) * int(b) for a, b in zip(q, v)) for v in vectors] for q in queries]
+    return np.array(exact, np.int64).reshape(len(queries), len(vectors))  # an OverflowError if a product needs more than 64 bits
 
 
 def _unpacked(ids: bytes, data: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,9 +120,12 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
 
     Both inputs come from :func:`whole_vectors`.  A query never finds the row with its own id;
     ties go to the smaller id; fewer than k rows come back only if there are fewer candidates.
-    Empty inputs give no rows.
+    Empty inputs give no rows; a product beyond 64 bits is an error.  Ids should be unique.
     """
     spark = vectors.sparkSession
+    # Of equal vectors only the k smallest ids beside the query's own can be among its best.
+    equal = Window.partitionBy("v").orderBy("vec_id")
+    vectors = vectors.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
     work = Workspace(spark, "top-products")
     buckets, asked = work.keep(_blocks(vectors, BUCKET_ROWS)), work.keep(_blocks(queries, QUERY_ROWS))
     head = buckets.orderBy(F.desc("longest"), "block").limit(1).collect()  # one bucket of bounded size

@@ -104,6 +104,18 @@ def test_notices_are_found_across_lines_and_beside_others(documents):
                                         ["Apache-2.0", "MIT"], ["GPL-3.0"], ["MIT", "MIT"], ["CC-BY-4.0"]]
 
 
+def test_compression_ranks_the_notices():
+    scanner = licenses.Scanner(licenses.NOTICES)
+    bsd2, bsd3 = (next(t for n, t in licenses.NOTICES if n == name and len(t) > 150) for name in ("BSD-2-Clause", "BSD-3-Clause"))
+    words = bsd3.lower().replace(",", "").replace(".", "").replace(":", "").replace("/", " ").split()
+    assert all(list(n.find(words)) for n in scanner.notices if n.data.decode() in (bsd2, bsd3))  # wording alone fits both
+    for text in (bsd2, bsd3):
+        assert scanner.ranked(f"# {text}\nimport os\n".encode())[0].data.decode() == text
+    for notice in scanner.notices:
+        best = scanner.ranked(b"Copyright the authors. " + notice.data + b" More text follows here.")[0]
+        assert best.name == notice.name
+
+
 def test_empty_tables(documents):
     none = documents([])
     assert language_id.learn_profiles(none) == {} and language_id.identify(none, {}).count() == 0

@@ -142,3 +142,18 @@ def test_repeated_rows_come_back_as_often(documents):
     rows = documents(["one two three four five six seven " * 5, "b"]).unionAll(documents(["one two three four five six seven " * 5]))
     assert near_duplicates.near_duplicates(rows).count() == repeated_passages.without_repeats(rows).count() == 3
     assert repeated_passages.without_repeats(rows).where("doc_id = 0").select("kept").distinct().count() == 1
+
+
+def test_fingerprints_of_repeated_rows_and_scattered_ids(spark, tmp_path):
+    from boletim.llm.queries import fingerprint_changes
+    r = random.Random(12)
+    long = " ".join(f"w{r.randrange(10**6)}" for _ in range(17_000))
+    rows = [(i, t) for i, t in [(-2**62, "one two three four"), (7, long), (2**61, None), (2**62, "five six")] for _ in range(5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    got = fingerprint_changes(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows) and len(set(got)) == 4
+    once = fingerprints.fingerprints(table.dropDuplicates(["doc_id"]), "doc_id")
+    assert sorted(once.collect()) == sorted(fingerprints.fingerprints(table, "doc_id").collect())
+    order = {x.doc_id: x.next_id for x in fingerprints.next_ids(table).collect()}
+    assert order == {-2**62: 7, 7: 2**61, 2**61: 2**62, 2**62: -2**62}

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from boletim.llm import top_products
 
 
@@ -15,13 +17,13 @@ def test_finds_the_greatest_products(spark, monkeypatch):
     r = random.Random(1)
     vectors = [[r.gauss(0, 1) * s for _ in range(6)] for s in (0.1, 1, 3) for _ in range(120)]
     vectors += [[1.0] * 6] * 60 + [[0.0] * 6, [1e4] * 6, [0.5, 0.5]]
-    vectors += [None, [], [1.0, None], [float("nan")] * 6, [float("inf")] * 6]
+    vectors += [[], None, [1.0, None], [float("nan")] * 6, [float("inf")] * 6]
     table = top_products.whole_vectors(rows(spark, vectors))
     got = {}
     for x in top_products.top_products(table.where("vec_id % 20 = 0"), table, 20).orderBy("query_id", "rank").collect():
         got.setdefault(x.query_id, []).append((x.score, x.vec_id))
     whole = {x.vec_id: [int(v) for v in x.v] for x in table.collect()}
-    assert len(whole) == len(vectors) - 5
+    assert len(whole) == len(vectors) - 4
     for i in (i for i in whole if i % 20 == 0):
         scores = [(sum(a * b for a, b in zip(whole[i], v)), j) for j, v in whole.items() if j != i]
         assert got[i] == sorted(scores, key=lambda s: (-s[0], s[1]))[:20]
@@ -33,3 +35,11 @@ def test_few_and_no_vectors(spark):
         (0, 1, 1), (1, 1, 0)]
     none = few.where("vec_id < 0")
     assert top_products.top_products(none, none).count() == 0
+
+
+def test_products_beyond_64_bits_are_an_error(spark):
+    large = top_products.whole_vectors(rows(spark, [[2.0**25, 1.0], [2.0**25, 2.0]]))
+    assert [x.score for x in top_products.top_products(large, large).collect()] == [2**62 + 8192] * 2
+    huge = top_products.whole_vectors(rows(spark, [[3e16, 1.0], [3e16, 2.0]]))
+    with pytest.raises(Exception, match="OverflowError"):
+        top_products.top_products(huge, huge).collect()
