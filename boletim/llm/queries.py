@@ -103,19 +103,21 @@ def fingerprint_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "fingerprint-changes")
     edited = fingerprints.half_replaced(read(spark, source_dir, "documents"))
+    facts = ["next_id", "copies", "n_chars", "edited_sha256"]
     sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("text")),
                               F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("x")
-    found = fingerprints.fingerprints(edited.select("doc_id", sides).select("doc_id", "x.*"), "doc_id", "side")
-    both = work.keep(found.groupBy("doc_id").agg(*[F.max(F.when(F.col("side") == side, F.col(half))).alias(f"{half}{side}")
-                                                   for side in (0, 1) for half in ("high", "low")]))
+    texts = edited.withColumn("edited_sha256", F.sha2("edited", 256)).select("doc_id", *facts, sides).select("doc_id", *facts, "x.*")
+    # The facts travel with the fingerprints, so that the texts are read and edited once.
+    found = fingerprints.fingerprints(texts, "doc_id", *facts, "side")
+    both = work.keep(found.groupBy("doc_id", *facts).agg(*[F.max(F.when(F.col("side") == side, F.col(half))).alias(f"{half}{side}")
+                                                           for side in (0, 1) for half in ("high", "low")]))
     after = both.select(F.col("doc_id").alias("next_id"), F.col("high0").alias("next_high"), F.col("low0").alias("next_low"))
-    facts = edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                          F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
-    return facts.join(both, "doc_id").join(after, "next_id").select(
+    each = F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")
+    return both.join(after, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", fingerprints.text_form("high0", "low0").alias("fingerprint"),
         fingerprints.text_form("high1", "low1").alias("edited_fingerprint"),
         (1 - fingerprints.distance("high0", "low0", "high1", "low1") / fingerprints.BITS).alias("near_edited"),
-        (1 - fingerprints.distance("high0", "low0", "next_high", "next_low") / fingerprints.BITS).alias("near_next"))
+        (1 - fingerprints.distance("high0", "low0", "next_high", "next_low") / fingerprints.BITS).alias("near_next"), each).drop("copy")
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
