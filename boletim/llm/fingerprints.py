@@ -113,8 +113,9 @@ def half_replaced(documents: DataFrame) -> DataFrame:
     it if it is shorter; the first document follows the last).  Rows repeated with one id give one
     row, with their number in ``copies``; if their texts differ, the least one counts.
     """
-    documents = documents.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.min(F.coalesce("text", F.lit(""))).alias("text"), F.count("*").alias("copies"))
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    copies = documents.groupBy("doc_id").agg(F.count("*").alias("copies"))  # apart, so that one shuffle of texts serves all below
+    documents = documents.groupBy("doc_id").agg(F.min("text").alias("text"))
     order = next_ids(documents)
     half = F.expr("cast(floor(char_length(text) / 2) as int)")
     # Each document learns how much of it the one before wants, so only that part travels to it.
@@ -122,6 +123,6 @@ def half_replaced(documents: DataFrame) -> DataFrame:
               .join(order.withColumnRenamed("doc_id", "before"), "before").withColumnRenamed("next_id", "doc_id"))
     given = documents.join(wanted, "doc_id").select(
         F.col("before").alias("doc_id"), F.col("doc_id").alias("next_id"), F.expr("left(text, half)").alias("start"))
-    return documents.join(given, "doc_id").select(
+    return documents.join(given, "doc_id").join(copies, "doc_id").select(
         "doc_id", "next_id", "copies", F.length("text").cast("long").alias("n_chars"), "text",
         F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 2) as int))"), "start").alias("edited"))
