@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.plans import (
-    aggregates, compaction, indicators, loads, publish, quality, reports, series, topic, withdrawal,
+    aggregates, compaction, indicators, loads, publish, quality, reports, reprocess, series, topic, withdrawal,
 )
 from boletim.sinks.messages import MessageSink, publish_messages, read_messages
 from boletim.sinks.tables import catalog_audit as list_saved_tables
@@ -507,6 +507,15 @@ def extract_withdrawal(spark: SparkSession, source_dir: str, arquivo: str | None
     return withdrawal.withdraw_file(spark, store, arquivo or withdrawal.latest_correction(panel))
 
 
+def quarantine_reprocess_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the acceptable extract lines, then repair and load what was rejected; return each line's outcome."""
+    root, db = run_dir(spark, "reprocess"), fresh_database("painel_reprocesso")
+    lines = _lines(spark, source_dir)
+    loads.csv_extract_ingest(lines, f"{db}.municipio", f"{root}/municipio", f"{db}.quarentena", f"{root}/quarentena",
+                             f"{db}.relatorio", f"{root}/relatorio")
+    return reprocess.reprocess_quarantine(lines, f"{db}.municipio", f"{db}.restantes", f"{root}/restantes")
+
+
 def panel_store_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the extract files one after another, then compact the table; return files before and after."""
     root, table = run_dir(spark, "compaction"), f"{fresh_database('painel_compacto')}.municipio"
@@ -537,6 +546,15 @@ def message_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.read_ingested(spark, targets)
 
 
+def extract_topic_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One municipal panel from the extracts and the update topic, the latest row of either; return the table."""
+    from boletim.streaming import ingest, merged
+    targets = ingest.StreamTargets(fresh_database("painel_fontes"), run_dir(spark, "topic-merge"))
+    merged.load_extracts(_panel(spark, source_dir), targets)
+    merged.run_topic(_stream(spark, source_dir), targets)
+    return merged.read_merged(spark, targets)
+
+
 def message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream every unusable update message, with its reason, into a quarantine folder; return what it holds."""
     from boletim.streaming import ingest

@@ -90,3 +90,28 @@ def test_compaction_query_counts_every_row(spark):
     both = got.merge(want, on="municipio", suffixes=("", "_want"))
     assert len(both) == len(got) == len(want)
     assert (both.rows == both.rows_want).all() and (both.files_before >= both.extracts).all() and (both.files_after == 1).all()
+
+
+def test_repaired_lines_are_loaded_once(spark, scratch_dir):
+    from boletim.plans import loads, reprocess
+    from boletim.schema import EXTRACT_COLUMNS
+    # made-up extract files: one in order, one with reordered columns, one with an unknown column
+    values = dict.fromkeys(EXTRACT_COLUMNS, "") | {"municipio": "Vila", "codmun": "7", "data": "2021-01-02", "casosAcumulado": "5"}
+
+    def line(columns=EXTRACT_COLUMNS, **changes):
+        return ";".join((values | changes).get(c, "") for c in columns)
+    back = EXTRACT_COLUMNS[::-1]
+    files = {"a": [";".join(EXTRACT_COLUMNS), line(), line(casosNovos="-1.234"), line(casosNovos="NA"), line(casosNovos="12,5"), line() + ";"],
+             "b": [";".join(back), line(back, obitosNovos="1.234.567"), line(back, obitosNovos="1.23")],
+             "c": [";".join(["x", *EXTRACT_COLUMNS[1:]]), line()]}
+    lines = spark.createDataFrame([(f, i + 1, t) for f, texts in files.items() for i, t in enumerate(texts)], "arquivo string, linha long, texto string")
+    db = fresh_database("reprocess")
+    tables = [x for name in ("m", "q", "r") for x in (f"{db}.{name}", f"{scratch_dir}/{name}")]
+    loads.csv_extract_ingest(lines, *tables)
+    for _ in range(2):
+        got = reprocess.reprocess_quarantine(lines, tables[0], f"{db}.left", f"{scratch_dir}/left").collect()
+        assert {(r.arquivo, r.linha): (r.outcome, r.casosNovos, r.obitosNovos, r.codmun) for r in got} == {
+            ("a", 3): ("loaded", -1234, None, 7), ("a", 4): ("loaded", None, None, 7), ("a", 5): ("bad_number", None, None, None),
+            ("a", 6): ("field_count", None, None, None), ("b", 2): ("loaded", None, 1234567, 7),
+            ("b", 3): ("bad_number", None, None, None), ("c", 2): ("bad_header", None, None, None)}
+        assert spark.table(tables[0]).count() == 4 and spark.table(f"{db}.left").count() == 4
