@@ -20,7 +20,7 @@ from boletim.llm.workspace import Workspace
 
 COMPONENTS = 4
 # Directions iterated with beyond the wanted ones; the spectrum is damped below the last of them.
-GUARDS = 20
+GUARDS = 8
 # A step amplifies no direction more than this, so that the block keeps its weaker ones.
 AMPLIFICATION = 1e8
 HIGHEST_DEGREE = 12
