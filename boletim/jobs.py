@@ -589,3 +589,20 @@ def stream_death_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
                                                       run_dir(spark, "death-indicators")))
     views.run_death_indicators(_stream(spark, source_dir), targets)
     return views.read_death_indicators(spark, targets)
+
+
+def stream_outbreak_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outbreak alerts per municipality from the stream, published as they open and close; return all alerts."""
+    from boletim.streaming import alerts
+    targets = alerts.AlertTargets(run_dir(spark, "outbreak-alerts"))
+    alerts.run_outbreak_alerts(_stream(spark, source_dir), targets)
+    return alerts.read_outbreak_alerts(spark, targets)
+
+
+def stream_message_confirmation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When a published extract row confirmed each update message, if one did in time; return all usable messages."""
+    from boletim.streaming import confirmations
+    targets = confirmations.ConfirmationTargets(run_dir(spark, "confirmations"))
+    panel = confirmations.read_panel_stream(spark, f"{source_dir}/painel.parque[t]")
+    confirmations.run_confirmations(_stream(spark, source_dir), panel, targets)
+    return confirmations.read_confirmations(spark, targets)
