@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.plans import (
-    aggregates, compaction, indicators, loads, publish, quality, reports, reprocess, series, topic, withdrawal,
+    aggregates, compaction, hierarchy, indicators, loads, publish, quality, reports, reprocess, series, topic, withdrawal,
 )
 from boletim.sinks.messages import MessageSink, publish_messages, read_messages
 from boletim.sinks.tables import catalog_audit as list_saved_tables
@@ -208,6 +208,11 @@ def new_cases_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.new_cases_forecast(_panel(spark, source_dir))
 
 
+def coherent_cases_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next week's new cases of every municipality, state, region and the nation, so that all levels add up."""
+    return hierarchy.coherent_cases_forecast(_panel(spark, source_dir), read_table(spark, source_dir, "estados"))
+
+
 def reporting_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal reports whose new counts are implausible for that place and time."""
     return series.reporting_anomaly_detection(_panel(spark, source_dir))
