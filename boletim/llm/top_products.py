@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from boletim.llm.workspace import Workspace
 
 BUCKET_ROWS = 2048
 QUERY_ROWS = 256
+SLOTS = 256  # the blocks of queries are copied to at most so many groups of buckets
 # From this local cosine on, a bucket is pruned by a coordinate instead of by length.
 COORDINATE_COSINE = 0.5
 EXACT = 2.0**53  # products of whole numbers below this are exact in floating point
@@ -115,6 +116,14 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, vectors: np.ndarray
         yield int(query_ids[i]), ids[near][order], found[order]
 
 
+def first_bucket(buckets: DataFrame) -> Row | None:
+    """The bucket of the longest vectors; of the others no vector is read or sent to the driver."""
+    first = buckets.select("longest", "block").orderBy(F.desc("longest"), "block").first()
+    if not first:
+        return None
+    return buckets.where((F.col("longest") == first.longest) & (F.col("block") == first.block)).first()
+
+
 def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     """The k vectors with the greatest inner product for each query: ``query_id, rank, vec_id, score``.
 
@@ -128,10 +137,10 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
     vectors = vectors.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
     work = Workspace(spark, "top-products")
     buckets, asked = work.keep(_blocks(vectors, BUCKET_ROWS)), work.keep(_blocks(queries, QUERY_ROWS))
-    head = buckets.orderBy(F.desc("longest"), "block").limit(1).collect()  # one bucket of bounded size
+    head = first_bucket(buckets)
     if not head:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    head_ids, head_vectors = _unpacked(head[0].ids, head[0].data, head[0].width)
+    head_ids, head_vectors = _unpacked(head.ids, head.data, head.width)
 
     def set_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The k-th best score of each query in the bucket of the longest vectors."""
@@ -151,9 +160,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
 
     asked = work.keep(asked.mapInArrow(set_floors, ASKED))
     # Every block of queries meets every bucket that it may reach, spread over the buckets' slots.
-    slots = max(1, buckets.count())
+    slots = max(1, min(buckets.count(), SLOTS))
     pairs = (asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-             .join(buckets.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int")), "slot")
+             .join(buckets.hint("merge").withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int")), "slot")
              .where((F.col("lowest") <= 0) | (F.col("lowest") <= F.col("longest") * F.col("query_longest") * (1 + 1e-9))))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from boletim.llm import top_products
 
@@ -43,3 +44,10 @@ def test_products_beyond_64_bits_are_an_error(spark):
     huge = top_products.whole_vectors(rows(spark, [[3e16, 1.0], [3e16, 2.0]]))
     with pytest.raises(Exception, match="OverflowError"):
         top_products.top_products(huge, huge).collect()
+
+
+def test_only_the_first_bucket_is_read_whole(spark):
+    buckets = spark.createDataFrame([(i, float(i % 7)) for i in range(40)], "block long, longest double")
+    data = F.when(F.col("block") == 6, F.lit("vectors")).otherwise(F.raise_error(F.lit("read another bucket")))
+    assert top_products.first_bucket(buckets.withColumn("data", data)).data == "vectors"
+    assert top_products.first_bucket(buckets.where("block < 0")) is None
