@@ -266,10 +266,11 @@ def reporting_anomaly_detection(panel: DataFrame, baseline_days: int = 28, z: fl
 
     One row per flagged report and kind, with the baseline it was judged on.
     """
-    rows = current_municipal(panel)
-    order = place_window().orderBy(F.unix_date(F.col("data")))
-    base = order.rangeBetween(-baseline_days, -1)
-    ordered = place_window().orderBy(F.col("data"))
+    rows = current_municipal(panel).select(*PLACE_KEYS, "data", "casosNovos", "obitosNovos", F.unix_date("data").alias("_day"))
+    # All windows share one order, so that each series is sorted and held once.
+    ordered = place_window().orderBy("_day")
+    base = ordered.rangeBetween(-baseline_days, -1)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     x = F.col("casosNovos")
     df = (rows
           .withColumn("baseline_mean", F.avg(x).over(base))
@@ -278,15 +279,17 @@ def reporting_anomaly_detection(panel: DataFrame, baseline_days: int = 28, z: fl
           .withColumn("deaths_mean", F.avg("obitosNovos").over(base))
           .withColumn("deaths_std", F.coalesce(F.stddev_pop("obitosNovos").over(base), F.lit(0.0)))
           .withColumn("_rn", F.row_number().over(ordered))
-          .withColumn("_last_nz", F.max(F.when(x != 0, F.col("_rn"))).over(
-              ordered.rowsBetween(Window.unboundedPreceding, 0)))
-          .withColumn("_next_nz", F.min(F.when(x != 0, F.col("_rn"))).over(
-              ordered.rowsBetween(0, Window.unboundedFollowing)))
-          .withColumn("_n", F.count(F.lit(1)).over(place_window()))
-          # a run of zeros is judged by the days before it began, not by its own zeros
-          .withColumn("_before", F.first(F.when(x == 0, F.col("baseline_mean")), ignorenulls=True).over(
-              Window.partitionBy(*PLACE_KEYS, "_last_nz").orderBy("data"))))
-    run_length = (F.coalesce(F.col("_next_nz"), F.col("_n") + 1) - F.coalesce(F.col("_last_nz"), F.lit(0)) - 1)
+          .withColumn("_last_nz", F.coalesce(F.max(F.when(x != 0, F.col("_rn"))).over(so_far), F.lit(0)))
+          .withColumn("_next_nz", F.min(F.when(x != 0, F.col("_rn"))).over(ordered.rowsBetween(0, Window.unboundedFollowing)))
+          .withColumn("_n", F.count(F.lit(1)).over(place_window())))
+    # A run of zeros is judged by the days before it began, not by its own zeros: by the first mean known within it.
+    known = (x == 0) & F.col("baseline_mean").isNotNull()
+    earlier = F.max(F.when(known, F.col("_rn"))).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = known & (F.coalesce(earlier, F.lit(0)) <= F.col("_last_nz"))
+    opening = F.when(F.col("_opens"), F.struct(F.col("_last_nz").alias("run"), F.col("baseline_mean").alias("mean")))
+    df = (df.withColumn("_opens", opens).withColumn("_opening", F.last(opening, ignorenulls=True).over(so_far))
+          .withColumn("_before", F.when(F.col("_opening.run") == F.col("_last_nz"), F.col("_opening.mean"))))
+    run_length = (F.coalesce(F.col("_next_nz"), F.col("_n") + 1) - F.col("_last_nz") - 1)
     df = df.withColumn("run_length", F.when(x == 0, run_length).cast("int"))
     spread = F.greatest(F.col("baseline_std"), F.lit(1.0))
     score = (x - F.col("baseline_mean")) / spread
