@@ -167,7 +167,8 @@ def next_version(fresh: DataFrame, touched: DataFrame, path: str, batch_id: int)
     if last is not None:
         kept = spark.read.parquet(f"{path}/batch={last}").join(touched, "data", "left_anti")
         fresh = kept.select(*fresh.columns).unionByName(fresh)
-    fresh.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    # Only the finished rows meet in one task, not what they are computed from.
+    fresh.repartition(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return spark.read.parquet(f"{path}/batch={batch_id}")
 
 
