@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,6 +31,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(rows: DataFrame, name: str) -> DataFrame:
+    """The rows computed once, kept in the shared folder and read back from there.
+
+    Like a checkpoint this cuts the plan, so a table can be overwritten from rows that were read from
+    it; as compressed columns the copy takes a fraction of a checkpoint's space.
+    """
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if a file or folder is there, on any storage that Spark reads."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

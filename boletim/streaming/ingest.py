@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from boletim.sinks.tables import attach_table, create_database, overwrite_partitions
 from boletim.sources import messages as msgs
-from boletim.storage import shared_dir
+from boletim.storage import stored_copy
 
 def winner_order() -> list[Column]:
     """Latest producer timestamp first, then the greater partition, then the greater offset."""
@@ -43,28 +43,28 @@ def merge_partitioned(batch: DataFrame, table: str, path: str, keys: list[str],
     ranks rows (default: latest timestamp, partition, offset).  Only the
     partitions the batch touches are read and rewritten.  Ties keep the
     stored row, so merging the same rows twice leaves the table unchanged.
-    The merged partitions are checkpointed to the shared folder first, so the
+    The merged partitions are copied to the shared folder first, so the
     table is never read and overwritten by the same job.
     """
     spark = batch.sparkSession
     order = order or winner_order()
     incoming = pick_winners(batch, keys, order).select(*columns)
-    shared_dir(spark)
     if not attach_table(spark, table, path):
         create_database(spark, table)
-        first = incoming.checkpoint(eager=True)
-        first.hint("rebalance", partition).write.partitionBy(partition).option("path", path).saveAsTable(table)
-        return first.select(partition).distinct()
+        incoming.hint("rebalance", partition).write.partitionBy(partition).option("path", path).saveAsTable(table)
+        return spark.table(table).select(partition).distinct()
     stored = spark.table(table).select(*columns)
     touched = incoming.select(partition).distinct()
     both = (stored.join(touched, partition, "left_semi").withColumn("_src", F.lit(0))
             .unionByName(incoming.withColumn("_src", F.lit(1))))
-    merged = pick_winners(both, keys, order + [F.col("_src").asc()])
+    # Rows move once, by partition, which settles keys as well and leaves each partition in one file.
+    within = [*keys, *({partition} - set(keys))]
+    merged = stored_copy(pick_winners(both.repartition(partition), within, order + [F.col("_src").asc()]).select("_src", *columns), "merged")
     changed = merged.filter(F.col("_src") == 1).select(partition).distinct()
-    staged = merged.join(changed, partition, "left_semi").select(*columns).checkpoint(eager=True)
-    if not staged.isEmpty():
-        overwrite_partitions(staged.hint("rebalance", partition), table)
-    return staged.select(partition).distinct()
+    if not changed.isEmpty():
+        staged = merged.join(changed, partition, "left_semi").select(*columns)
+        overwrite_partitions(staged, table)
+    return changed
 
 
 @dataclass(frozen=True)
