@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.storage import path_exists
+from boletim.storage import path_exists, session_settings, writing_many_folders
 
 # Marker written for NULL in delimited-text tables: a control character, so no ordinary text equals it.
 TEXT_NULL_MARKER = "\u0001"
@@ -48,13 +48,8 @@ def attach_table(spark: SparkSession, table: str, path: str) -> bool:
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions of ``table`` that ``df`` holds rows for."""
     spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    with writing_many_folders(spark), session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         df.write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set(key, before)
 
 
 def text_options(fmt: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -78,7 +73,8 @@ def write_partitioned_table(df: DataFrame, table: str, by: Sequence[str], path:
     create_database(spark, table)
     writer = (df.hint("rebalance", *by).write.format(format).mode(mode).partitionBy(*by)
               .options(**text_options(format, options)).option("path", path))
-    writer.saveAsTable(table)
+    with writing_many_folders(spark):
+        writer.saveAsTable(table)
 
 
 def write_managed_table(df: DataFrame, table: str, format: str = "parquet",

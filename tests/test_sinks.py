@@ -2,6 +2,7 @@
 
 import glob
 import json
+import os
 
 import pytest
 
@@ -9,7 +10,7 @@ from boletim.plans import publish
 from boletim.sinks.files import write_parquet_snappy
 from boletim.sinks.tables import storage_audit, write_partitioned_table
 from boletim.sources.tables import read_table
-from boletim.storage import fresh_database
+from boletim.storage import LISTING_TASKS, LISTING_TASKS_KEY, PLAIN_LOCAL_FILES, fresh_database
 from tests.conftest import data_root
 
 
@@ -56,3 +57,21 @@ def test_hot_partition_key_is_written_by_several_tasks(spark, scratch_dir):
     audit = {r.municipio: r for r in storage_audit(spark.table(table)).collect()}
     assert audit["hot"].rows == 190000
     assert audit["hot"].files > 1
+
+
+def test_many_folders_are_listed_with_few_tasks(spark, scratch_dir):
+    spark.conf.unset(LISTING_TASKS_KEY)
+    table, folders = f"{fresh_database('folders')}.m", LISTING_TASKS + 50
+    rows = spark.range(2 * folders).selectExpr("id", f"concat('place ', id % {folders}) AS municipio")
+    spark.sparkContext.setJobGroup("folders", "store and read back")
+    try:
+        write_partitioned_table(rows, table, ["municipio"], f"{scratch_dir}/m")
+        assert spark.table(table).distinct().count() == 2 * folders
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    told = spark.sparkContext.statusTracker()
+    stages = [told.getStageInfo(s) for job in told.getJobIdsForGroup("folders") for s in told.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) <= LISTING_TASKS
+    files = [name for _, _, names in os.walk(f"{scratch_dir}/m") for name in names if not name.endswith("_SUCCESS.crc")]
+    assert len(files) >= folders and not [name for name in files if name.endswith(".crc")]
+    assert all(spark.conf.get(key, None) is None for key in PLAIN_LOCAL_FILES)
