@@ -1,5 +1,6 @@
 """File sinks: search-index bulk lines, Snappy Parquet folders and storage audits."""
 
+import datetime as dt
 import glob
 import json
 import os
@@ -7,10 +8,12 @@ import os
 import pytest
 
 from boletim.plans import publish
+from boletim.sinks import folders
 from boletim.sinks.files import write_parquet_snappy
-from boletim.sinks.tables import storage_audit, write_partitioned_table
+from boletim.sinks.tables import attach_table, storage_audit, write_partitioned_table
 from boletim.sources.tables import read_table
 from boletim.storage import LISTING_TASKS, LISTING_TASKS_KEY, PLAIN_LOCAL_FILES, fresh_database
+from tests.compare import canon_rows
 from tests.conftest import data_root
 
 
@@ -75,3 +78,29 @@ def test_many_folders_are_listed_with_few_tasks(spark, scratch_dir):
     files = [name for _, _, names in os.walk(f"{scratch_dir}/m") for name in names if not name.endswith("_SUCCESS.crc")]
     assert len(files) >= folders and not [name for name in files if name.endswith(".crc")]
     assert all(spark.conf.get(key, None) is None for key in PLAIN_LOCAL_FILES)
+
+
+def test_folders_are_written_without_a_process_for_each(spark, scratch_dir):
+    # made-up names with every character that folder names escape, and keys that count as missing
+    odd = "".join(map(chr, range(1, 128)))
+    names = ["São João", "a/b=c", "100%", " padded ", "{x}", odd[:60], odd[60:], "", None]
+    rows = spark.createDataFrame([(n, i, dt.date(1, 1, 1), "") for i, n in enumerate(names)] * 2, "k string, v int, d date, t string")
+    want = canon_rows([(r.k or None, r.v, r.d, r.t) for r in rows.collect()])
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    assert all(folders.folder_name(["k"], n) == f"k={escape(n)}" for n in names if n)
+    for kind in ("parquet", "csv"):
+        table, path = f"{fresh_database('odd_names')}.t", f"{scratch_dir}/{kind}"
+        for _ in range(2):
+            write_partitioned_table(rows, table, ["k"], path, format=kind)
+            assert canon_rows(spark.table(table).select("k", "v", "d", "t").collect()) == want
+            assert os.path.exists(f"{path}/_SUCCESS")
+        # Spark's own writer names its files with a task's number and a ".c000"; it starts a process for each folder.
+        assert not glob.glob(f"{path}/**/*.c000.*", recursive=True)
+
+
+def test_a_failed_store_is_not_taken_for_a_complete_one(spark, scratch_dir):
+    table = f"{fresh_database('failed')}.t"
+    rows = spark.range(100).selectExpr("CAST(id % 9 AS string) AS k", "IF(id = 99, raise_error('made up'), id) AS v")
+    with pytest.raises(Exception, match="made up"):
+        write_partitioned_table(rows, table, ["k"], f"{scratch_dir}/t")
+    assert not spark.catalog.tableExists(table) and not attach_table(spark, table, f"{scratch_dir}/t")
