@@ -6,7 +6,7 @@ their distance, so state holds only what can still match.  The watermark follows
 that runs ahead waits for the other; after a restart it moves on once both have sent something new.  Rows may arrive up to ``DELAY`` behind the newest of their own stream.
 
 Once its wait is over on both streams, an unmatched message comes out of the join without a confirmation.  Messages
-still waiting are in no result of the join, so accepted messages are also stored as they come.
+still waiting are in no result of the join, so accepted messages are stored as they come, and the join reads those.
 """
 
 from __future__ import annotations
@@ -52,9 +52,9 @@ def accepted_messages(messages: DataFrame) -> DataFrame:
     return msgs.valid_updates(msgs.classify_messages(messages)).select(*MESSAGE_COLUMNS)
 
 
-def outcomes(messages: DataFrame, panel: DataFrame, wait: str = WAIT, delay: str = DELAY) -> DataFrame:
-    """One row per message and confirming panel row, or one without ``confirmed_at`` once the wait is over."""
-    sent = accepted_messages(messages).withWatermark("timestamp", delay)
+def outcomes(accepted: DataFrame, panel: DataFrame, wait: str = WAIT, delay: str = DELAY) -> DataFrame:
+    """One row per accepted message and confirming panel row, or one without ``confirmed_at`` once the wait is over."""
+    sent = accepted.withWatermark("timestamp", delay)
     # State keeps its schema over restarts, so the stamp must count as never null also in a batch without panel rows.
     stamp = F.coalesce("publicado_em", F.timestamp_seconds(F.lit(0)))
     published = (panel.filter("codmun IS NOT NULL AND publicado_em IS NOT NULL")
@@ -66,11 +66,17 @@ def outcomes(messages: DataFrame, panel: DataFrame, wait: str = WAIT, delay: str
 
 def run_confirmations(messages: DataFrame, panel: DataFrame, targets: ConfirmationTargets, wait: str = WAIT, delay: str = DELAY) -> None:
     """Store accepted messages and their outcomes, each exactly once, to the end of the available input."""
-    for rows, path, name in [(accepted_messages(messages), targets.accepted, "accepted"),
-                             (outcomes(messages, panel, wait, delay), targets.outcomes, "outcomes")]:
+    def store(rows: DataFrame, path: str, name: str) -> None:
         (rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", targets.checkpoint(name))
          .trigger(availableNow=True).start().awaitTermination())
 
+    usable = accepted_messages(messages)
+    store(usable, targets.accepted, "accepted")
+    # Parsing messages costs more than the join, so the join follows the stored ones, however long ago it last ran.
+    stored = (messages.sparkSession.readStream.schema(usable.schema).option("maxFileAge", "36500d")
+              .parquet(targets.accepted))
+    store(outcomes(stored, panel, wait, delay), targets.outcomes, "outcomes")
+
 
 def read_confirmations(spark: SparkSession, targets: ConfirmationTargets) -> DataFrame:
     """Every accepted message once, with the earliest publication that confirmed it, if any."""

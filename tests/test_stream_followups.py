@@ -115,3 +115,16 @@ def test_confirmations_whichever_stream_is_ahead(spark, tmp_path, ahead):
     assert got == {0: 2, 1: 9, 2: 33, 3: None, 4: 80, 5: None, 6: None}
     reported = spark.read.parquet(targets.outcomes).filter("confirmed_at IS NULL").collect()
     assert [r.offset for r in reported] == [3]            # the last two may still be confirmed
+
+
+def test_messages_are_parsed_once_to_be_followed_up(spark, tmp_path, monkeypatch):
+    parsed, parse = [], confirmations.msgs.classify_messages
+    monkeypatch.setattr(confirmations.msgs, "classify_messages", lambda rows: parsed.append(1) or parse(rows))
+    targets = confirmations.ConfirmationTargets(str(tmp_path / "out"))
+    arrive(spark, tmp_path / "messages", [message(0, 1, 0, 1, stamp=0), message(1, 2, 0, 1, stamp=0)])
+    arrive(spark, tmp_path / "panel", [(1, "2021-01-01", NOON + timedelta(days=2))], PANEL)
+    confirmations.run_confirmations(read_message_stream(spark, str(tmp_path / "messages")),
+                                    confirmations.read_panel_stream(spark, str(tmp_path / "panel")), targets)
+    assert len(parsed) == 1
+    got = {r.offset: r.confirmed_at for r in confirmations.read_confirmations(spark, targets).collect()}
+    assert got == {0: NOON + timedelta(days=2), 1: None}
