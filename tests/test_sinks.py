@@ -98,6 +98,19 @@ def test_folders_are_written_without_a_process_for_each(spark, scratch_dir):
         assert not glob.glob(f"{path}/**/*.c000.*", recursive=True)
 
 
+def test_whole_tables_are_audited_without_scanning_them(spark, scratch_dir):
+    # made-up names with characters that folder names escape, and keys that count as missing
+    names = ["São João", "a/b=c", "100%25", " padded ", "", None]
+    rows = spark.createDataFrame([(n, i % 2, i) for i, n in enumerate(names * 3)], "k string, n int, v int")
+    table = f"{fresh_database('audited')}.t"
+    write_partitioned_table(rows, table, ["k", "n"], f"{scratch_dir}/t")
+    for by in (["k"], ["n", "k"]):
+        audit = storage_audit(spark.table(table), by, table)
+        assert "FileScan" not in audit._jdf.queryExecution().executedPlan().toString()
+        assert audit.schema == storage_audit(spark.table(table), by).schema
+        assert canon_rows(audit.collect()) == canon_rows(storage_audit(spark.table(table), by).collect())
+
+
 def test_a_failed_store_is_not_taken_for_a_complete_one(spark, scratch_dir):
     table = f"{fresh_database('failed')}.t"
     rows = spark.range(100).selectExpr("CAST(id % 9 AS string) AS k", "IF(id = 99, raise_error('made up'), id) AS v")
