@@ -134,6 +134,14 @@ def storage_audit(df: DataFrame, by: Sequence[str] = ("municipio",), table: str
         F.sum("_size").cast("bigint").alias("bytes"))
 
 
+def _row_count(spark: SparkSession, table: str) -> DataFrame:
+    """``rows`` of a table; on local disks those of a partitioned one are what its files say of themselves."""
+    folder = _parquet_folders(spark, table)
+    if folder:
+        return count_folders(spark, [], folder).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"))
+    return spark.table(table).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def catalog_audit(spark: SparkSession, database: str | None = None) -> DataFrame:
     """``(database, table, type, rows)`` for every saved table of a database.
 
@@ -142,7 +150,7 @@ def catalog_audit(spark: SparkSession, database: str | None = None) -> DataFrame
     """
     db = database or spark.catalog.currentDatabase()
     tables = [t for t in spark.catalog.listTables(db) if not t.isTemporary]
-    frames = [spark.table(f"{_quote(db)}.`{t.name}`").agg(F.count(F.lit(1)).alias("rows")).select(
+    frames = [_row_count(spark, f"{db}.{t.name}").select(
         F.lit(db).alias("database"), F.lit(t.name).alias("table"), F.lit(t.tableType).alias("type"),
         F.col("rows").cast("bigint")) for t in tables]
     if not frames:

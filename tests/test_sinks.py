@@ -10,7 +10,7 @@ import pytest
 from boletim.plans import publish
 from boletim.sinks import folders
 from boletim.sinks.files import write_parquet_snappy
-from boletim.sinks.tables import attach_table, storage_audit, write_partitioned_table
+from boletim.sinks.tables import attach_table, catalog_audit, storage_audit, write_partitioned_table
 from boletim.sources.tables import read_table
 from boletim.storage import LISTING_TASKS, LISTING_TASKS_KEY, PLAIN_LOCAL_FILES, fresh_database
 from tests.compare import canon_rows
@@ -111,6 +111,16 @@ def test_whole_tables_are_audited_without_scanning_them(spark, scratch_dir):
         assert canon_rows(audit.collect()) == canon_rows(storage_audit(spark.table(table), by).collect())
 
 
+def test_catalog_audit_counts_a_partitioned_table_without_scanning_it(spark, scratch_dir):
+    database = fresh_database("counted")
+    write_partitioned_table(spark.range(70).selectExpr("id", "CAST(id % 9 AS string) AS k"), f"{database}.t", ["k"],
+                            f"{scratch_dir}/t")
+    write_partitioned_table(spark.range(0).selectExpr("id", "'' AS k"), f"{database}.none", ["k"], f"{scratch_dir}/none")
+    audit = catalog_audit(spark, database)
+    assert "FileScan" not in audit._jdf.queryExecution().executedPlan().toString()
+    assert {(r.table, r.type, r.rows) for r in audit.collect()} == {("t", "EXTERNAL", 70), ("none", "EXTERNAL", 0)}
+
+
 def test_a_failed_store_is_not_taken_for_a_complete_one(spark, scratch_dir):
     table = f"{fresh_database('failed')}.t"
     rows = spark.range(100).selectExpr("CAST(id % 9 AS string) AS k", "IF(id = 99, raise_error('made up'), id) AS v")
