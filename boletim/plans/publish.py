@@ -21,7 +21,7 @@ from boletim.plans.quality import csv_line_quarantine, parse_extract_lines
 from boletim.plans.reports import normalize_date, regional_summary
 from boletim.sinks.files import export_search_index, write_parquet_snappy
 from boletim.sinks.messages import MessageSink, publish_messages
-from boletim.sinks.tables import write_managed_table, write_partitioned_table
+from boletim.sinks.tables import read_whole_table, write_managed_table, write_partitioned_table
 from boletim.schema import PANEL_COLUMNS
 from boletim.storage import path_exists, shared_dir
 
@@ -41,7 +41,7 @@ def store_panel(panel: DataFrame, table: str, path: str, format: str = "parquet"
     """Replace the external panel table (one directory per municipality); return it read back."""
     normalized = normalize_date(panel.select(*[c for c in PANEL_COLUMNS if c in panel.columns]))
     write_partitioned_table(normalized, table, ["municipio"], path, format=format)
-    stored = panel.sparkSession.table(table)
+    stored = read_whole_table(panel.sparkSession, table, ["municipio"], path, format)
     return stored.select(*normalized.columns)
 
 

@@ -10,7 +10,7 @@ import pytest
 from boletim.plans import publish
 from boletim.sinks import folders
 from boletim.sinks.files import write_parquet_snappy
-from boletim.sinks.tables import attach_table, catalog_audit, storage_audit, write_partitioned_table
+from boletim.sinks.tables import attach_table, catalog_audit, read_whole_table, storage_audit, write_partitioned_table
 from boletim.sources.tables import read_table
 from boletim.storage import LISTING_TASKS, LISTING_TASKS_KEY, PLAIN_LOCAL_FILES, fresh_database
 from tests.compare import canon_rows
@@ -121,6 +121,21 @@ def test_catalog_audit_counts_a_partitioned_table_without_scanning_it(spark, scr
     assert {(r.table, r.type, r.rows) for r in audit.collect()} == {("t", "EXTERNAL", 70), ("none", "EXTERNAL", 0)}
 
 
+def test_a_whole_table_is_read_without_a_scan_of_each_file(spark, scratch_dir):
+    # made-up texts with quotes, separators and line breaks, which text files must give back as they were
+    texts = ["a\rb", "a\r\nb", "\n", 'q"x', '"', '""', "\\", '\\"', ",", "  padded ", None, "", "\u0001x", "#c", "x\\"]
+    rows = spark.createDataFrame([(t, i, dt.date(1, 1, 1), dt.datetime(2020, 1, 2, 3, 4, 5, 678), t, i % 2)
+                                  for i, t in enumerate(texts * 2)], "t string, v int, d date, at timestamp, k string, n int")
+    for kind in ("parquet", "csv"):
+        table, path = f"{fresh_database('whole')}.t", f"{scratch_dir}/{kind}"
+        write_partitioned_table(rows, table, ["k", "n"], path, format=kind)
+        whole = read_whole_table(spark, table, ["k", "n"], path, kind)
+        assert "FileScan" not in whole._jdf.queryExecution().executedPlan().toString()
+        assert whole.schema == spark.table(table).schema
+        assert canon_rows(whole.collect()) == canon_rows(spark.table(table).collect())
+        assert canon_rows(whole.select("v", "t").collect()) == canon_rows(rows.select("v", "t").collect())
+
+
 def test_a_failed_store_is_not_taken_for_a_complete_one(spark, scratch_dir):
     table = f"{fresh_database('failed')}.t"
     rows = spark.range(100).selectExpr("CAST(id % 9 AS string) AS k", "IF(id = 99, raise_error('made up'), id) AS v")
