@@ -55,7 +55,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     # follows it breaks at least one of the two.
     parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), _VALUE_SCHEMA, _STRICT)
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    df = (messages.withColumn("_text", F.when(utf8, text)).withColumn("_parsed", F.when(utf8, parsed))
+    # As a row of its own each message is parsed once; a filter on plain expressions would parse it for every field it checks.
+    df = (messages.withColumn("_text", F.when(utf8, text)).withColumn("_parsed", F.explode(F.array(F.when(utf8, parsed))))
           .withColumn("_alone", F.when(utf8, F.size(alone))).withColumn("u", F.col("_parsed.value")))
     is_object = (F.col("_text").rlike(r"^[ \t\r\n]*\{") & F.col("u").isNotNull() & F.col("_parsed._corrupt").isNull()
                  & (F.col("_parsed.end") == 1) & (F.col("_alone") == 1))

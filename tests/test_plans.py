@@ -70,3 +70,17 @@ def test_merge_reads_only_touched_days(spark, scratch_dir):
     incoming = current_panel(panel.filter(F.col("arquivo").startswith("painel_retificacao_")))
     touched = spark.table(table).join(incoming.select("data").distinct(), "data", "left_semi")
     assert "dynamicpruning" in plan(touched)
+
+
+def test_messages_are_parsed_once_however_many_fields_are_checked(spark):
+    from boletim.schema import MESSAGE_SCHEMA
+    from boletim.sources.messages import classify_messages, quarantine_view, valid_updates
+    good = bytearray(b'{"codmun": 1, "data": "2021-01-01", "casosNovos": "7"}')
+    # made-up messages: one sent twice, then one without a value, an empty one and one that is not UTF-8
+    rows = [("t", 0, i, None, 0, None, value) for i, value in enumerate([good, good, None, bytearray(), bytearray(b"\xff")])]
+    classified = classify_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    updates, failing = valid_updates(classified), quarantine_view(classified)
+    assert [(r.offset, r.codmun, r.casosNovos) for r in updates.orderBy("offset").collect()] == [(0, 1, 7), (1, 1, 7)]
+    assert {r.offset: r.reason for r in failing.collect()} == {2: "bad_json", 3: "bad_json", 4: "bad_encoding"}
+    for found in (updates, failing):  # the fields, and whether anything follows the object
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 3
