extract_withdrawal: shuffle only versions that can come back

Symptom: extract_withdrawal shuffled 882 MB for 0.05 GB of input.
Evidence: the plan moved the whole panel once more for each of these: grouping versions by file, finding the standing ones, searching all versions for a replacement, picking the days to rewrite, and leaving out the withdrawn rows.
Fix: loading reads the panel once and marks the versions that another file had replaced; a withdrawal searches only those, recognises the withdrawn rows by their file name, and broadcasts the distinct days, which a calendar bounds.
Effect: at 1 GB of input CPU 1299 -> 1055 s, shuffle 8.83 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.97 GB, longest task 9 -> 21 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 6761 -> 4590 s, shuffle 55.47 -> 36.27 GB, spill 3.33 -> 3.30 GB, read 18.84 -> 20.46 GB, longest task 23 -> 37 s, peak JVM execution memory of a task 1544 -> 906 MB; with hot keys, at 1 GB of input CPU 1304 -> 918 s, shuffle 7.40 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.57 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -91,6 +91,16 @@ def current_panel(painel: DataFrame, prefer: list[Column] | None = None) -> Data
     return dated.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def file_versions(painel: DataFrame) -> DataFrame:
+    """Each extract file's own row for a place and report date: its latest publication.
+
+    Rows without a file name are left out.  Repeats collapse in every task first, as in ``current_panel``.
+    """
+    dated = with_place(with_report_date(painel)).filter(F.col("data").isNotNull() & F.col("arquivo").isNotNull())
+    w = Window.partitionBy(*PLACE_KEYS, "data", "arquivo").orderBy(F.col("publicado_em").desc_nulls_last(), *tie_break(painel))
+    return dated.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def latest_per_place(painel: DataFrame) -> DataFrame:
     """Each place's row with the greatest report date, of that day the latest publication.
 

@@ -1,19 +1,20 @@
 """Taking a faulty extract file back out of the stored panel.
 
-The store keeps every file's version of each place-day beside the current panel.  Withdrawing a
-file first notes its name, then puts the best remaining version in place wherever the file's row
-was current.  A place-day that no other file holds stays as an empty mark, so that its day is
-rewritten like any other.  A run that was stopped is simply repeated: it finds the rows still left.
+The store keeps every file's version of each place-day beside the current panel, and marks those that
+another file had replaced, since only they can ever come back.  Withdrawing a file first notes its name,
+then puts the best remaining version in place wherever the file's row was current.  A place-day that no
+other file holds stays as an empty mark, so that its day is rewritten like any other.  A run that was
+stopped is simply repeated: it finds the rows still left.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boletim.operators.revisions import current_panel, has_place
+from boletim.operators.revisions import PLACE_KEYS, current_panel, file_versions, has_place
 from boletim.plans.publish import place_day_id
 from boletim.plans.series import CURRENT_COLUMNS
 from boletim.schema import CORRECTION_FILE_PREFIX
@@ -43,9 +44,8 @@ class VersionedPanel:
 CURRENT, VERSIONS, WITHDRAWN = "painel_atual", "versoes", "arquivos_retirados"
 
 
-def _write(rows: DataFrame, store: VersionedPanel, name: str, by: str) -> None:
-    (rows.hint("rebalance", by).write.mode("overwrite").partitionBy(by).option("path", store.path(name))
-     .saveAsTable(store.table(name)))
+def _write(rows: DataFrameWriter, store: VersionedPanel, name: str) -> None:
+    rows.mode("overwrite").option("path", store.path(name)).saveAsTable(store.table(name))
 
 
 def _best(versions: DataFrame) -> DataFrame:
@@ -57,15 +57,12 @@ def load_versions(panel: DataFrame, store: VersionedPanel) -> None:
     """Store the whole panel: each file's version of every place-day, and the current ones."""
     spark = panel.sparkSession
     create_database(spark, store.table(CURRENT))
-    # Each file's own best row; files are few, so one pass settles all of them.
-    one_each = [_best(panel.filter(has_place() & (F.col("arquivo") == name)))
-                for name in [r.arquivo for r in panel.select("arquivo").distinct().orderBy("arquivo").collect()]]
-    versions = one_each[0] if one_each else _best(panel)
-    for more in one_each[1:]:
-        versions = versions.unionAll(more)
-    versions = versions.withColumn("place_day", place_day_id()).withColumn("removed", F.lit(False))
-    _write(versions.select(*[c for c in STORED_COLUMNS if c != "arquivo"], "arquivo"), store, VERSIONS, "arquivo")
-    _write(_best(spark.table(store.table(VERSIONS))).select(*STORED_COLUMNS), store, CURRENT, "data")
+    newest_first = Window.partitionBy(*PLACE_KEYS, "data").orderBy(F.col("publicado_em").desc_nulls_last(), F.col("arquivo").desc())
+    versions = (file_versions(panel.filter(has_place())).withColumn("replaced", F.row_number().over(newest_first) > 1)
+                .withColumn("place_day", place_day_id()).withColumn("removed", F.lit(False)))
+    _write(versions.select(*STORED_COLUMNS, "replaced").write, store, VERSIONS)
+    standing = spark.table(store.table(VERSIONS)).filter(~F.col("replaced")).select(*STORED_COLUMNS)
+    _write(standing.hint("rebalance", "data").write.partitionBy("data"), store, CURRENT)
 
 
 def read_standing(spark: SparkSession, store: VersionedPanel) -> DataFrame:
@@ -89,8 +86,9 @@ def withdraw_file(spark: SparkSession, store: VersionedPanel, name: str) -> Data
     if not gone.isEmpty():
         gone.write.mode("append").option("path", store.path(WITHDRAWN)).saveAsTable(store.table(WITHDRAWN))
     current = spark.table(store.table(CURRENT))
-    before = current.filter((F.col("arquivo") == name) & ~F.col("removed"))
-    others = (spark.table(store.table(VERSIONS)).join(spark.table(store.table(WITHDRAWN)), "arquivo", "left_anti")
+    from_file = (F.col("arquivo") == name) & ~F.col("removed")
+    before = current.filter(from_file)
+    others = (spark.table(store.table(VERSIONS)).filter("replaced").join(spark.table(store.table(WITHDRAWN)), "arquivo", "left_anti")
               .join(before.select("place_day"), "place_day", "left_semi"))
     after = _best(others).select("place_day", F.struct(*REPORT_COLUMNS, "arquivo").alias("after"))
     changed = before.join(after, "place_day", "left").checkpoint(eager=True)
@@ -99,8 +97,9 @@ def withdraw_file(spark: SparkSession, store: VersionedPanel, name: str) -> Data
         replaced = changed.select(
             "place_day", *[F.when(stands, F.col(f"after.{c}")).otherwise(F.col(c) if c in ("grain", "codmun", "estado") else None).alias(c)
                            for c in REPORT_COLUMNS], F.col("after.arquivo").alias("arquivo"), (~stands).alias("removed"), "data")
-        touched = current.join(changed.select("data").distinct(), "data", "left_semi")
-        kept = touched.join(changed.select("place_day"), "place_day", "left_anti").select(*STORED_COLUMNS)
+        days = F.broadcast(changed.select("data").distinct())  # a calendar's worth of rows, however large the panel
+        touched = current.join(days, "data", "left_semi")
+        kept = touched.filter(~from_file).select(*STORED_COLUMNS)
         staged = kept.unionByName(replaced).checkpoint(eager=True)  # the table is never read and overwritten at once
         overwrite_partitions(staged.select(*current.columns).hint("rebalance", "data"), store.table(CURRENT))
     return changed.select(

@@ -1,5 +1,7 @@
 """Withdrawing files from the stored panel, and compacting it: stops and second runs included."""
 
+import functools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,26 @@ def test_a_withdrawn_file_was_never_loaded(spark, panel, scratch_dir, monkeypatc
     assert canon_rows(withdrawal.read_standing(spark, store).collect()) == standing
 
 
+def test_only_replaced_versions_are_searched_for_a_withdrawn_file(spark, panel, scratch_dir, monkeypatch):
+    store = withdrawal.VersionedPanel(fresh_database("replaced"), f"{scratch_dir}/all")
+    one = panel.filter("codmun IS NOT NULL").limit(1).withColumn("data", F.lit("2021-01-01"))
+
+    def version(file, published, cases):  # made-up extract rows of one municipality and day
+        stamp = F.lit(published).cast("timestamp")
+        return one.withColumn("arquivo", F.lit(file)).withColumn("publicado_em", stamp).withColumn("casosAcumulado", F.lit(cases).cast("bigint"))
+    rows = [version("a", "2021-01-02", 1), version("b", "2021-01-03", 2), version("b", "2021-01-03", 2), version("b", None, 9),
+            version("c", "2021-01-03", 3), version(None, "2021-01-09", 4), version("c", "2021-01-03", 5).withColumn("data", F.lit("?"))]
+    withdrawal.load_versions(functools.reduce(lambda x, y: x.unionByName(y), rows), store)
+    searched, best = [], withdrawal._best
+    monkeypatch.setattr(withdrawal, "_best", lambda found: searched.append(sorted(r.arquivo for r in found.collect())) or best(found))
+    got = [withdrawal.withdraw_file(spark, store, name).first() for name in ("c", "b", "a")]
+    assert [(r.action, r.casos_before, r.casos_after, r.arquivo_after) for r in got] == [
+        ("restored", 3, 2, "b"), ("restored", 2, 1, "a"), ("removed", 1, None, None)]
+    assert searched == [["a", "b"], ["a"], []]
+    kept = spark.table(store.table(withdrawal.VERSIONS)).filter("replaced")
+    assert sorted(r.arquivo for r in kept.collect()) == ["a", "b"]
+
+
 def data_files(spark, table):
     return {r.f for r in spark.table(table).select(F.col("_metadata.file_path").alias("f")).distinct().collect()}
 
